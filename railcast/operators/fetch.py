@@ -1,0 +1,151 @@
+"""Partition-parallel fetching with retries, and response-cache lookups.
+
+Requests are spread over a fixed number of partitions, so the number of
+partitions bounds the concurrency against the remote service; each
+partition opens one transport (one HTTP session) and fetches its requests
+with retries and exponential backoff.  Fetching is a side effect: land the
+result (write it) before reusing it, because Spark may recompute a
+partition.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Attempts after the first one, and the backoff factor in seconds: the
+#: n-th retry waits ``backoff * 2 ** (n - 1)`` seconds.
+DEFAULT_RETRIES = 10
+DEFAULT_BACKOFF = 1.0
+#: Statuses worth retrying: rate limiting and transient server errors.
+RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+
+FETCH_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("attempts", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
+Transport = Callable[[str], tuple[int, str]]
+
+
+def http_transport(timeout: float = 180.0) -> Transport:
+    """A plain HTTP GET transport returning ``(status, body text)``."""
+
+    def get(url: str) -> tuple[int, str]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+        except (urllib.error.URLError, TimeoutError, OSError):
+            return 503, ""
+
+    return get
+
+
+def fetch_with_retry(
+    url: str,
+    transport: Transport,
+    retries: int = DEFAULT_RETRIES,
+    backoff: float = DEFAULT_BACKOFF,
+    sleep: Callable[[float], None] = time.sleep,
+) -> tuple[int, str, int]:
+    """Fetch ``url``; retry retryable statuses up to ``retries`` times.
+    Returns ``(status, body, attempts)`` of the last attempt."""
+    attempt = 0
+    while True:
+        attempt += 1
+        status, body = transport(url)
+        if status not in RETRY_STATUSES or attempt > retries:
+            return status, body, attempt
+        sleep(backoff * 2 ** (attempt - 1))
+
+
+def fetch_partitioned(
+    requests: DataFrame,
+    transport_factory: Callable[[], Transport] = http_transport,
+    partitions: int = 8,
+    retries: int = DEFAULT_RETRIES,
+    backoff: float = DEFAULT_BACKOFF,
+    sleep: Callable[[float], None] = time.sleep,
+    key: str = "key",
+    url: str = "url",
+) -> DataFrame:
+    """Fetch every ``(key, url)`` request on the executors.
+
+    Output: ``key, url, status, body, attempts, fetched_at`` (UTC clock of
+    the last attempt).  ``transport_factory`` is called once per partition.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport = transport_factory()
+        for batch in batches:
+            rows = []
+            for k, u in zip(batch["key"], batch["url"]):
+                status, body, attempts = fetch_with_retry(u, transport, retries, backoff, sleep)
+                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                rows.append((k, u, status, body, attempts, now))
+            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+
+    src = requests.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"))
+    return src.repartition(partitions, "key").mapInPandas(run, FETCH_SCHEMA)
+
+
+def cached_lookup(
+    requests: DataFrame,
+    responses: DataFrame,
+    now: F.Column,
+    ttl_seconds: int = 3600,
+    keys: tuple[str, str] = ("latitude", "longitude"),
+    response_keys: tuple[str, str] = ("req_latitude", "req_longitude"),
+    valid: F.Column | None = None,
+) -> DataFrame:
+    """Serve ``requests`` from landed ``responses`` younger than the TTL.
+
+    A response qualifies when its key equals the request's, it landed by
+    ``now`` and ``now - ttl < fetched_at <= now`` (plus ``valid``).  Output:
+    the request keys, ``hit`` and the latest qualifying ``response_id``
+    (ties: larger id); misses must be fetched.
+    """
+    cond = (
+        (F.col("landed_at") <= now)
+        & (F.col("fetched_at") <= now)
+        & (F.col("fetched_at") > now - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
+    )
+    if valid is not None:
+        cond = cond & valid
+    fresh = responses.where(cond).groupBy(*response_keys).agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
+    )
+    joined = requests.join(
+        fresh,
+        (requests[keys[0]] == fresh[response_keys[0]]) & (requests[keys[1]] == fresh[response_keys[1]]),
+        "left",
+    )
+    return joined.select(
+        requests[keys[0]],
+        requests[keys[1]],
+        fresh["response_id"].isNotNull().alias("hit"),
+        fresh["response_id"],
+    )
+
+
+# Executors may not have this package installed; ship this module's
+# functions by value with the tasks that call them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
