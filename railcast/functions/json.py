@@ -18,17 +18,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parsed_once(condition: Column, text: Column) -> Column:
+    # Catalyst pushes filters below projections by inlining the projected
+    # expressions, so every predicate on a leaf would parse the whole body
+    # again (and filter code does not share subexpressions).  Guarding the
+    # parse with the partition id, which the optimizer treats as
+    # non-deterministic, keeps the parsed document a column computed once
+    # per row; filters on its leaves then run above it.
+    return F.when(condition & (F.spark_partition_id() >= 0), F.try_parse_json(text))
+
+
 def parse_json_object(body) -> Column:
     """The body as a variant when it is valid JSON whose top level is an
     object; NULL for empty, cut-off, HTML or non-object bodies."""
     b = _col(body)
-    return F.when(b.rlike(r"^\s*\{"), F.try_parse_json(b))
+    return _parsed_once(b.rlike(r"^\s*\{"), b)
 
 
 def parse_json_array(body) -> Column:
     """The body as a variant when it is valid JSON whose top level is an array."""
     b = _col(body)
-    return F.when(b.rlike(r"^\s*\["), F.try_parse_json(b))
+    return _parsed_once(b.rlike(r"^\s*\["), b)
 
 
 def json_path(keys: str | Sequence[str]) -> str:
