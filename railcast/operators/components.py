@@ -1,19 +1,23 @@
-"""Connected components of an edge table.
+"""Connected components of an edge table by alternating large-star and
+small-star rounds (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii:
+"Connected Components in MapReduce and Beyond", SoCC 2014).
 
-Min-label propagation with pointer jumping: every vertex starts with its
-own id; each round it takes the smallest label among itself and its
-neighbours, then the label of its label.  Labels only decrease and always
-name a vertex of the same component, so the fixed point labels each
-component with its smallest vertex id.  Pointer jumping halves chain
-lengths, so long chains (stations along a railway) converge in a
-logarithmic number of rounds rather than one round per hop.
+Edges are kept as canonical pairs ``(hi, lo)`` with ``hi > lo``.
 
-Each round's labels are checkpointed to the session's reliable checkpoint
+* large-star: every vertex ``v`` links each larger neighbour to the
+  smallest vertex of its closed neighbourhood;
+* small-star: every vertex links itself and its smaller neighbours to the
+  smallest of them.
+
+Both steps keep the components and shrink the graph towards one star per
+component, centred on the component's smallest id, within O(log² n)
+rounds; long chains (stations along a railway) need no round per hop.
+Each round's edges are checkpointed to the session's reliable checkpoint
 folder, which cuts the lineage and lets a lost executor recompute one round
-instead of all of them.  Only the count of changed labels reaches the driver.
-Labels are aggregated with partial (map-side) aggregation, and the
-label-of-label join is a many-to-one equi-join whose hot keys (the
-minimum of a giant component) AQE's skew-join handling splits.
+only.  Only a convergence flag reaches the driver.  Neighbourhood minima
+are aggregated map-side first; the join that fans a hub's minimum out to
+its many neighbours is a many-to-one equi-join whose hot key AQE's
+skew-join handling splits.
 """
 
 from __future__ import annotations
@@ -25,7 +29,40 @@ from railcast.session import checkpoint_dir
 
 
 class ComponentsDidNotConverge(RuntimeError):
-    """Raised when label propagation has not reached a fixed point."""
+    """Raised when the star rounds have not reached a fixed point."""
+
+
+def _canonical(df: DataFrame, a: str, b: str) -> DataFrame:
+    return (
+        df.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("hi").alias("v"), F.col("lo").alias("u")).unionByName(
+        edges.select(F.col("lo").alias("v"), F.col("hi").alias("u"))
+    )
+    mins = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("m"))
+    larger = both.where(F.col("u") > F.col("v"))
+    linked = larger.join(mins, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _canonical(linked, "a", "b")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    members = edges.join(mins, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    centres = mins.select(F.col("hi").alias("a"), F.col("m").alias("b"))
+    return _canonical(members.unionByName(centres), "a", "b")
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to a centre: no vertex is both a
+    leaf and a centre, and each leaf has a single centre."""
+    multi = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    chained = edges.select(F.col("lo").alias("hi")).join(edges.select("hi"), "hi", "left_semi")
+    return multi.select("hi").unionByName(chained.select("hi")).limit(1).count() == 0
 
 
 def connected_components(
@@ -34,7 +71,7 @@ def connected_components(
     id_col: str = "id",
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 60,
+    max_rounds: int = 100,
 ) -> DataFrame:
     """``(id, component)`` for every vertex, ``component`` being the smallest
     vertex id of its connected component.
@@ -44,46 +81,18 @@ def connected_components(
     :class:`ComponentsDidNotConverge` after ``max_rounds`` rounds.
     """
     checkpoint_dir(vertices.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-
-    ids = vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
-    labels = (
-        ids.select("id", F.col("id").alias("label"))
-        .unionByName(both.select(F.col("a").alias("id"), F.col("b").alias("label")))
-        .groupBy("id")
-        .agg(F.min("label").alias("label"))
-        .checkpoint(eager=True)
-    )
-
+    current = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "a", "b")
+    current = current.checkpoint(eager=True)
     for _ in range(max_rounds):
-        spread = both.join(labels, both["a"] == labels["id"]).select(
-            both["b"].alias("id"), labels["label"]
-        )
-        lowered = (
-            labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
-        )
-        parent = lowered.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (
-            lowered.join(parent, lowered["label"] == parent["pid"], "left")
-            .select(
-                "id",
-                F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias(
-                    "label"
-                ),
-            )
-            .checkpoint(eager=True)
-        )
-        previous = labels.select("id", F.col("label").alias("old"))
-        changed = (
-            jumped.join(previous, "id").where(F.col("label") != F.col("old")).limit(1).count()
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        if _is_star_forest(current):
+            break
+    else:
+        raise ComponentsDidNotConverge(
+            f"connected components did not converge within {max_rounds} rounds"
         )
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
-    raise ComponentsDidNotConverge(
-        f"connected components did not converge within {max_rounds} rounds"
+    ids = vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
+    centre = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    return ids.join(centre, "id", "left").select(
+        F.col("id").alias(id_col), F.coalesce("component", "id").alias("component")
     )
