@@ -59,25 +59,29 @@ def kind(v) -> Column:
     return F.schema_of_variant(_col(v))
 
 
+def _text_unless(v, keys, excluded: tuple[str, ...]) -> Column:
+    # The text form of a value is its string, its JSON number or boolean, or
+    # the JSON text of an object or array (NULL for JSON null).  Only text
+    # that starts like an object or array needs the type check, so the
+    # common case (a scalar leaf) reads the value once.
+    text = F.try_variant_get(_col(v), json_path(keys), "string")
+    bracketed = text.startswith("{") | text.startswith("[")
+    k = kind(at(v, keys))
+    shape = F.lit(False)
+    for name in excluded:
+        shape = shape | k.startswith(name)
+    return F.when(~bracketed, text).when(~shape, text)
+
+
 def leaf_text(v, keys) -> Column:
     """Scalar leaf as text: strings unchanged, numbers and booleans as JSON
     text; NULL when absent, JSON null, an object or an array."""
-    sub = at(v, keys)
-    k = kind(sub)
-    return F.when(
-        ~(k.startswith("OBJECT") | k.startswith("ARRAY") | (k == "VOID")),
-        F.try_variant_get(sub, "$", "string"),
-    )
+    return _text_unless(v, keys, ("OBJECT", "ARRAY"))
 
 
 def leaf_or_array_text(v, keys) -> Column:
     """Like :func:`leaf_text`, but an array leaf is kept whole as JSON text."""
-    sub = at(v, keys)
-    k = kind(sub)
-    return F.when(
-        ~(k.startswith("OBJECT") | (k == "VOID")),
-        F.try_variant_get(sub, "$", "string"),
-    )
+    return _text_unless(v, keys, ("OBJECT",))
 
 
 def number_or_nan(v, keys) -> Column:

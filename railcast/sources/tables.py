@@ -18,9 +18,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Landed tables whose rows carry whole JSON documents.  Parsing them is
+#: CPU-bound, so a scan that yields fewer partitions than the cluster has
+#: cores (a few large row groups) is spread out before parsing.
+DOCUMENT_TABLES = frozenset({"quake_reports", "quake_index", "weather_responses", "osm_responses"})
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with the schema stored in its files."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    if name in DOCUMENT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has
+    fewer partitions than that; large inputs pass unchanged (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_station_file(spark: SparkSession, root: str) -> DataFrame:
