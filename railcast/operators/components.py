@@ -61,7 +61,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to a centre: no vertex is both a
     leaf and a centre, and each leaf has a single centre."""
     multi = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    chained = edges.select(F.col("lo").alias("hi")).join(edges.select("hi"), "hi", "left_semi")
+    centres = edges.select(F.col("lo").alias("hi")).distinct()
+    chained = centres.join(edges.select("hi"), "hi", "left_semi")
     return multi.select("hi").unionByName(chained.select("hi")).limit(1).count() == 0
 
 
