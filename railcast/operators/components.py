@@ -32,12 +32,11 @@ class ComponentsDidNotConverge(RuntimeError):
     """Raised when the star rounds have not reached a fixed point."""
 
 
-def _canonical(df: DataFrame, a: str, b: str) -> DataFrame:
-    return (
-        df.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-        .distinct()
+def _canonical(df: DataFrame, a: str, b: str, distinct: bool = True) -> DataFrame:
+    pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).select(
+        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")
     )
+    return pairs.distinct() if distinct else pairs
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -47,7 +46,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     mins = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("m"))
     larger = both.where(F.col("u") > F.col("v"))
     linked = larger.join(mins, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _canonical(linked, "a", "b")
+    # Repeated edges are harmless to the small-star step, which removes them.
+    return _canonical(linked, "a", "b", distinct=False)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -59,11 +59,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to a centre: no vertex is both a
-    leaf and a centre, and each leaf has a single centre."""
-    multi = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    centres = edges.select(F.col("lo").alias("hi")).distinct()
-    chained = centres.join(edges.select("hi"), "hi", "left_semi")
-    return multi.select("hi").unionByName(chained.select("hi")).limit(1).count() == 0
+    leaf and a centre, and each leaf has a single centre.  One aggregate
+    over the vertices (map-side combined, so a hub costs one row per task)."""
+    roles = edges.select(
+        F.col("hi").alias("x"), F.col("lo").alias("up"), F.lit(0).alias("centre")
+    ).unionByName(
+        edges.select(F.col("lo").alias("x"), F.lit(None).cast("bigint").alias("up"), F.lit(1).alias("centre"))
+    )
+    per_vertex = roles.groupBy("x").agg(
+        F.min("up").alias("first"), F.max("up").alias("last"), F.max("centre").alias("centre")
+    )
+    violations = per_vertex.where(
+        (F.col("first") != F.col("last")) | (F.col("first").isNotNull() & (F.col("centre") == 1))
+    )
+    return violations.limit(1).count() == 0
 
 
 def connected_components(
@@ -83,7 +92,6 @@ def connected_components(
     """
     checkpoint_dir(vertices.sparkSession)
     current = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "a", "b")
-    current = current.checkpoint(eager=True)
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _is_star_forest(current):

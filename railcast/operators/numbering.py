@@ -25,17 +25,22 @@ def row_positions(
     order: Sequence[Column],
     out: str,
     ranges: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``out``: the 0-based position of each row in ``order``.
 
     ``range_key`` is a non-NULL numeric expression that never decreases
     along ``order``; it only decides how rows are split into ranges.
+    Range boundaries are approximate quantiles of ``_rk`` in ``sample``
+    (default: ``df`` with the key added); any monotone split is exact, the
+    sample only affects balance.
     """
     spark = df.sparkSession
     n = ranges or _ranges(spark)
     keyed = df.withColumn("_rk", range_key.cast("double"))
     probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(keyed.approxQuantile("_rk", probs, 0.001))) if probs else []
+    source = sample if sample is not None else keyed
+    bounds = sorted(set(source.approxQuantile("_rk", probs, 0.001))) if probs else []
     if bounds:
         arr = F.array(*[F.lit(float(b)) for b in bounds])
         bucket = F.size(F.filter(arr, lambda b: b < F.col("_rk")))
@@ -61,5 +66,9 @@ def row_positions(
 def dense_number(df: DataFrame, key: str, out: str, ranges: int | None = None) -> DataFrame:
     """``(key, out)`` for each distinct non-NULL ``key`` (numeric): ``out`` is
     the key's 0-based position in ascending order."""
-    keys = df.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    return row_positions(keys, F.col(key), [F.col(key)], out, ranges)
+    present = df.select(F.col(key)).where(F.col(key).isNotNull())
+    keys = present.distinct()
+    # Quantiles of the raw column avoid a separate pass over the distinct
+    # keys; they are weighted by repeats, which only shifts the balance.
+    sample = present.select(F.col(key).cast("double").alias("_rk"))
+    return row_positions(keys, F.col(key), [F.col(key)], out, ranges, sample)
