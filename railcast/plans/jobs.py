@@ -303,6 +303,11 @@ def latest_report_per_event(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quake_swarm_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Reports per event and hour, with the largest magnitude."""
+    return qk.hourly_event_activity(_accepted(spark, root))
+
+
 def report_fetch_delay(spark: SparkSession, root: str) -> DataFrame:
     return qk.fetch_delay(_accepted(spark, root))
 
@@ -433,6 +438,11 @@ def latest_station_weather(spark: SparkSession, root: str) -> DataFrame:
     return sn.latest_station_weather(sn.weather_history(spark, root))
 
 
+def station_weather_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per station position and month: readings, mean temperature, day share."""
+    return sn.monthly_station_trend(sn.weather_history(spark, root))
+
+
 def weather_summary_by_run(spark: SparkSession, root: str) -> DataFrame:
     return sn.summary_by_run(sn.weather_history(spark, root))
 

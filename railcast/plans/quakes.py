@@ -268,6 +268,20 @@ def latest_report_per_event(accepted: DataFrame) -> DataFrame:
     )
 
 
+def hourly_event_activity(accepted: DataFrame) -> DataFrame:
+    """Per event and hour of report time (UTC): reports landed and the
+    largest numeric magnitude — follows a swarm as it develops.  Reports
+    without an event id or a parseable report time are left out."""
+    facts = report_facts(accepted).where(
+        F.col("event_id").isNotNull() & F.col("report_time").isNotNull()
+    )
+    mag = F.when(~F.isnan("magnitude"), F.col("magnitude"))
+    return facts.groupBy("event_id", F.date_trunc("hour", "report_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.max(mag).alias("max_magnitude"),
+    )
+
+
 def fetch_delay(accepted: DataFrame) -> DataFrame:
     """Seconds from publication (report time) to landing, truncated toward
     zero; negative when fetched before the stated report time."""

@@ -415,3 +415,15 @@ inside AS (
   GROUP BY p.lat, p.lon HAVING count(*) % 2 = 1)
 SELECT n.response_id, n.element_id AS node_id, n.lat, n.lon FROM nodes n JOIN inside USING (lat, lon)
 WHERE n.type = 'node'"""
+
+STATION_WEATHER_TREND_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM weather_snapshots)
+SELECT latitude, longitude, strftime(timezone('UTC', timestamp), '%Y-%m') AS month, count(*) AS readings,
+  avg(CASE WHEN NOT {isnan_sql('temperature_2m')} THEN temperature_2m END) AS mean_temperature,
+  avg(CASE WHEN NOT {isnan_sql('is_day')} THEN is_day END) AS day_share
+FROM rows GROUP BY ALL"""
+
+QUAKE_SWARM_ACTIVITY_SQL = f"""WITH {_FACTS}
+SELECT event_id, date_trunc('hour', report_time) AS hour, count(*) AS reports,
+       max(CASE WHEN NOT isnan(magnitude) THEN magnitude END) AS max_magnitude
+FROM facts WHERE event_id IS NOT NULL AND report_time IS NOT NULL GROUP BY ALL"""

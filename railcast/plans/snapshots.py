@@ -129,6 +129,21 @@ def summary_by_run(history: DataFrame) -> DataFrame:
     )
 
 
+def monthly_station_trend(history: DataFrame) -> DataFrame:
+    """Per station position and calendar month (UTC) of the reading time:
+    readings (exact repeated rows once), mean temperature and share of
+    daytime readings, NULL and NaN ignored — the data behind a temperature
+    map over the year."""
+    rows = history.distinct()
+    return rows.groupBy(
+        "latitude", "longitude", F.date_format("timestamp", "yyyy-MM").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(_clean("temperature_2m")).alias("mean_temperature"),
+        F.avg(_clean("is_day")).alias("day_share"),
+    )
+
+
 # ------------------------------------------------------------ one run
 
 def default_run_ts(spark: SparkSession, root: str) -> dt.datetime:

@@ -50,6 +50,8 @@ CASES = {
     "filter_station_tags": (jobs.filter_station_tags, R.FILTER_STATION_TAGS_SQL),
     "named_stations": (jobs.named_stations, R.NAMED_STATIONS_SQL),
     "nodes_in_area": (jobs.nodes_in_area, R.NODES_IN_AREA_SQL),
+    "station_weather_trend": (jobs.station_weather_trend, R.STATION_WEATHER_TREND_SQL),
+    "quake_swarm_activity": (jobs.quake_swarm_activity, R.QUAKE_SWARM_ACTIVITY_SQL),
 }
 
 
