@@ -430,6 +430,12 @@ def snapshot_sink(spark: SparkSession, root: str, target: str | None = None) ->
     return sn.snapshot_sink_job(spark, root, target)
 
 
+def quake_history_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw report snapshots of all runs as one table, columns merged."""
+    target = folder or scratch_path(spark, f"quake_history/{_digest(root)}")
+    return sn.snapshot_reports_by_quarter(spark, root, target)
+
+
 def external_snapshot_table(spark: SparkSession, root: str, namespace: str = "railcast_snapshots", name: str = "weather") -> DataFrame:
     return sn.external_snapshot_table(spark, root, namespace, name)
 

@@ -29,7 +29,7 @@ from railcast.operators.latest import latest_by
 from railcast.operators.radius_join import radius_join
 from railcast.session import use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import read_station_file, read_table
+from railcast.sources.tables import conform, read_station_file, read_table
 
 #: Address of the report feed's data folder the landed fetches came from.
 QUAKE_FEED_BASE = "https://feed.quake.example/data/"
@@ -164,6 +164,30 @@ def gold(silver_df: DataFrame) -> DataFrame:
     return silver_df.na.drop(how="any", subset=["latitude", "longitude", "depth"])
 
 
+def fetch_reports(
+    index: DataFrame,
+    base: str = QUAKE_FEED_BASE,
+    transport_factory=None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Fetch every listed report once, without retries, partition-parallel:
+    ``index_id, position, url, status, body, fetched_at``.  Land the result
+    before reusing it (a recomputed partition would fetch again)."""
+    from railcast.operators import fetch
+
+    urls = report_urls(index, base).where(F.col("url").isNotNull())
+    keyed = urls.withColumn("key", F.col("index_id") * F.lit(1000) + F.col("position"))
+    fetched = fetch.fetch_partitioned(
+        keyed.select("key", "url"),
+        transport_factory or fetch.http_transport,
+        partitions=partitions,
+        retries=0,
+    )
+    return keyed.join(fetched.drop("url"), "key").select(
+        "index_id", "position", "url", "status", "body", "fetched_at"
+    )
+
+
 def raw_report_table(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Raw layer: fetch id and time, then one text column per report leaf
     (arrays kept whole as JSON text, objects giving no column)."""
@@ -342,7 +366,7 @@ def quake_layers(
     listed_reports = accepted.join(
         listed, landed_file("url") == listed["file"], "left_semi"
     )
-    raw = drop_unstable_columns(raw_report_table(listed_reports))
+    raw = conform(drop_unstable_columns(raw_report_table(listed_reports)), schemas.RAW_REPORTS)
     index_rejects = index.select(
         "index_id",
         "fetched_at",

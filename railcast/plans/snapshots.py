@@ -197,6 +197,25 @@ def snapshot_run(
     )
 
 
+def snapshot_reports_by_quarter(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the accepted reports as one raw snapshot run per calendar
+    quarter of fetching, each run with the leaf columns its own reports
+    carry (as a run of the daily job would), then read the history back
+    with the schemas merged.  Only the list of quarters and each run's clock
+    and column names reach the driver."""
+    use_utc(spark)
+    accepted = qk.accepted_reports(read_table(spark, root, "quake_reports")).withColumn(
+        "_period", F.concat(F.year("fetched_at").cast("string"), F.lit("Q"), F.quarter("fetched_at").cast("string"))
+    )
+    periods = [r[0] for r in accepted.select("_period").distinct().orderBy("_period").collect()]
+    for period in periods:
+        batch = accepted.where(F.col("_period") == period).drop("_period")
+        clock = batch.agg(F.max("fetched_at")).first()[0]
+        wide = qk.drop_unstable_columns(qk.wide_reports(batch))
+        wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={run_id_of(clock)}")
+    return quake_history(spark, folder)
+
+
 def quake_history(spark: SparkSession, path: str) -> DataFrame:
     """Raw report snapshots of all runs; columns are the union of the runs'."""
     use_utc(spark)

@@ -29,7 +29,7 @@ from railcast.operators.latest import latest_by
 from railcast.operators.radius_join import radius_pairs
 from railcast.session import use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import read_station_file, read_table, stations_from_file
+from railcast.sources.tables import conform, read_station_file, read_table, stations_from_file
 
 Instant = str | dt.datetime | None
 
@@ -165,12 +165,18 @@ def weather_requests(clustered: DataFrame, base: str = wx.WEATHER_API_BASE) -> D
 
 # ------------------------------------------------------------------ layers
 
+def append_readings(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of reading batches with the same columns, by name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def weather_raw(clustered: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every station with its cluster and its cluster's shared reading."""
-    joined = clustered.join(readings, "cluster", "left")
-    return joined.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.WEATHER.fields]
-    )
+    """Every station with its cluster and its cluster's shared reading,
+    bound to the declared weather schema."""
+    return conform(clustered.join(readings, "cluster", "left"), schemas.WEATHER)
 
 
 def weather_silver(raw: DataFrame) -> DataFrame:

@@ -143,3 +143,10 @@ REPORT_RENAMES = {
     "Body.Earthquake.Magnitude": "magnitude",
     "Body.Earthquake.OriginTime": "originTime",
 }
+
+
+#: The raw report table: lineage columns, then every report leaf as text.
+RAW_REPORTS = T.StructType(
+    [T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in REPORT_COLUMNS]
+)

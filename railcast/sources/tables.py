@@ -72,3 +72,17 @@ def read_quake_history(spark: SparkSession, path: str) -> DataFrame:
     conflict.
     """
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind ``df`` to a declared schema by column name: columns in the
+    declared order and types, a missing column as NULL, extra columns
+    dropped.  Binding by name keeps drifting producers from mislabelling
+    columns."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -323,3 +323,42 @@ def test_weather_fetch_replay_one_request_per_cluster(spark):
     clusters = jobs.cluster_representatives(spark, root).count()
     assert out.count() == clusters
     assert out.where(F.col("attempts") > 11).count() == 0
+
+
+def test_quake_history_merges_run_schemas(spark, scratch_dir):
+    root = data_root("odd")
+    history = jobs.quake_history_table(spark, root, scratch_dir)
+    accepted = jobs.rename_quake_columns(spark, root)
+    assert history.count() == accepted.count()
+    assert {"fetch_id", "run_id", "Body.Earthquake.Hypocenter.Area.Coordinate"} <= set(history.columns)
+    runs = [d for d in os.listdir(scratch_dir) if d.startswith("run_id=")]
+    widths = {d: len(spark.read.parquet(os.path.join(scratch_dir, d)).columns) for d in runs}
+    assert len(history.columns) == len(set().union(*[set(spark.read.parquet(os.path.join(scratch_dir, d)).columns) for d in runs])) + 1
+    assert all(w <= len(history.columns) for w in widths.values())
+
+
+def test_conform_binds_by_name(spark):
+    from pyspark.sql import types as T
+
+    from railcast.sources.tables import conform
+
+    df = spark.createDataFrame([(1, "x", 2.5)], "b long, extra string, a double")
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.LongType()), T.StructField("c", T.StringType())])
+    row = conform(df, schema).collect()[0]
+    assert tuple(row) == (2.5, 1, None)
+
+
+def test_fetch_reports_once_per_listing(spark):
+    from railcast.plans import quakes as qk
+
+    root = data_root("sf0.001")
+    index = spark.read.parquet(f"{root}/quake_index.parquet")
+
+    def transport():
+        # Made up for the test: every report answers at once.
+        return lambda url: (200, "{}")
+
+    got = qk.fetch_reports(index, transport_factory=transport, partitions=2)
+    listed = qk.report_urls(index).where(F.col("url").isNotNull())
+    assert got.count() == listed.count()
+    assert got.where(F.col("status") != 200).count() == 0
