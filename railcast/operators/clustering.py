@@ -29,14 +29,27 @@ def cluster_labels(
     lat: str = "latitude",
     lon: str = "longitude",
 ) -> DataFrame:
-    """``(id_col, cluster)`` for stations with both coordinates."""
+    """``(id_col, cluster)`` for stations with both coordinates.
+
+    Stations at the same position are always linked (0 km), so the graph
+    is built over distinct positions, each named by its smallest station
+    id: a stack of co-located stations costs one vertex and no pairs.  The
+    smallest id of a position component is then the smallest station id of
+    the cluster.
+    """
     located = stations.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(id_col), F.col(lat).cast("double").alias(lat), F.col(lon).cast("double").alias(lon)
     )
-    pairs = radius_pairs(located, radius_km, id_col, lat, lon)
-    comps = connected_components(located.select(F.col(id_col).alias("id")), pairs)
+    positions = located.groupBy(lat, lon).agg(F.min(id_col).alias(id_col))
+    pairs = radius_pairs(positions, radius_km, id_col, lat, lon)
+    comps = connected_components(positions.select(F.col(id_col).alias("id")), pairs)
     numbers = dense_number(comps, "component", "cluster")
-    return comps.join(numbers, "component").select(F.col("id").alias(id_col), "cluster")
+    position_cluster = (
+        positions.join(comps.withColumnRenamed("id", id_col), id_col)
+        .join(numbers, "component")
+        .select(lat, lon, "cluster")
+    )
+    return located.join(position_cluster, [lat, lon]).select(id_col, "cluster")
 
 
 def cluster_stations(
