@@ -98,6 +98,10 @@ def number_or_nan(v, keys) -> Column:
     )
 
 
+def is_number(v, keys) -> Column:
+    return F.coalesce(kind(at(v, keys)).rlike(_NUMERIC_KIND), F.lit(False))
+
+
 def is_object(v, keys) -> Column:
     return F.coalesce(kind(at(v, keys)).startswith("OBJECT"), F.lit(False))
 

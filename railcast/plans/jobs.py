@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast import schemas
 from railcast.functions import geo
+from railcast.functions import json as js
 from railcast.functions import quake as qf
 from railcast.functions import weather as wx
 from railcast.operators import clustering
@@ -28,7 +28,7 @@ from railcast.plans import stations as osm
 from railcast.plans import weather as wp
 from railcast.session import scratch_path, use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import read_station_file, read_table, table_path
+from railcast.sources.tables import read_station_file, read_table
 from railcast.streaming import jobs as stream_jobs
 
 #: Default search radius around an epicentre, in km.
@@ -39,11 +39,6 @@ def _digest(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _stations(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return read_station_file(spark, root)
-
-
 # ============================================================ stations
 
 def station_table(spark: SparkSession, root: str, database: str = sinks.DEFAULT_DATABASE) -> DataFrame:
@@ -170,13 +165,9 @@ def grid_offset_km(spark: SparkSession, root: str) -> DataFrame:
     point in the successful response."""
     use_utc(spark)
     r = wp.accepted_responses(read_table(spark, root, "weather_responses"))
-    from railcast.functions import json as js
-
     glat = js.number_or_nan("doc", ["latitude"])
     glon = js.number_or_nan("doc", ["longitude"])
-    numeric = js.kind(js.at("doc", ["latitude"])).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)") & js.kind(
-        js.at("doc", ["longitude"])
-    ).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    numeric = js.is_number("doc", ["latitude"]) & js.is_number("doc", ["longitude"])
     return r.where(numeric).select(
         "response_id",
         geo.haversine_km("req_latitude", "req_longitude", glat, glon).alias("offset_km"),
@@ -208,8 +199,6 @@ def weather_fetch_with_retry(spark: SparkSession, root: str, retries: int = fetc
     ``retries`` retries).  Requests never answered successfully keep their
     latest failure.  Live fetching uses :func:`fetch.fetch_partitioned`.
     """
-    from pyspark.sql import Window
-
     c = wp.clustered_stations(spark, root)
     requests = wp.weather_requests(c)
     log = read_table(spark, root, "weather_responses").select(

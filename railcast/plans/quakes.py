@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from railcast import schemas
 from railcast.functions import json as js
 from railcast.functions import quake as qf
-from railcast.functions.geo import haversine_km
 from railcast.operators.flatten import ARRAY, OBJECT, document_paths
 from railcast.operators.latest import latest_by
 from railcast.operators.radius_join import radius_join
 from railcast.session import use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import conform, read_station_file, read_table
+from railcast.sources.tables import conform, read_table
 
 #: Address of the report feed's data folder the landed fetches came from.
 QUAKE_FEED_BASE = "https://feed.quake.example/data/"

@@ -9,6 +9,7 @@ replaces only its own partition.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,6 @@ def snapshot_sink_job(spark: SparkSession, root: str, target: str | None = None)
 
 
 def _digest(root: str) -> str:
-    import hashlib
-
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
 
 

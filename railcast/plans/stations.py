@@ -27,8 +27,6 @@ COUNTRY_AREA_TAGS = {"admin_level": "2", "ISO3166-1": "JP"}
 #: Tags a node must carry, exactly, to be a station.
 STATION_TAGS = {"railway": "station", "public_transport": "station"}
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
 
 def counted_responses(responses: DataFrame) -> DataFrame:
     """Status 200 responses whose body is a JSON object with an elements
@@ -65,7 +63,7 @@ def elements(responses: DataFrame) -> DataFrame:
     )
     lat = js.at(F.col("e"), ["lat"])
     lon = js.at(F.col("e"), ["lon"])
-    numeric = js.kind(lat).rlike(_NUMERIC) & js.kind(lon).rlike(_NUMERIC)
+    numeric = js.is_number(F.col("e"), ["lat"]) & js.is_number(F.col("e"), ["lon"])
     tags = F.try_variant_get(F.col("e"), "$.tags", "map<string,string>")
     return items.select(
         "response_id",

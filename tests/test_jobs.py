@@ -14,7 +14,6 @@ from railcast import schemas
 from railcast.plans import jobs
 from railcast.plans import quakes as qk
 from railcast.plans import snapshots as sn
-from railcast.plans import stations as osm
 from railcast.sources.tables import read_weather_history
 from railcast.streaming import jobs as stream_jobs
 
