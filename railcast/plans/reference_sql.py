@@ -380,9 +380,9 @@ elements AS (
   SELECT response_id, timezone('UTC', requested_at) AS requested_at,
          CAST(json_extract(e, '$.id') AS BIGINT) AS element_id,
          json_extract_string(e, '$.type') AS type,
-         CASE WHEN json_type(e, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(e, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         CASE WHEN json_extract_string(e, '$.type') = 'node' AND json_type(e, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(json_extract(e, '$.lat') AS DOUBLE) END AS lat,
-         CASE WHEN json_type(e, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(e, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         CASE WHEN json_extract_string(e, '$.type') = 'node' AND json_type(e, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(json_extract(e, '$.lon') AS DOUBLE) END AS lon,
          json_extract_string(e, '$.tags.railway') AS railway,
          json_extract_string(e, '$.tags.public_transport') AS public_transport,
@@ -408,7 +408,7 @@ area_rings AS (
 )"""
 
 NODES_IN_AREA_SQL = f"""WITH {_ELEMENTS}, {_AREA_EDGES[1:]},
-pos AS (SELECT DISTINCT lat, lon FROM nodes WHERE type = 'node' AND lat IS NOT NULL),
+pos AS (SELECT DISTINCT lat, lon FROM nodes WHERE type = 'node' AND lat IS NOT NULL AND lon IS NOT NULL),
 inside AS (
   SELECT p.lat, p.lon FROM pos p, edges e
   WHERE (e.y1 > p.lat) <> (e.y2 > p.lat) AND p.lon < e.x1 + (p.lat - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)

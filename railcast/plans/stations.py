@@ -53,8 +53,9 @@ def response_rejects(responses: DataFrame) -> DataFrame:
 
 def elements(responses: DataFrame) -> DataFrame:
     """One row per element of each counted response (repeats across
-    responses kept): ids, type, coordinates as doubles and as seven-place
-    decimals (NULL unless numeric), and tags as a string map."""
+    responses kept): ids, type, node coordinates as doubles and as
+    seven-place decimals (NULL for other element types or when not
+    numeric), and tags as a string map (empty when absent)."""
     counted = counted_responses(responses)
     items = counted.select(
         "response_id",
@@ -63,17 +64,20 @@ def elements(responses: DataFrame) -> DataFrame:
     )
     lat = js.at(F.col("e"), ["lat"])
     lon = js.at(F.col("e"), ["lon"])
-    numeric = js.is_number(F.col("e"), ["lat"]) & js.is_number(F.col("e"), ["lon"])
+    kind = js.leaf_text(F.col("e"), ["type"])
+    node = kind == F.lit("node")
+    lat_ok = node & js.is_number(F.col("e"), ["lat"])
+    lon_ok = node & js.is_number(F.col("e"), ["lon"])
     tags = F.try_variant_get(F.col("e"), "$.tags", "map<string,string>")
     return items.select(
         "response_id",
         "requested_at",
         F.try_variant_get(F.col("e"), "$.id", "bigint").alias("element_id"),
-        js.leaf_text(F.col("e"), ["type"]).alias("type"),
-        F.when(numeric, F.try_variant_get(lat, "$", "double")).alias("lat"),
-        F.when(numeric, F.try_variant_get(lon, "$", "double")).alias("lon"),
-        F.when(numeric, F.try_variant_get(lat, "$", "decimal(9,7)")).alias("lat_dec"),
-        F.when(numeric, F.try_variant_get(lon, "$", "decimal(10,7)")).alias("lon_dec"),
+        kind.alias("type"),
+        F.when(lat_ok, F.try_variant_get(lat, "$", "double")).alias("lat"),
+        F.when(lon_ok, F.try_variant_get(lon, "$", "double")).alias("lon"),
+        F.when(lat_ok, F.try_variant_get(lat, "$", "decimal(9,7)")).alias("lat_dec"),
+        F.when(lon_ok, F.try_variant_get(lon, "$", "decimal(10,7)")).alias("lon_dec"),
         F.coalesce(tags, F.create_map().cast(T.MapType(T.StringType(), T.StringType()))).alias("tags"),
     )
 
