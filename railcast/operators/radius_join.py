@@ -24,6 +24,9 @@ from railcast.functions.geo import chord_for_km, haversine_km, unit_vector
 _CELL_SLACK = 1e-6
 
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+#: The cube itself and the 13 neighbours that follow it in lexicographic
+#: order: every unordered pair of distinct cubes is probed from one side only.
+_HALF_NEIGHBOURS = [d for d in _NEIGHBOURS if d >= (0, 0, 0)]
 
 
 def _cells(df: DataFrame, lat: str, lon: str, side: float) -> list[Column]:
@@ -35,12 +38,12 @@ def _cells(df: DataFrame, lat: str, lon: str, side: float) -> list[Column]:
     ]
 
 
-def _neighbour_cells() -> Column:
+def _neighbour_cells(offsets=None) -> Column:
     return F.explode(
         F.array(
             *[
                 F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                for dx, dy, dz in _NEIGHBOURS
+                for dx, dy, dz in (offsets or _NEIGHBOURS)
             ]
         )
     )
@@ -109,9 +112,40 @@ def radius_pairs(
 ) -> DataFrame:
     """Self radius join: each unordered pair of distinct points at most
     ``radius_km`` apart once, as ``src < dst`` with the distance ``km``.
-    Points at identical positions pair at 0 km."""
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pairs = radius_join(
-        pts, pts, radius_km, ("id", "lat", "lon"), ("id", "lat", "lon"), "src", "dst"
+    Points at identical positions pair at 0 km.
+
+    Each point probes only its own cube and the 13 cubes after it, so every
+    pair of cubes is compared once (half the candidates of a full
+    27-cube probe); pairs inside one cube are kept once by id order.
+    """
+    side = chord_for_km(radius_km) * (1 + _CELL_SLACK)
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(id_col).alias("_id"),
+        F.col(lat).cast("double").alias("_lat"),
+        F.col(lon).cast("double").alias("_lon"),
+        *_cells(points, lat, lon, side),
+    )
+    probe = located.select("*", _neighbour_cells(_HALF_NEIGHBOURS).alias("_d")).select(
+        F.col("_id").alias("_lid"),
+        F.col("_lat").alias("_llat"),
+        F.col("_lon").alias("_llon"),
+        (F.col("_cx") + F.col("_d.dx")).alias("_cx"),
+        (F.col("_cy") + F.col("_d.dy")).alias("_cy"),
+        (F.col("_cz") + F.col("_d.dz")).alias("_cz"),
+        ((F.col("_d.dx") == 0) & (F.col("_d.dy") == 0) & (F.col("_d.dz") == 0)).alias("_same"),
+    )
+    build = located.select(
+        F.col("_id").alias("_rid"), F.col("_lat").alias("_rlat"), F.col("_lon").alias("_rlon"),
+        "_cx", "_cy", "_cz",
+    )
+    km = haversine_km("_llat", "_llon", "_rlat", "_rlon")
+    return (
+        probe.join(build, ["_cx", "_cy", "_cz"])
+        .where(~F.col("_same") | (F.col("_lid") < F.col("_rid")))
+        .select(
+            F.least("_lid", "_rid").alias("src"),
+            F.greatest("_lid", "_rid").alias("dst"),
+            km.alias("km"),
+        )
+        .where(F.col("km") <= F.lit(float(radius_km)))
     )
-    return pairs.where(F.col("src") < F.col("dst"))
