@@ -9,7 +9,6 @@ successful response that returned it.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from railcast.functions import json as js
 from railcast.operators.latest import latest_by
 from railcast.operators.point_in_polygon import area_edges, points_inside
 from railcast.session import scratch_path, use_utc
+from railcast.sources import sinks
 from railcast.sources.tables import read_table
 
 #: Tags selecting the country area the stations must lie in.
@@ -135,37 +135,11 @@ def station_list(responses: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def load_or_build(spark: SparkSession, path: str, build) -> DataFrame:
     """The stored station list at ``path`` if present; otherwise ``build()``,
-    stored once at ``path`` and read back.  Never refreshes.
-
-    The list is first written to a fresh sibling folder and then renamed
-    into place, so ``path`` never holds a partial list; a stop before the
-    rename leaves only that sibling, and the next call builds anew.
-    """
-    marker = path.rstrip("/") + "/_SUCCESS"
-    if not _exists(spark, marker):
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(staging)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        src = jvm.org.apache.hadoop.fs.Path(staging)
-        dst = jvm.org.apache.hadoop.fs.Path(path)
-        fs = dst.getFileSystem(conf)
-        if not fs.exists(dst):
-            parent = dst.getParent()
-            if parent is not None:
-                fs.mkdirs(parent)
-            if not fs.rename(src, dst):
-                raise RuntimeError(f"could not move the station list into {path}")
-    return spark.read.parquet(path)
+    stored once at ``path`` (atomically, by rename) and read back.  Never
+    refreshes, even when the map responses change."""
+    return sinks.store_once(spark, path, build)
 
 
 # ---------------------------------------------------------------- jobs

@@ -27,9 +27,9 @@ from railcast.functions import weather as wx
 from railcast.operators import clustering
 from railcast.operators.latest import latest_by
 from railcast.operators.radius_join import radius_pairs
-from railcast.session import use_utc
+from railcast.session import scratch_path, use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import conform, read_station_file, read_table, stations_from_file
+from railcast.sources.tables import conform, read_station_file, read_table, stations_from_file, table_path
 
 Instant = str | dt.datetime | None
 
@@ -55,7 +55,13 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
 
 def clustered_stations(spark: SparkSession, root: str, radius_km: float = clustering.CLUSTER_RADIUS_KM) -> DataFrame:
     """Station file rows (stored decimals kept as ``lat_dec``/``lon_dec``)
-    with doubles and the cluster label."""
+    with doubles and the cluster label.
+
+    Labels depend only on the station file and the radius, so they are
+    computed once per version of the file and stored under the shared
+    checkpoint folder, keyed by the files' names, sizes and modification
+    times; every job of the run that needs them reads the stored labels.
+    """
     use_utc(spark)
     raw = read_station_file(spark, root)
     st = raw.select(
@@ -67,7 +73,12 @@ def clustered_stations(spark: SparkSession, root: str, radius_km: float = cluste
         F.col("longitude").alias("lon_dec"),
         "geography",
     )
-    labels = clustering.cluster_labels(st, radius_km)
+    key = sinks.input_fingerprint(spark, table_path(root, "station_file"), float(radius_km))
+    labels = sinks.store_once(
+        spark,
+        scratch_path(spark, f"station_clusters/{key}"),
+        lambda: clustering.cluster_labels(st, radius_km),
+    )
     return st.join(labels, "station_id", "left")
 
 

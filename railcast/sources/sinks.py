@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,52 @@ def register_external_table(
         f"USING parquet LOCATION '{path}'"
     )
     return spark.table(f"`{database}`.`{name}`")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(conf)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def input_fingerprint(spark: SparkSession, path: str, *params) -> str:
+    """Identity of the files under ``path`` (names, sizes, modification
+    times) and of ``params``: a result stored under this key is valid as
+    long as the inputs are unchanged."""
+    p, fs = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    text = "\n".join(sorted(entries) + [repr(x) for x in params])
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet data stored at ``path`` if present; otherwise ``build()``,
+    stored once at ``path`` and read back.  Never refreshes.
+
+    The data is first written to a fresh sibling folder and then renamed
+    into place, so ``path`` never holds a partial result; a stop before the
+    rename leaves only that sibling, and the next call builds anew.
+    """
+    marker = path.rstrip("/") + "/_SUCCESS"
+    if not path_exists(spark, marker):
+        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(staging)
+        src, fs = _fs(spark, staging)
+        dst, _ = _fs(spark, path)
+        if not fs.exists(dst):
+            parent = dst.getParent()
+            if parent is not None:
+                fs.mkdirs(parent)
+            if not fs.rename(src, dst):
+                raise RuntimeError(f"could not move the stored result into {path}")
+    return spark.read.parquet(path)

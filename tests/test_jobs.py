@@ -361,3 +361,22 @@ def test_fetch_reports_once_per_listing(spark):
     listed = qk.report_urls(index).where(F.col("url").isNotNull())
     assert got.count() == listed.count()
     assert got.where(F.col("status") != 200).count() == 0
+
+
+def test_stored_cluster_labels_follow_the_station_file(spark, scratch_dir):
+    from railcast.plans import weather as wp
+
+    root = os.path.join(scratch_dir, "landed")
+    schema = "station_id long, name string, latitude decimal(9,7), longitude decimal(10,7), geography string"
+    from decimal import Decimal as D
+
+    near = [(1, "a", D("35.0000000"), D("139.0000000"), None), (2, "b", D("35.0100000"), D("139.0000000"), None)]
+    spark.createDataFrame(near, schema).coalesce(1).write.parquet(f"{root}/station_file.parquet")
+    first = {r.station_id: r.cluster for r in wp.clustered_stations(spark, root).collect()}
+    assert first == {1: 0, 2: 0}
+    again = {r.station_id: r.cluster for r in wp.clustered_stations(spark, root).collect()}
+    assert again == first
+    far = near[:1] + [(2, "b", D("36.0000000"), D("139.0000000"), None)]
+    spark.createDataFrame(far, schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/station_file.parquet")
+    changed = {r.station_id: r.cluster for r in wp.clustered_stations(spark, root).collect()}
+    assert changed == {1: 0, 2: 1}
