@@ -80,7 +80,7 @@ def parse_document(text: str):
         return None
 
 
-def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _flatten_batches(batches: Iterator[pd.DataFrame], with_objects: bool = True) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys, paths, kinds, values = [], [], [], []
         for key, body in zip(batch["row_key"], batch["body"]):
@@ -88,6 +88,8 @@ def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not isinstance(doc, dict):
                 continue
             for path, kind, value in walk(doc):
+                if kind == OBJECT and not with_objects:
+                    continue
                 keys.append(key)
                 paths.append(path)
                 kinds.append(kind)
@@ -98,12 +100,17 @@ def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ).astype({"row_key": "int64"})
 
 
-def document_paths(df: DataFrame, key: str, body: str = "body") -> DataFrame:
+def document_paths(df: DataFrame, key: str, body: str = "body", with_objects: bool = True) -> DataFrame:
     """Every path of every object document in ``body``: ``(key, path, kind,
-    value)``, kind being scalar, array or object (value NULL for objects).
-    Rows whose body is not a JSON object give nothing."""
+    value)``, kind being scalar, array or object (value NULL for objects;
+    object paths are left out unless ``with_objects``).  Rows whose body is
+    not a JSON object give nothing."""
     src = df.select(F.col(key).cast("bigint").alias("row_key"), F.col(body).alias("body"))
-    out = src.mapInPandas(_flatten_batches, LEAF_SCHEMA)
+
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _flatten_batches(batches, with_objects)
+
+    out = src.mapInPandas(flatten, LEAF_SCHEMA)
     return out.withColumnRenamed("row_key", key)
 
 

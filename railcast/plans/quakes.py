@@ -211,14 +211,14 @@ def union_reports(frames: list[DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------ flattening
 
-def report_paths(accepted: DataFrame) -> DataFrame:
+def report_paths(accepted: DataFrame, with_objects: bool = True) -> DataFrame:
     """Every path of every accepted report with its kind (see flatten)."""
-    return document_paths(accepted.select("fetch_id", "body"), "fetch_id")
+    return document_paths(accepted.select("fetch_id", "body"), "fetch_id", with_objects=with_objects)
 
 
 def flatten_reports(accepted: DataFrame) -> DataFrame:
     """One row per leaf of each accepted report: ``fetch_id, path, value``."""
-    return report_paths(accepted).where(F.col("kind") != OBJECT).select("fetch_id", "path", "value")
+    return report_paths(accepted, with_objects=False).select("fetch_id", "path", "value")
 
 
 def leaf_paths(accepted: DataFrame) -> DataFrame:
