@@ -26,9 +26,9 @@ def materialize_table(
     """Persist ``df`` as the table ``database.name`` and return the stored
     table; a later call replaces the table.
 
-    Each call writes a new version folder and then points the table name at
-    it, so a failed write never damages the previous version and readers
-    see either the old or the new table.  Later layers read the stored
+    Each call writes a new version folder and only then points the table
+    name at it, so a failed write never damages the previous version (old
+    version folders are kept, never deleted here).  Later layers read the stored
     table, so a lost executor recomputes from it rather than from the whole
     upstream lineage.
     """
