@@ -6,6 +6,7 @@ leaf is then read by path without re-parsing the text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -59,11 +60,40 @@ def kind(v) -> Column:
     return F.schema_of_variant(_col(v))
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def _sql_path(keys) -> str | None:
+    """The path as SQL text when every key is a plain identifier."""
+    parts = keys.split(".") if isinstance(keys, str) else list(keys)
+    if all(_IDENTIFIER.match(k) for k in parts):
+        return "$." + ".".join(parts)
+    return None
+
+
+def _sql_ready(v, keys) -> str | None:
+    # Expressions over a named column with plain keys are built as one SQL
+    # expression: a single call into the JVM instead of one per operator,
+    # which matters when a select extracts dozens of leaves.
+    if isinstance(v, str) and _IDENTIFIER.match(v):
+        return _sql_path(keys)
+    return None
+
+
 def _text_unless(v, keys, excluded: tuple[str, ...]) -> Column:
     # The text form of a value is its string, its JSON number or boolean, or
     # the JSON text of an object or array (NULL for JSON null).  Only text
     # that starts like an object or array needs the type check, so the
     # common case (a scalar leaf) reads the value once.
+    path = _sql_ready(v, keys)
+    if path is not None:
+        text = f"try_variant_get({v}, '{path}', 'string')"
+        kind_sql = f"schema_of_variant(try_variant_get({v}, '{path}', 'variant'))"
+        shape = " OR ".join(f"startswith({kind_sql}, '{name}')" for name in excluded)
+        return F.expr(
+            f"CASE WHEN NOT (startswith({text}, '{{') OR startswith({text}, '[')) THEN {text}"
+            f" WHEN NOT ({shape}) THEN {text} END"
+        )
     text = F.try_variant_get(_col(v), json_path(keys), "string")
     bracketed = text.startswith("{") | text.startswith("[")
     k = kind(at(v, keys))
@@ -87,6 +117,15 @@ def leaf_or_array_text(v, keys) -> Column:
 def number_or_nan(v, keys) -> Column:
     """A numeric leaf as double; the string ``NaN`` as NaN; anything else
     (other strings, booleans, null, objects, arrays, absent) as NULL."""
+    path = _sql_ready(v, keys)
+    if path is not None:
+        sub = f"try_variant_get({v}, '{path}', 'variant')"
+        k = f"schema_of_variant({sub})"
+        return F.expr(
+            f"CASE WHEN {k} RLIKE '{_NUMERIC_KIND}' THEN try_variant_get({sub}, '$', 'double')"
+            f" WHEN {k} = 'STRING' AND try_variant_get({sub}, '$', 'string') = 'NaN'"
+            f" THEN CAST('NaN' AS DOUBLE) END"
+        )
     sub = at(v, keys)
     k = kind(sub)
     return (
