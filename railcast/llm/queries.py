@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, line_dedup, mixing, quality
+from railcast.llm import contamination, line_dedup, mixing, near_dedup, quality
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixing.copies(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", taken)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document, over shingles of two words."""
+    groups = near_dedup.near_groups(_table(spark, root, "documents"), width=2)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
