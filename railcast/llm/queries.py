@@ -6,10 +6,13 @@ of what its operator did to every row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, line_dedup, mixing, near_dedup, quality
+from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, quality, token_counts, toxicity, warc
+from railcast.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +59,43 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, over shingles of two words."""
     groups = near_dedup.near_groups(_table(spark, root, "documents"), width=2)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder and read them back."""
+    manifest = warc.archive_pages(_table(spark, root, "pages"), new_folder(spark, "archives"))
+    return warc.read_archives(manifest).select(
+        warc.page_of(F.col("record_id")).cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_of(F.col("refers_to")).cast("bigint").alias("refers_to"),
+    )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    A hash of the id holds out the last third: neither its labels nor its
+    texts are learned from.
+    """
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(documents.where(~held_out), labels)
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licenses.find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licenses", "best_license", "best_score")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the 32k-piece vocabulary in the folder
+    that TOKENIZER_DIR names."""
+    pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, root, "documents").select("doc_id", "text"), pieces)

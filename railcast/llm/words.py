@@ -41,7 +41,17 @@ def _weights(longest: int) -> np.ndarray:
     return _powers
 
 
-def _hash_piece(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def prefix_hashes(text: bytes | None, codes: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the first bytes of each word that is longer than that, for
+    each length; whole words hash as in :func:`word_hashes`."""
+    data = np.frombuffer(text or b"", np.uint8)
+    starts = range(0, len(data), PIECE)  # a long text may lose a prefix per cut, and gain one
+    return np.concatenate(
+        [np.zeros(0, np.uint64), *(_hash_piece(data[at : at + PIECE], codes, n) for n in lengths for at in starts)]
+    )
+
+
+def _hash_piece(data: np.ndarray, codes: np.ndarray, prefix: int | None = None) -> np.ndarray:
     values = codes[data]
     at = np.flatnonzero(values)
     if not len(at):
@@ -49,7 +59,11 @@ def _hash_piece(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
     lengths = np.diff(first, append=len(at))
     place = np.arange(len(at)) - np.repeat(first, lengths)
-    sums = np.add.reduceat(values[at] * _weights(int(lengths.max()))[place], first)
+    terms = values[at] * _weights(int(lengths.max()))[place]
+    if prefix is not None:
+        longer = lengths > prefix
+        return mixed(np.add.reduceat(np.where(place < prefix, terms, np.uint64(0)), first)[longer])
+    sums = np.add.reduceat(terms, first)
     return mixed(sums + lengths.astype(np.uint64))
 
 
