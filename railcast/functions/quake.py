@@ -53,5 +53,7 @@ def cast_magnitude(text) -> Column:
 
 def cast_instant(text) -> Column:
     """ISO-8601 text to a timestamp with its UTC offset applied; text without
-    an offset is read in the session zone (UTC); unparseable text is NULL."""
-    return F.try_to_timestamp(_strip(_col(text)))
+    an offset is read in the session zone (UTC); text without a full date and
+    other unparseable text is NULL."""
+    t = _strip(_col(text))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(t))

@@ -178,7 +178,6 @@ def cached_lookup(spark: SparkSession, root: str, now=None, ttl_seconds: int = 3
     """Which station positions can be served from responses younger than the
     TTL at ``now`` (default: the latest landing time), and by which one."""
     use_utc(spark)
-    responses = wp.parsed_responses(read_table(spark, root, "weather_responses"))
     st = read_station_file(spark, root)
     requests = st.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "latitude", "longitude"
@@ -186,7 +185,11 @@ def cached_lookup(spark: SparkSession, root: str, now=None, ttl_seconds: int = 3
     clock = wp.instant(now)
     if clock is None:
         clock = read_table(spark, root, "weather_responses").select(F.max("landed_at")).scalar()
-    valid = F.col("status").eqNullSafe(200) & F.col("doc").isNotNull()
+    # The time to live leaves few responses; only those are parsed.
+    recent = F.col("fetched_at") > clock - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    landed = read_table(spark, root, "weather_responses").where(F.col("status").eqNullSafe(200) & recent)
+    responses = wp.parsed_responses(landed)
+    valid = F.col("doc").isNotNull()
     return fetch.cached_lookup(requests, responses, clock, ttl_seconds, valid=valid)
 
 

@@ -361,10 +361,8 @@ def quake_layers(
     reports = read_table(spark, root, "quake_reports")
     require_index(index)
     listed = index_files(index).where(F.col("file").isNotNull()).select("file").distinct()
-    accepted = accepted_reports(reports)
-    listed_reports = accepted.join(
-        listed, landed_file("url") == listed["file"], "left_semi"
-    )
+    # Only listed documents are worth parsing.
+    listed_reports = accepted_reports(reports.join(listed, landed_file("url") == listed["file"], "left_semi"))
     raw = conform(drop_unstable_columns(raw_report_table(listed_reports)), schemas.RAW_REPORTS)
     index_rejects = index.select(
         "index_id",

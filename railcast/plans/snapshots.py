@@ -147,8 +147,11 @@ def monthly_station_trend(history: DataFrame) -> DataFrame:
 
 def default_run_ts(spark: SparkSession, root: str) -> dt.datetime:
     """The replay clock: the latest landing time of the weather responses."""
-    row = read_table(spark, root, "weather_responses").agg(F.max("landed_at")).collect()[0][0]
-    return row if row is not None else dt.datetime.now(dt.timezone.utc)
+    latest = F.unix_micros(F.max("landed_at"))
+    micros = read_table(spark, root, "weather_responses").agg(latest).first()[0]
+    if micros is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def snapshot_run(
@@ -200,18 +203,18 @@ def snapshot_reports_by_quarter(spark: SparkSession, root: str, folder: str) ->
     """Write the accepted reports as one raw snapshot run per calendar
     quarter of fetching, each run with the leaf columns its own reports
     carry (as a run of the daily job would), then read the history back
-    with the schemas merged.  Only the list of quarters and each run's clock
-    and column names reach the driver."""
+    with the schemas merged.  A run is named after the start of its quarter,
+    so a rerun replaces it, also when more reports have landed.  Only the
+    list of quarters and each run's column names reach the driver."""
     use_utc(spark)
-    accepted = qk.accepted_reports(read_table(spark, root, "quake_reports")).withColumn(
-        "_period", F.concat(F.year("fetched_at").cast("string"), F.lit("Q"), F.quarter("fetched_at").cast("string"))
-    )
-    periods = [r[0] for r in accepted.select("_period").distinct().orderBy("_period").collect()]
-    for period in periods:
-        batch = accepted.where(F.col("_period") == period).drop("_period")
-        clock = batch.agg(F.max("fetched_at")).first()[0]
+    reports = read_table(spark, root, "quake_reports")
+    quarter = run_stamp(F.date_trunc("quarter", "fetched_at"))
+    periods = [r[0] for r in reports.select(quarter).distinct().collect() if r[0] is not None]
+    for period in sorted(periods):
+        # The quarter is chosen before any document is parsed.
+        batch = qk.accepted_reports(reports.where(quarter == period))
         wide = qk.drop_unstable_columns(qk.wide_reports(batch))
-        wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={run_id_of(clock)}")
+        wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={period}")
     return quake_history(spark, folder)
 
 

@@ -231,6 +231,9 @@ def weather_layers(
     if database is not None:
         silver = sinks.materialize_table(silver, "weather_silver", database)
     gold = weather_gold(silver)
+    cutoff = instant(as_of)
+    if cutoff is not None:
+        responses = responses.where((F.col("fetched_at") <= cutoff) & (F.col("landed_at") <= cutoff))
     rejects = representative_rejects(clustered, responses)
     if database is not None:
         gold = sinks.materialize_table(gold, "weather_gold", database)

@@ -109,8 +109,7 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     into place, so ``path`` never holds a partial result; a stop before the
     rename leaves only that sibling, and the next call builds anew.
     """
-    marker = path.rstrip("/") + "/_SUCCESS"
-    if not path_exists(spark, marker):
+    if not path_exists(spark, path):
         staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
         build().write.mode("errorifexists").parquet(staging)
         src, fs = _fs(spark, staging)

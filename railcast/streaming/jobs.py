@@ -53,6 +53,15 @@ def _run(writer, trigger_once: bool = True):
     return query
 
 
+def _landed(spark: SparkSession, source: str, schema) -> DataFrame:
+    """Stream of landed files, however late they arrive.
+
+    By default the file source ignores files much older than the newest one
+    it has seen; here a file may be up to a century older.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(source)
+
+
 def ingest_snapshots(spark: SparkSession, source: str, history: str, checkpoint: str) -> DataFrame:
     """Append every newly landed weather snapshot file to the run-partitioned
     ``history`` folder exactly once and return the history table.
@@ -62,7 +71,7 @@ def ingest_snapshots(spark: SparkSession, source: str, history: str, checkpoint:
     across stops and restarts; repeated rows in the input stay repeated.
     """
     use_utc(spark)
-    stream = spark.readStream.schema(schemas.WEATHER_SNAPSHOT).parquet(source)
+    stream = _landed(spark, source, schemas.WEATHER_SNAPSHOT)
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -81,7 +90,7 @@ def silver_reports_stream(spark: SparkSession, source: str, target: str, checkpo
     included).  Returns the silver folder.
     """
     use_utc(spark)
-    stream = spark.readStream.schema(QUAKE_REPORTS).parquet(source)
+    stream = _landed(spark, source, QUAKE_REPORTS)
     silver = qk.silver(qk.accepted_reports(stream))
     writer = (
         silver.writeStream.format("parquet")
@@ -104,7 +113,7 @@ def upsert_readings_stream(spark: SparkSession, source: str, target: str, checkp
     restart rewrites only its own version, and readers take the newest.
     """
     use_utc(spark)
-    stream = spark.readStream.schema(WEATHER_RESPONSES).parquet(source)
+    stream = _landed(spark, source, WEATHER_RESPONSES)
     ok = wp.accepted_responses(stream).select(
         "req_latitude",
         "req_longitude",
