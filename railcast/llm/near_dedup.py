@@ -16,8 +16,9 @@ Only groups matter, not all pairs, which keeps large buckets linear:
 * equal sets are one class, and classes are what is indexed;
 * in each bucket, one class of every group found so far is compared with one
   class of the bucket's largest group, and groups that link are merged;
-* when :data:`MERGE_ROUNDS` such rounds are over, all pairs of classes that
-  share a bucket but still no group are compared, so that no link is lost.
+* when :data:`MERGE_ROUNDS` such rounds are over, the classes of buckets that
+  still hold several groups are compared across groups, so that no link is
+  lost.  A prefix filter over their shingles names the pairs worth comparing.
 """
 
 from __future__ import annotations
@@ -101,6 +102,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        sets = [np.frombuffer(own, np.int64) for own in batch.column("shingles").to_pylist()]
+        at = pa.array(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
+        keys = pa.array(np.concatenate([np.zeros(0, np.int64), *sets]))
+        yield pa.record_batch(
+            [batch.column("member").take(at), batch.column("size").take(at), keys], names=["member", "size", "key"]
+        )
+
+
 class _Groups:
     """Classes in shared buckets, their sets, and the groups merged so far."""
 
@@ -155,14 +167,43 @@ class _Groups:
             pairs.selectExpr("pick.member a", "pick.size size_a", "lead.pick.member b", "lead.pick.size size_b")
         )
 
+    def prefixes(self) -> DataFrame:
+        """Keys under which all links that are still missing must meet.
+
+        Two sets of similarity 0.8 share one of the rarest fifth of either's
+        shingles.  Shingles that no other class has count towards that fifth
+        but lead nowhere, so a class far from all others has no key left.
+        """
+        _, leads = self.leaders(0)
+        open_ = self.buckets.join(leads.select("key"), "key", "left_semi").select("member", "size").distinct()
+        open_ = Stored(open_, "open-classes").read()
+        sets = self.sets.withColumnRenamed("id", "member").join(open_, "member")
+        shingles = sets.mapInArrow(_unpacked, f"member {self.kind}, size bigint, key bigint")
+        counts = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+        length = F.col("size") - F.ceil(F.col("size") * SIMILAR / 100) + 1
+        left = F.greatest(F.lit(0), length - F.col("size") + F.size("shared")).cast("int")
+        return (
+            shingles.join(counts, "key")
+            .groupBy("member", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("shared"))
+            .select("member", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", F.lit(1), left)).alias("i", "near"))
+            .select("member", "size", "near.key", (F.col("n") - F.col("i")).alias("after"))
+        )
+
     def link_rest(self) -> bool:
-        """Compare all classes that share a bucket but no group.  The largest
-        group of a bucket is only on one side, so it meets just the others."""
+        """Compare the classes that share a prefix key but no group.
+
+        The largest group of a key is only on one side: it meets just the
+        others.  From their first common shingle on, two sets must still have
+        enough shingles to be similar.
+        """
+        self.buckets = Stored(self.prefixes(), "prefix-keys").read()
         _, leads = self.leaders(0)
         rows = self.rows().join(leads.select("key", F.col("lead.grp").alias("largest")), "key")
-        few = rows.where("grp != largest").selectExpr("key", "grp other", "member b", "size size_b")
-        pairs = rows.selectExpr("key", "grp", "member a", "size size_a").join(few, "key").where("grp != other")
-        return self.merge(pairs)
+        few = rows.where("grp != largest").selectExpr("key", "grp other", "member b", "size size_b", "after after_b")
+        enough = F.least("after", "after_b") * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
+        pairs = rows.selectExpr("key", "grp", "member a", "size size_a", "after").join(few, "key")
+        return self.merge(pairs.where((F.col("grp") != F.col("other")) & enough))
 
 
 def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
