@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, quality, token_counts, toxicity, warc
+from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, quality, suffix_dedup, token_counts, toxicity, warc
 from railcast.llm.storage import new_folder
 
 
@@ -99,3 +99,11 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     that TOKENIZER_DIR names."""
     pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(_table(spark, root, "documents").select("doc_id", "text"), pieces)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes that each document loses because an earlier document has them."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    cut = suffix_dedup.drop_repeated_passages(documents.withColumn("n_bytes", size))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
