@@ -1,21 +1,33 @@
 """Removal of passages that an earlier document has, by merging sorted runs of
 suffixes.
 
-Each task sorts the suffixes of its texts, cut after 50 bytes, into runs.  A run
-is exchanged front-coded: of each suffix only the length of the prefix that it
-shares with the one before, and the rest.  Suffixes are dealt out by their first
-bytes, so equal ones meet, and each part merges its runs with a loser tree.  The
-tree keeps, for each waiting suffix, how many bytes it is known to share with
-the suffix that beat it.  The longer shared prefix wins without a look at the
-bytes; only on a tie are they compared, and from that length on.
+Most suffixes of a corpus are unlike all others, so a first exchange finds the
+few that are worth sorting.  It cuts each text into spans: neighbouring places
+whose 50-byte strings have the same least gram, a gram being 24 bytes and the
+order that of their hashes.  Equal strings have equal least grams, so only spans
+whose gram another document has too can hold a repeat.
+
+Those spans' suffixes are sorted into runs.  A suffix ends with its span where
+the whole span may be repeated, and after 50 bytes where only a part may be.  A
+run is exchanged front-coded: of each suffix only the length of the prefix that
+it shares with the one before, and the rest.  Equal suffixes meet in one part,
+which merges its runs with a loser tree.  The tree keeps, for each waiting
+suffix, how many bytes it is known to share with the suffix that beat it.  The
+longer shared prefix wins without a look at the bytes; only on a tie are they
+compared, and from that length on.
+
+What a run can settle by itself is not exchanged: of equal suffixes in a run
+only those of the smallest owner are, so a passage that a third of all documents
+share costs one suffix for each run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,76 +35,222 @@ from railcast.llm.storage import Stored
 from railcast.llm.words import mixed
 
 LENGTH = 50
-#: Bytes by which suffixes are dealt out, and bytes of text in a run.
-HEAD = 8
-RUN_BYTES = 1 << 20
-#: Bytes of text for each part of the merge.
-PART_BYTES = 1 << 18
-
-BLOCK = "part bigint, shared binary, rest binary, owner binary, hash binary, at binary"
-FIELDS = ["part", "shared", "rest", "owner", "hash", "at"]
-
-
-def _run(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[tuple]:
-    """Front-coded blocks, one for each part, of the suffixes of some texts."""
-    windows = [np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH) for _, _, text in texts]
-    sizes = [len(own) for own in windows]
-    owner = np.repeat(np.array([text[0] for text in texts], np.int64), sizes)
-    hashes = np.repeat(np.array([text[1] for text in texts], np.int64), sizes)
-    at = np.concatenate([np.arange(size, dtype=np.int64) for size in sizes])
-    rows = np.concatenate(windows)
-    heads = np.ascontiguousarray(rows[:, :HEAD]).view(np.uint64)[:, 0]
-    part = (mixed(heads) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, rows.view(f"S{LENGTH}")[:, 0], part))
-    rows, part = rows[order], part[order]
-    for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(part)) + 1):
-        block, places = rows[own], order[own]
-        differs = block[1:] != block[:-1]
-        shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), LENGTH))
-        rest = block[np.arange(LENGTH) >= shared[:, None]]
-        columns = (shared.astype(np.uint8), rest, owner[places], hashes[places], at[places])
-        yield (int(part[own[0]]), *(column.tobytes() for column in columns))
-
-
-def _runs(parts: int):
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True))
-        return pa.record_batch([pa.array(columns[0]), *(pa.array(c, pa.binary()) for c in columns[1:])], names=FIELDS)
-
+GRAM = 24
+#: Places in a span, at most: as many as there are grams in a string.
+SPAN = LENGTH - GRAM + 1
+#: A suffix with its span's size before it and zeros after it.
+WIDTH = -(-(SPAN + LENGTH) // 8) * 8
+#: Bytes of text whose spans are sorted together, and suffixes in a run.
+RUN_BYTES = 1 << 22
+RUN_SUFFIXES = 1 << 19
+#: Bytes of text for each part of the exchanges.
+SPAN_PART_BYTES = 1 << 24
+PART_BYTES = 1 << 22
+#: Spans of one gram in a run beyond which all their suffixes are sorted
+#: without asking whether other runs have the gram.
+COMMON = 64
+
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+CODES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
+
+BLOCK = "part bigint, entries binary, rest binary"
+PLACE = "owner bigint, hash bigint, mark bigint"
+#: Columns of packed entries: spans, suffixes and settled places.
+SPANS = ("u4", "u8", "i8", "i8", "i4", "u1", "?")
+SUFFIXES = ("u1", "i8", "i8", "i4")
+PLACES = ("i8", "i8", "i8")
+
+
+def _packed(columns: list[np.ndarray], types: tuple[str, ...]) -> bytes:
+    planes = [np.asarray(c, t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, types, strict=True)]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+
+
+def _unpacked(data: bytes, types: tuple[str, ...]) -> list[np.ndarray]:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    sizes = [np.dtype(t).itemsize for t in types]
+    columns = np.split(planes.reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
+    return [np.ascontiguousarray(c.T).view(t)[:, 0] for c, t in zip(columns, types, strict=True)]
+
+
+def _blocks(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    parts, entries, rest = zip(*rows, strict=True)
+    columns = [pa.array(parts, pa.int64()), pa.array(entries, pa.binary()), pa.array(rest, pa.binary())]
+    return pa.record_batch(columns, names=["part", "entries", "rest"])
+
+
+def _settled(owner: np.ndarray, key: np.ndarray, mark: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
+    """A block that passes through the exchange as it is, in a part below 0."""
+    return [(-1 - int(key[0]) % parts, _packed([owner, key, mark], PLACES), b"")] if len(owner) else []
+
+
+def _marks(at: np.ndarray, size: np.ndarray, each: np.ndarray | int = 0) -> np.ndarray:
+    """Place and size of a span, and whether to sort a suffix for each place."""
+    return at.astype(np.int64) << 6 | size.astype(np.int64) << 1 | each
+
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Starts of the groups of equal keys in sorted columns."""
+    changed = np.zeros(len(keys[0]), bool)
+    changed[:1] = True
+    for key in keys:
+        changed[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(changed)
+
+
+def spans(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, size, least gram and hash of the bytes of each span of a text."""
+    hashes, size = CODES[data], 1
+    while size < 32:
+        hashes = mixed(hashes[:-size] * FACTOR + hashes[size:])
+        size *= 2
+        if size == 16:
+            grams = mixed(hashes[: 16 - GRAM] * FACTOR + hashes[GRAM - 16 :])
+    strings = mixed(hashes[: 32 - LENGTH] * FACTOR + hashes[LENGTH - 32 :])
+    least, size = grams, 1
+    while size < SPAN:
+        step = min(size, SPAN - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    first = _firsts(least)
+    sizes = np.diff(first, append=len(least))
+    pieces = -(-sizes // SPAN)  # a gram that recurs makes a longer stretch
+    whole = np.repeat(np.arange(len(first)), pieces)
+    skip = (np.arange(len(whole)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SPAN
+    at, sizes = first[whole] + skip, np.minimum(SPAN, sizes[whole] - skip)
+    # The first and the last string of a span cover all of its bytes.
+    return at, sizes, least[at], mixed(strings[at] * FACTOR + strings[at + sizes - 1]) + sizes.astype(np.uint64)
+
+
+def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
+    """Blocks of spans to compare with other runs, and of spans settled here."""
+    owner, key, at, size, gram, string = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.lexsort((owner, string, gram))
+    sorted_owner, sorted_gram = owner[order], gram[order]
+    same = _firsts(sorted_gram, string[order])
+    counts = np.diff(same, append=len(order))
+    ends = same + counts - 1
+    lead = sorted_owner == np.repeat(sorted_owner[same], counts)
+    shared = np.repeat(sorted_owner[same] != sorted_owner[ends], counts)
+    by_gram = _firsts(sorted_gram)
+    grams = np.diff(by_gram, append=len(order))
+    common = np.repeat(np.add.reduceat(lead.astype(np.int64), by_gram) > COMMON, grams)
+    stands_in = np.zeros(len(order), bool)
+    stands_in[by_gram] = True
+    once, each = order[shared], order[common & lead]
+    both = np.append(once, each)
+    wanted = np.append(np.zeros(len(once), np.int64), np.ones(len(each), np.int64))
+    rows = _settled(owner[both], key[both], _marks(at[both], size[both], wanted), parts)
+    is_common = np.zeros(len(order), bool)
+    is_common[order[common]] = True
+    asked = np.sort(order[lead & (~common | stands_in)])  # by text, which packs well
+    part = (gram[asked] % np.uint64(parts)).astype(np.int64)
+    asked = asked[np.argsort(part, kind="stable")]
+    part = np.sort(part)
+    for own in np.split(np.arange(len(part)), _firsts(part)[1:]):
+        mine = asked[own]
+        columns = [gram[mine] >> np.uint64(32), string[mine], owner[mine], key[mine], at[mine], size[mine], is_common[mine]]
+        rows.append((int(part[own[0]]), _packed(columns, SPANS), b""))
+    return _blocks(rows)
+
+
+def _span_runs(parts: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, size = [], 0
+        found, total = [], 0
         for batch in batches:
-            for owner, key, text in zip(*(batch.column(n).to_pylist() for n in ("owner", "hash", "text")), strict=True):
-                # A long text is cut into pieces that overlap by a suffix less one byte.
-                for start in range(0, max(1, len(text) - LENGTH + 1), RUN_BYTES):
-                    texts.append((owner, key, text[start : start + RUN_BYTES + LENGTH - 1], start))
-                    size += len(texts[-1][2])
-                    if size >= RUN_BYTES:
-                        yield batch_of(list(_shifted(texts, parts)))
-                        texts, size = [], 0
-        if texts:
-            yield batch_of(list(_shifted(texts, parts)))
+            for owner, key, text in zip(*(batch.column(n) for n in ("owner", "hash", "text")), strict=True):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                # A long text is cut into pieces that overlap by a string less one byte.
+                for start in range(0, len(data) - LENGTH + 1, RUN_BYTES):
+                    at, *columns = spans(data[start : start + RUN_BYTES + LENGTH - 1])
+                    ids = (np.full(len(at), value.as_py(), np.int64) for value in (owner, key))
+                    found.append((*ids, at + start, *columns))
+                    total += min(RUN_BYTES, len(data) - start)
+                    if total >= RUN_BYTES:
+                        yield _span_run(found, parts)
+                        found, total = [], 0
+        if found:
+            yield _span_run(found, parts)
 
     return rows
 
 
-def _shifted(texts: list[tuple[int, int, bytes, int]], parts: int) -> Iterator[tuple]:
-    """Blocks of pieces of texts, with places counted from the texts' starts."""
-    first = [text[:3] for text in texts if not text[3]]
-    if first:
-        yield from _run(first, parts)
-    for owner, key, text, start in texts:
-        if start:
-            for *block, at in _run([(owner, key, text)], parts):
-                yield (*block, (np.frombuffer(at, np.int64) + start).tobytes())
+def _worth_sorting(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Spans whose gram several documents have."""
+    columns = zip(*(_unpacked(block["entries"], SPANS) for block in blocks), strict=True)
+    gram, string, owner, key, at, size, common = (np.concatenate(column) for column in columns)
+    order = np.lexsort((owner, string, gram))
+    gram, string, owner, key, at, size, common = (c[order] for c in (gram, string, owner, key, at, size, common))
+    by_gram, same = _firsts(gram), _firsts(gram, string)
+    grams, counts = np.diff(by_gram, append=len(gram)), np.diff(same, append=len(gram))
+    lead = owner == np.repeat(owner[same], counts)
+    once = np.repeat(owner[same] != owner[same + counts - 1], counts)
+    several = np.minimum.reduceat(owner, by_gram) != np.maximum.reduceat(owner, by_gram)
+    several &= (string[by_gram] != string[by_gram + grams - 1]) | np.logical_or.reduceat(common, by_gram)
+    each = np.repeat(several, grams) & lead
+    yield owner[once], key[once], _marks(at[once], size[once])
+    yield owner[each], key[each], _marks(at[each], size[each], 1)
+
+
+def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
+    """Front-coded blocks of sorted suffixes, and of repeats seen here."""
+    owner, key, at, rows = (np.concatenate(column) for column in zip(*found, strict=True))
+    mix = np.zeros(len(rows), np.uint64)
+    for word in rows.view(np.uint64).T:
+        mix = mixed(mix * FACTOR + word)
+    part = (mix % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((owner, rows.view(f"S{WIDTH}")[:, 0], part))
+    owner, key, at, rows, part = (c[order] for c in (owner, key, at, rows, part))
+    differs = rows[1:] != rows[:-1]
+    length = rows[:, 0].astype(np.int64) + LENGTH
+    shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length[1:]))
+    shared[_firsts(part)] = 0
+    same = np.flatnonzero(shared < length)
+    repeat = owner > np.repeat(owner[same], np.diff(same, append=len(owner)))
+    blocks = _settled(owner[repeat], key[repeat], _marks(at[repeat], rows[repeat, 0]), parts)
+    sent = np.flatnonzero(~repeat)
+    for own in np.split(sent, _firsts(part[sent])[1:]):
+        places = np.arange(WIDTH)
+        rest = rows[own][(places >= shared[own, None]) & (places < length[own, None])]
+        columns = [shared[own], owner[own], key[own], at[own]]
+        blocks.append((int(part[own[0]]), _packed(columns, SUFFIXES), zstandard.ZstdCompressor(level=1).compress(rest.tobytes())))
+    return _blocks(blocks)
+
+
+def _suffix_runs(parts: int) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = [], 0
+        for batch in batches:
+            for owner, key, text, marks in zip(*(batch.column(n) for n in ("owner", "hash", "text", "marks")), strict=True):
+                mark = marks.values.to_numpy()
+                each = mark[mark & 1 == 1]
+                sizes = each >> 1 & 31
+                skip = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                single = (np.repeat(each >> 6, sizes) + skip) << 5 | 1
+                chosen = np.unique(np.append(mark[mark & 1 == 0] >> 1, single))
+                data = np.append(np.frombuffer(text.as_buffer(), np.uint8), np.zeros(WIDTH, np.uint8))
+                view = np.lib.stride_tricks.sliding_window_view(data, WIDTH - 1)
+                for start in range(0, len(chosen), RUN_SUFFIXES):
+                    at, size = chosen[start : start + RUN_SUFFIXES] >> 5, chosen[start : start + RUN_SUFFIXES] & 31
+                    suffixes = np.empty((len(at), WIDTH), np.uint8)
+                    suffixes[:, 0] = size
+                    suffixes[:, 1:] = view[at] * (np.arange(WIDTH - 1) < size[:, None] + LENGTH - 1)
+                    found.append((*(np.full(len(at), value.as_py(), np.int64) for value in (owner, key)), at, suffixes))
+                    total += len(at)
+                    if total >= RUN_SUFFIXES:
+                        yield _suffix_run(found, parts)
+                        found, total = [], 0
+        if found:
+            yield _suffix_run(found, parts)
+
+    return rows
 
 
 def _suffixes(block: dict) -> Iterator[tuple[int, bytes, int, int, int]]:
     """Decode a block: shared length, suffix, owner, hash of its text, place."""
-    suffix, start, rest = b"", 0, block["rest"]
-    numbers = (np.frombuffer(block[name], np.int64).tolist() for name in ("owner", "hash", "at"))
-    for shared, owner, key, at in zip(block["shared"], *numbers, strict=True):
-        end = start + LENGTH - shared
+    suffix, start, rest = b"", 0, zstandard.ZstdDecompressor().decompress(block["rest"])
+    for shared, owner, key, at in zip(*(c.tolist() for c in _unpacked(block["entries"], SUFFIXES)), strict=True):
+        end = start + LENGTH + (suffix[0] if shared else rest[start]) - shared
         suffix = suffix[:shared] + rest[start:end]
         start = end
         yield shared, suffix, owner, key, at
@@ -112,9 +270,10 @@ def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, bytes, int, int,
         if shared[a] < 0:
             return a, b
         x, y, k = heads[a][1], heads[b][1], shared[a]
-        while k < LENGTH and x[k] == y[k]:
+        end = min(len(x), len(y))  # the first byte tells the length
+        while k < end and x[k] == y[k]:
             k += 1
-        a_first = x[k] < y[k] if k < LENGTH else heads[a][2] <= heads[b][2]
+        a_first = x[k] < y[k] if k < end else heads[a][2] <= heads[b][2]
         winner, loser = (a, b) if a_first else (b, a)
         shared[loser] = k
         return winner, loser
@@ -138,44 +297,61 @@ def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, bytes, int, int,
             node //= 2
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places whose suffix a smaller owner has too.  Blocks come by part."""
+def _repeats(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Suffixes that a smaller owner has too."""
+    rows, first = [], 0
+    for shared, suffix, owner, key, at in merged([_suffixes(block) for block in blocks]):
+        if shared < len(suffix):
+            first = owner
+        elif owner > first:
+            rows.append((owner, key, at << 6 | suffix[0] << 1))
+    yield tuple(np.array(rows, np.int64).reshape(-1, 3).T)
 
-    def found(blocks: list[dict]) -> pa.RecordBatch:
-        rows, first = [], 0
-        for shared, _, owner, key, at in merged([_suffixes(block) for block in blocks]):
-            if shared < LENGTH:
-                first = owner
-            elif owner > first:
-                rows.append((owner, key, at))
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["owner", "hash", "at"])
 
-    blocks: list[dict] = []
-    for batch in batches:
-        for block in batch.to_pylist():
-            if blocks and blocks[0]["part"] != block["part"]:
-                yield found(blocks)
-                blocks = []
-            blocks.append(block)
-    if blocks:
-        yield found(blocks)
+def _by_part(places: Callable) -> Callable:
+    """Apply ``places`` to the blocks of each part; blocks come by part."""
+
+    def batch_of(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column) for column in columns], names=["owner", "hash", "mark"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: list[dict] = []
+        for batch in batches:
+            for block in batch.to_pylist():
+                if block["part"] < 0:
+                    yield batch_of(_unpacked(block["entries"], PLACES))
+                    continue
+                if blocks and blocks[0]["part"] != block["part"]:
+                    yield from map(batch_of, places(blocks))
+                    blocks = []
+                blocks.append(block)
+        if blocks:
+            yield from map(batch_of, places(blocks))
+
+    return rows
+
+
+def _exchanged(texts: DataFrame, runs: Callable, places: Callable) -> DataFrame:
+    """Marks of each text that the parts of an exchange find."""
+    blocks = texts.mapInArrow(runs, BLOCK).repartition("part").sortWithinPartitions("part")
+    return blocks.mapInArrow(_by_part(places), PLACE).groupBy("owner", "hash").agg(F.collect_list("mark").alias("marks"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
+        kept, removed, spans_ = [], [], []
+        for text, marks in zip(batch.column("text").to_pylist(), batch.column("marks"), strict=True):
             data = np.frombuffer(text, np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            starts = np.array(places or [], np.int64)
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + LENGTH, -1)
+            if marks.is_valid:
+                mark = marks.values.to_numpy()
+                np.add.at(edges, mark >> 6, 1)
+                np.add.at(edges, (mark >> 6) + (mark >> 1 & 31) + LENGTH - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
-            spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
-        columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+            spans_.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+        columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans_, pa.int64())]
         yield pa.record_batch([batch.column("row"), *columns], names=["row", "kept", "n_removed", "n_spans"])
 
 
@@ -200,10 +376,9 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     long_ = rows.where(F.length("text") >= LENGTH).select("owner", "hash", "text")
     size = long_.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    blocks = long_.mapInArrow(_runs(parts), BLOCK).repartition("part").sortWithinPartitions("part")
-    places = Stored(blocks.mapInArrow(_repeats, "owner bigint, hash bigint, at bigint"), "repeated-places").read()
-    by_text = places.groupBy("owner", "hash").agg(F.collect_set("at").alias("places"))
-    marked = rows.join(by_text, ["owner", "hash"], "left").select("row", "text", "places")
+    worth = _exchanged(long_, _span_runs(size // SPAN_PART_BYTES + 1), _worth_sorting)
+    repeats = _exchanged(long_.join(worth, ["owner", "hash"]), _suffix_runs(parts), _repeats)
+    marked = rows.join(Stored(repeats, "repeated-places").read(), ["owner", "hash"], "left").select("row", "text", "marks")
     kind = rows.schema["row"].dataType.simpleString()
     cut = marked.mapInArrow(_cut, f"row {kind}, kept binary, n_removed bigint, n_spans bigint")
     return cut.select("row.*", "kept", "n_removed", "n_spans")
