@@ -3,18 +3,19 @@ suffixes.
 
 Most suffixes of a corpus are unlike all others, so a first exchange finds the
 few that are worth sorting.  It cuts each text into spans: neighbouring places
-whose 50-byte strings have the same least gram, a gram being 24 bytes and the
+whose 50-byte strings have the same least gram, a gram being 16 bytes and the
 order that of their hashes.  Equal strings have equal least grams, so only spans
 whose gram another document has too can hold a repeat.
 
-Those spans' suffixes are sorted into runs.  A suffix ends with its span where
-the whole span may be repeated, and after 50 bytes where only a part may be.  A
-run is exchanged front-coded: of each suffix only the length of the prefix that
+The suffixes at those spans, which end with their span's last string, are sorted
+into runs.  A run is exchanged front-coded: of each suffix only the length of the prefix that
 it shares with the one before, and the rest.  Equal suffixes meet in one part,
 which merges its runs with a loser tree.  The tree keeps, for each waiting
 suffix, how many bytes it is known to share with the suffix that beat it.  The
 longer shared prefix wins without a look at the bytes; only on a tie are they
-compared, and from that length on.
+compared, and from that length on.  Spans that differ but have the same gram meet
+too, and are then compared string by string.  Where a gram is so common that its
+spans could overwhelm a part, each of their strings is sent as a suffix instead.
 
 What a run can settle by itself is not exchanged: of equal suffixes in a run
 only those of the smallest owner are, so a passage that a third of all documents
@@ -35,11 +36,14 @@ from railcast.llm.storage import Stored
 from railcast.llm.words import mixed
 
 LENGTH = 50
-GRAM = 24
+GRAM = 16
 #: Places in a span, at most: as many as there are grams in a string.
 SPAN = LENGTH - GRAM + 1
-#: A suffix with its span's size before it and zeros after it.
+#: A suffix with its span's kind and size before it and zeros after it.
 WIDTH = -(-(SPAN + LENGTH) // 8) * 8
+#: Kinds of span: compared whole, each of its strings sent, or compared whole
+#: and string by string with others of its gram.
+WHOLE, EACH, BOTH = 0, 1, 2
 #: Bytes of text whose spans are sorted together, and suffixes in a run.
 RUN_BYTES = 1 << 22
 RUN_SUFFIXES = 1 << 19
@@ -47,8 +51,10 @@ RUN_SUFFIXES = 1 << 19
 SPAN_PART_BYTES = 1 << 24
 PART_BYTES = 1 << 22
 #: Spans of one gram in a run beyond which all their suffixes are sorted
-#: without asking whether other runs have the gram.
+#: without asking whether other runs have the gram, and spans of one gram in
+#: all runs beyond which their strings are sent one by one.
 COMMON = 64
+CROWD = 4096
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CODES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
@@ -56,7 +62,7 @@ CODES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 BLOCK = "part bigint, entries binary, rest binary"
 PLACE = "owner bigint, hash bigint, mark bigint"
 #: Columns of packed entries: spans, suffixes and settled places.
-SPANS = ("u4", "u8", "i8", "i8", "i4", "u1", "?")
+SPANS = ("u4", "u4", "u2", "i8", "i8", "i4", "u1", "?")
 SUFFIXES = ("u1", "i8", "i8", "i4")
 PLACES = ("i8", "i8", "i8")
 
@@ -84,9 +90,9 @@ def _settled(owner: np.ndarray, key: np.ndarray, mark: np.ndarray, parts: int) -
     return [(-1 - int(key[0]) % parts, _packed([owner, key, mark], PLACES), b"")] if len(owner) else []
 
 
-def _marks(at: np.ndarray, size: np.ndarray, each: np.ndarray | int = 0) -> np.ndarray:
-    """Place and size of a span, and whether to sort a suffix for each place."""
-    return at.astype(np.int64) << 6 | size.astype(np.int64) << 1 | each
+def _marks(at: np.ndarray, size: np.ndarray, kind: np.ndarray | int = WHOLE) -> np.ndarray:
+    """Place, size and kind of spans in one number each."""
+    return at.astype(np.int64) << 8 | size.astype(np.int64) << 2 | kind
 
 
 def _firsts(*keys: np.ndarray) -> np.ndarray:
@@ -98,20 +104,26 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def spans(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, size, least gram and hash of the bytes of each span of a text."""
+def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least gram and hash of each string in the last axis of ``data``."""
     hashes, size = CODES[data], 1
     while size < 32:
-        hashes = mixed(hashes[:-size] * FACTOR + hashes[size:])
+        hashes = mixed(hashes[..., :-size] * FACTOR + hashes[..., size:])
         size *= 2
-        if size == 16:
-            grams = mixed(hashes[: 16 - GRAM] * FACTOR + hashes[GRAM - 16 :])
-    strings = mixed(hashes[: 32 - LENGTH] * FACTOR + hashes[LENGTH - 32 :])
-    least, size = grams, 1
+        if size == GRAM:
+            least = hashes
+    strings = mixed(hashes[..., : 32 - LENGTH] * FACTOR + hashes[..., LENGTH - 32 :])
+    size = 1
     while size < SPAN:
         step = min(size, SPAN - size)
-        least = np.minimum(least[:-step], least[step:])
+        least = np.minimum(least[..., :-step], least[..., step:])
         size += step
+    return least, strings
+
+
+def spans(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, size, least gram and hash of the bytes of each span of a text."""
+    least, strings = _hashes(data)
     first = _firsts(least)
     sizes = np.diff(first, append=len(least))
     pieces = -(-sizes // SPAN)  # a gram that recurs makes a longer stretch
@@ -139,8 +151,8 @@ def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     stands_in[by_gram] = True
     once, each = order[shared], order[common & lead]
     both = np.append(once, each)
-    wanted = np.append(np.zeros(len(once), np.int64), np.ones(len(each), np.int64))
-    rows = _settled(owner[both], key[both], _marks(at[both], size[both], wanted), parts)
+    kind = np.repeat([WHOLE, EACH], [len(once), len(each)])
+    rows = _settled(owner[both], key[both], _marks(at[both], size[both], kind), parts)
     is_common = np.zeros(len(order), bool)
     is_common[order[common]] = True
     asked = np.sort(order[lead & (~common | stands_in)])  # by text, which packs well
@@ -149,7 +161,8 @@ def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     part = np.sort(part)
     for own in np.split(np.arange(len(part)), _firsts(part)[1:]):
         mine = asked[own]
-        columns = [gram[mine] >> np.uint64(32), string[mine], owner[mine], key[mine], at[mine], size[mine], is_common[mine]]
+        names = [gram[mine] >> np.uint64(32), string[mine] >> np.uint64(32), string[mine] & np.uint64(0xFFFF)]
+        columns = [*names, owner[mine], key[mine], at[mine], size[mine], is_common[mine]]
         rows.append((int(part[own[0]]), _packed(columns, SPANS), b""))
     return _blocks(rows)
 
@@ -178,7 +191,8 @@ def _span_runs(parts: int) -> Callable:
 def _worth_sorting(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
     """Spans whose gram several documents have."""
     columns = zip(*(_unpacked(block["entries"], SPANS) for block in blocks), strict=True)
-    gram, string, owner, key, at, size, common = (np.concatenate(column) for column in columns)
+    gram, high, low, owner, key, at, size, common = (np.concatenate(column) for column in columns)
+    string = high.astype(np.int64) << 16 | low
     order = np.lexsort((owner, string, gram))
     gram, string, owner, key, at, size, common = (c[order] for c in (gram, string, owner, key, at, size, common))
     by_gram, same = _firsts(gram), _firsts(gram, string)
@@ -186,10 +200,11 @@ def _worth_sorting(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
     lead = owner == np.repeat(owner[same], counts)
     once = np.repeat(owner[same] != owner[same + counts - 1], counts)
     several = np.minimum.reduceat(owner, by_gram) != np.maximum.reduceat(owner, by_gram)
-    several &= (string[by_gram] != string[by_gram + grams - 1]) | np.logical_or.reduceat(common, by_gram)
+    crowded = np.logical_or.reduceat(common, by_gram) | (grams > CROWD)
+    several &= crowded | (string[by_gram] != string[by_gram + grams - 1])
     each = np.repeat(several, grams) & lead
     yield owner[once], key[once], _marks(at[once], size[once])
-    yield owner[each], key[each], _marks(at[each], size[each], 1)
+    yield owner[each], key[each], _marks(at[each], size[each], np.repeat(np.where(crowded, EACH, BOTH), grams)[each])
 
 
 def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
@@ -198,16 +213,18 @@ def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     mix = np.zeros(len(rows), np.uint64)
     for word in rows.view(np.uint64).T:
         mix = mixed(mix * FACTOR + word)
+    both = rows[:, 0] & 3 == BOTH
+    mix[both] = _hashes(rows[both, 1 : LENGTH + 1])[0][:, 0]
     part = (mix % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((owner, rows.view(f"S{WIDTH}")[:, 0], part))
     owner, key, at, rows, part = (c[order] for c in (owner, key, at, rows, part))
     differs = rows[1:] != rows[:-1]
-    length = rows[:, 0].astype(np.int64) + LENGTH
+    length = (rows[:, 0] >> 2).astype(np.int64) + LENGTH
     shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length[1:]))
     shared[_firsts(part)] = 0
     same = np.flatnonzero(shared < length)
     repeat = owner > np.repeat(owner[same], np.diff(same, append=len(owner)))
-    blocks = _settled(owner[repeat], key[repeat], _marks(at[repeat], rows[repeat, 0]), parts)
+    blocks = _settled(owner[repeat], key[repeat], _marks(at[repeat], rows[repeat, 0] >> 2), parts)
     sent = np.flatnonzero(~repeat)
     for own in np.split(sent, _firsts(part[sent])[1:]):
         places = np.arange(WIDTH)
@@ -223,17 +240,18 @@ def _suffix_runs(parts: int) -> Callable:
         for batch in batches:
             for owner, key, text, marks in zip(*(batch.column(n) for n in ("owner", "hash", "text", "marks")), strict=True):
                 mark = marks.values.to_numpy()
-                each = mark[mark & 1 == 1]
-                sizes = each >> 1 & 31
+                each = mark[mark & 3 == EACH]
+                sizes = each >> 2 & 63
                 skip = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                single = (np.repeat(each >> 6, sizes) + skip) << 5 | 1
-                chosen = np.unique(np.append(mark[mark & 1 == 0] >> 1, single))
-                data = np.append(np.frombuffer(text.as_buffer(), np.uint8), np.zeros(WIDTH, np.uint8))
+                single = _marks(np.repeat(each >> 8, sizes) + skip, np.ones(len(skip)))
+                chosen = np.unique(np.append(mark[mark & 3 != EACH], single))
+                data = np.append(np.frombuffer(_loose(text), np.uint8), np.zeros(WIDTH, np.uint8))
                 view = np.lib.stride_tricks.sliding_window_view(data, WIDTH - 1)
                 for start in range(0, len(chosen), RUN_SUFFIXES):
-                    at, size = chosen[start : start + RUN_SUFFIXES] >> 5, chosen[start : start + RUN_SUFFIXES] & 31
+                    own = chosen[start : start + RUN_SUFFIXES]
+                    at, size = own >> 8, own >> 2 & 63
                     suffixes = np.empty((len(at), WIDTH), np.uint8)
-                    suffixes[:, 0] = size
+                    suffixes[:, 0] = own & 255
                     suffixes[:, 1:] = view[at] * (np.arange(WIDTH - 1) < size[:, None] + LENGTH - 1)
                     found.append((*(np.full(len(at), value.as_py(), np.int64) for value in (owner, key)), at, suffixes))
                     total += len(at)
@@ -250,7 +268,7 @@ def _suffixes(block: dict) -> Iterator[tuple[int, bytes, int, int, int]]:
     """Decode a block: shared length, suffix, owner, hash of its text, place."""
     suffix, start, rest = b"", 0, zstandard.ZstdDecompressor().decompress(block["rest"])
     for shared, owner, key, at in zip(*(c.tolist() for c in _unpacked(block["entries"], SUFFIXES)), strict=True):
-        end = start + LENGTH + (suffix[0] if shared else rest[start]) - shared
+        end = start + LENGTH + ((suffix[0] if shared else rest[start]) >> 2) - shared
         suffix = suffix[:shared] + rest[start:end]
         start = end
         yield shared, suffix, owner, key, at
@@ -298,14 +316,32 @@ def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, bytes, int, int,
 
 
 def _repeats(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Suffixes that a smaller owner has too."""
-    rows, first = [], 0
+    """Suffixes, and strings of spans of one gram, that a smaller owner has too."""
+    repeats, left, suffixes, first = [], [], [], 0
     for shared, suffix, owner, key, at in merged([_suffixes(block) for block in blocks]):
         if shared < len(suffix):
             first = owner
-        elif owner > first:
-            rows.append((owner, key, at << 6 | suffix[0] << 1))
-    yield tuple(np.array(rows, np.int64).reshape(-1, 3).T)
+        if owner > first:
+            repeats.append((owner, key, at << 8 | suffix[0] & 252))
+        elif suffix[0] & 3 == BOTH:
+            left.append((owner, key, at))
+            suffixes.append(suffix)
+    yield tuple(np.array(repeats, np.int64).reshape(-1, 3).T)
+    if left:
+        yield _repeated_strings(np.array(left, np.int64), suffixes)
+
+
+def _repeated_strings(spans_: np.ndarray, suffixes: list[bytes]) -> tuple[np.ndarray, ...]:
+    sizes = np.array([suffix[0] >> 2 for suffix in suffixes])
+    starts = np.cumsum(sizes + LENGTH) - sizes - LENGTH + 1
+    skip = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    view = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(suffixes), np.uint8), LENGTH)
+    strings = view[np.repeat(starts, sizes) + skip].view(f"S{LENGTH}")[:, 0]
+    owner, key, at = np.repeat(spans_, sizes, axis=0).T
+    order = np.lexsort((owner, strings))
+    same = _firsts(strings[order])
+    repeat = order[owner[order] > np.repeat(owner[order][same], np.diff(same, append=len(order)))]
+    return owner[repeat], key[repeat], _marks((at + skip)[repeat], np.ones(len(repeat)))
 
 
 def _by_part(places: Callable) -> Callable:
@@ -337,16 +373,28 @@ def _exchanged(texts: DataFrame, runs: Callable, places: Callable) -> DataFrame:
     return blocks.mapInArrow(_by_part(places), PLACE).groupBy("owner", "hash").agg(F.collect_list("mark").alias("marks"))
 
 
+def _tight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts for an exchange."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        texts = pa.array([squeeze.compress(text.as_buffer()) for text in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _loose(text: pa.Scalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text.as_buffer())
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans_ = [], [], []
-        for text, marks in zip(batch.column("text").to_pylist(), batch.column("marks"), strict=True):
-            data = np.frombuffer(text, np.uint8)
+        for text, marks in zip(batch.column("text"), batch.column("marks"), strict=True):
+            data = np.frombuffer(_loose(text), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             if marks.is_valid:
                 mark = marks.values.to_numpy()
-                np.add.at(edges, mark >> 6, 1)
-                np.add.at(edges, (mark >> 6) + (mark >> 1 & 31) + LENGTH - 1, -1)
+                np.add.at(edges, mark >> 8, 1)
+                np.add.at(edges, (mark >> 8) + (mark >> 2 & 63) + LENGTH - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
@@ -377,8 +425,9 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     size = long_.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     worth = _exchanged(long_, _span_runs(size // SPAN_PART_BYTES + 1), _worth_sorting)
-    repeats = _exchanged(long_.join(worth, ["owner", "hash"]), _suffix_runs(parts), _repeats)
-    marked = rows.join(Stored(repeats, "repeated-places").read(), ["owner", "hash"], "left").select("row", "text", "marks")
+    tight = long_.mapInArrow(_tight, long_.schema)
+    repeats = _exchanged(tight.join(worth, ["owner", "hash"]), _suffix_runs(parts), _repeats)
+    marked = rows.mapInArrow(_tight, rows.schema).join(Stored(repeats, "repeated-places").read(), ["owner", "hash"], "left").select("row", "text", "marks")
     kind = rows.schema["row"].dataType.simpleString()
     cut = marked.mapInArrow(_cut, f"row {kind}, kept binary, n_removed bigint, n_spans bigint")
     return cut.select("row.*", "kept", "n_removed", "n_spans")

@@ -24,11 +24,12 @@ def brute(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("run_bytes", "run_suffixes", "common"), [(700, 90, 1), (700, 90, 64), (1 << 20, 1 << 19, 3)])
-def test_equals_brute_force(spark, monkeypatch, run_bytes, run_suffixes, common):
+@pytest.mark.parametrize(("run_bytes", "run_suffixes", "common", "crowd"), [(700, 90, 1, 5), (700, 90, 64, 4096), (1 << 20, 1 << 19, 64, 9)])
+def test_equals_brute_force(spark, monkeypatch, run_bytes, run_suffixes, common, crowd):
     monkeypatch.setattr(suffix_dedup, "RUN_BYTES", run_bytes)
     monkeypatch.setattr(suffix_dedup, "RUN_SUFFIXES", run_suffixes)
     monkeypatch.setattr(suffix_dedup, "COMMON", common)
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     monkeypatch.setattr(suffix_dedup, "PART_BYTES", 5000)
     monkeypatch.setattr(suffix_dedup, "SPAN_PART_BYTES", 5000)
     # Made-up texts that share passages of 49 to 300 bytes, copies and odd ones.
