@@ -73,13 +73,3 @@ def seven_places(c) -> Column:
 def wkt_point(lon, lat) -> Column:
     """Well-known text ``POINT(lon lat)``, longitude first, seven places each."""
     return F.concat(F.lit("POINT("), seven_places(lon), F.lit(" "), seven_places(lat), F.lit(")"))
-
-
-def decimal_latitude(lat) -> Column:
-    """Latitude as DECIMAL(9,7); the cast rounds halves away from zero."""
-    return _col(lat).cast(T.DecimalType(9, 7))
-
-
-def decimal_longitude(lon) -> Column:
-    """Longitude as DECIMAL(10,7); the cast rounds halves away from zero."""
-    return _col(lon).cast(T.DecimalType(10, 7))

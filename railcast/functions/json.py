@@ -26,7 +26,12 @@ def _parsed_once(condition: Column, text: Column) -> Column:
     # parse with the partition id, which the optimizer treats as
     # non-deterministic, keeps the parsed document a column computed once
     # per row; filters on its leaves then run above it.
-    return F.when(condition & (F.spark_partition_id() >= 0), F.try_parse_json(text))
+    #
+    # The parser stops at the end of the first value.  Inside brackets, text
+    # that follows the value is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
+    document = F.try_variant_get(wrapped, "$[0].body", "variant")
+    return F.when(condition & (F.spark_partition_id() >= 0), document)
 
 
 def parse_json_object(body) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railcast.functions import geo
@@ -26,7 +26,7 @@ from railcast.plans import quakes as qk
 from railcast.plans import snapshots as sn
 from railcast.plans import stations as osm
 from railcast.plans import weather as wp
-from railcast.session import scratch_path, use_utc
+from railcast.session import state_path, use_utc
 from railcast.sources import sinks
 from railcast.sources.tables import read_station_file, read_table
 from railcast.streaming import jobs as stream_jobs
@@ -193,41 +193,45 @@ def cached_lookup(spark: SparkSession, root: str, now=None, ttl_seconds: int = 3
     return fetch.cached_lookup(requests, responses, clock, ttl_seconds, valid=valid)
 
 
-def weather_fetch_with_retry(spark: SparkSession, root: str, retries: int = fetch.DEFAULT_RETRIES) -> DataFrame:
-    """Replay of the per-cluster fetch against the landed response log.
-
-    Each cluster's request address is matched to the landed attempts for
-    it; the answer is the latest successful attempt, and ``attempts`` counts
-    it plus the failed attempts that immediately preceded it (at most
-    ``retries`` retries).  Requests never answered successfully keep their
-    latest failure.  Live fetching uses :func:`fetch.fetch_partitioned`.
-    """
-    c = wp.clustered_stations(spark, root)
-    requests = wp.weather_requests(c)
+def weather_fetch_with_retry(spark: SparkSession, root: str) -> DataFrame:
+    """How each cluster's reading was obtained, from the log of landed
+    attempts: the latest successful attempt for the cluster's request address
+    and how many attempts it took, counted since the success before it.
+    Requests never answered give their latest failure and all attempts."""
+    requests = wp.weather_requests(wp.clustered_stations(spark, root))
     log = read_table(spark, root, "weather_responses").select(
         F.col("request_url").alias("url"), "response_id", "status", "fetched_at"
-    ).dropDuplicates(["response_id"])
-    attempts = log.join(requests.select("url").distinct(), "url", "left_semi")
+    )
+    attempts = log.join(requests.select("url"), "url", "left_semi").dropDuplicates(["response_id"])
     ok = F.col("status").eqNullSafe(200)
-    final = attempts.groupBy("url").agg(
-        F.max_by(F.struct("response_id", "status", "fetched_at"), F.struct(ok.alias("ok"), "fetched_at", "response_id")).alias("_f")
-    ).select("url", "_f.*")
-    prior = attempts.alias("a").join(final.alias("f"), "url").where(
-        (F.col("a.fetched_at") < F.col("f.fetched_at"))
-        & (F.col("a.fetched_at") >= F.col("f.fetched_at") - F.expr("INTERVAL 10 MINUTES"))
-        & ~F.col("a.status").eqNullSafe(200)
-    ).groupBy("url").agg(F.count(F.lit(1)).alias("_failed"))
-    out = requests.join(final, "url", "left").join(prior, "url", "left")
-    return out.select(
+    earlier = Window.partitionBy("url").orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
+    calls = (
+        attempts.withColumn("call", F.coalesce(F.count(F.when(ok, 1)).over(earlier), F.lit(0)))
+        .groupBy("url", "call")
+        .agg(
+            F.max(ok).alias("answered"),
+            F.count(F.lit(1)).cast("int").alias("attempts"),
+            F.max_by(F.struct("response_id", "status", "fetched_at"), F.struct("fetched_at", "response_id")).alias("last"),
+        )
+    )
+    latest = calls.groupBy("url").agg(F.max_by(F.struct("attempts", "last"), F.struct("answered", "call")).alias("got"))
+    return requests.join(latest, "url", "left").select(
         "cluster",
         "url",
-        "response_id",
-        "status",
-        (F.least(F.coalesce("_failed", F.lit(0)), F.lit(retries)) + F.when(F.col("status").isNotNull(), 1).otherwise(0)).cast("int").alias("attempts"),
-        "fetched_at",
+        "got.last.response_id",
+        "got.last.status",
+        F.coalesce("got.attempts", F.lit(0)).alias("attempts"),
+        "got.last.fetched_at",
     )
 
 
+def append_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All readings, grown by the landed batches."""
+    use_utc(spark)
+    folder = target or state_path(spark, f"readings/{_digest(root)}")
+    return wp.append_readings(read_table(spark, root, "weather_responses"), folder)
+
+
 # ============================================================ reports
 
 def _reports(spark: SparkSession, root: str) -> DataFrame:
@@ -300,6 +304,10 @@ def quake_swarm_activity(spark: SparkSession, root: str) -> DataFrame:
     return qk.hourly_event_activity(_accepted(spark, root))
 
 
+def felt_intensity_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return qk.felt_intensity(_accepted(spark, root))
+
+
 def report_fetch_delay(spark: SparkSession, root: str) -> DataFrame:
     return qk.fetch_delay(_accepted(spark, root))
 
@@ -404,8 +412,13 @@ def nodes_in_area(spark: SparkSession, root: str) -> DataFrame:
     return inside.select("response_id", F.col("element_id").alias("node_id"), "lat", "lon")
 
 
-def osm_station_list(spark: SparkSession, root: str) -> DataFrame:
-    return osm.osm_station_list(spark, root)
+def osm_station_list(spark: SparkSession, root: str, database: str = sinks.DEFAULT_DATABASE) -> DataFrame:
+    """Build the station list and write it as the table ``osm_stations``."""
+    return sinks.materialize_table(osm.osm_station_list(spark, root), "osm_stations", database)
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    return osm.station_versions(_osm(spark, root), read_table(spark, root, "boundaries"))
 
 
 def station_list_load_or_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -424,7 +437,7 @@ def snapshot_sink(spark: SparkSession, root: str, target: str | None = None) ->
 
 def quake_history_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Raw report snapshots of all runs as one table, columns merged."""
-    target = folder or scratch_path(spark, f"quake_history/{_digest(root)}")
+    target = folder or state_path(spark, f"quake_history/{_digest(root)}")
     return sn.snapshot_reports_by_quarter(spark, root, target)
 
 
@@ -441,6 +454,10 @@ def station_weather_trend(spark: SparkSession, root: str) -> DataFrame:
     return sn.monthly_station_trend(sn.weather_history(spark, root))
 
 
+def cluster_lookup_savings(spark: SparkSession, root: str) -> DataFrame:
+    return sn.lookup_savings(sn.weather_history(spark, root))
+
+
 def weather_summary_by_run(spark: SparkSession, root: str) -> DataFrame:
     return sn.summary_by_run(sn.weather_history(spark, root))
 
@@ -452,21 +469,21 @@ def snapshot_run(spark: SparkSession, root: str, run_ts=None, target: str | None
 def snapshot_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream landed snapshot files (``weather_snapshots*.parquet`` in the
     root) into a run-partitioned history, exactly once."""
-    folder = work or scratch_path(spark, f"snapshot_stream/{_digest(root)}")
+    folder = work or state_path(spark, f"snapshot_stream/{_digest(root)}")
     return stream_jobs.ingest_snapshots(
         spark, f"{root.rstrip('/')}/weather_snapshots*.parquet", f"{folder}/history", f"{folder}/checkpoint"
     )
 
 
 def quake_silver_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    folder = work or scratch_path(spark, f"quake_silver_stream/{_digest(root)}")
+    folder = work or state_path(spark, f"quake_silver_stream/{_digest(root)}")
     return stream_jobs.silver_reports_stream(
         spark, f"{root.rstrip('/')}/quake_reports*.parquet", f"{folder}/silver", f"{folder}/checkpoint"
     )
 
 
 def reading_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    folder = work or scratch_path(spark, f"reading_upsert/{_digest(root)}")
+    folder = work or state_path(spark, f"reading_upsert/{_digest(root)}")
     return stream_jobs.upsert_readings_stream(
         spark, f"{root.rstrip('/')}/weather_responses*.parquet", f"{folder}/readings", f"{folder}/checkpoint"
     )

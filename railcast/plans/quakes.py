@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast import schemas
@@ -305,6 +305,37 @@ def hourly_event_activity(accepted: DataFrame) -> DataFrame:
     )
 
 
+def felt_intensity(accepted: DataFrame) -> DataFrame:
+    """Per event and local area: the strongest seismic intensity reported.
+
+    Intensities are a digit from 0 to 7; where a digit is divided, ``-`` is its
+    lower and ``+`` its upper part.  Other texts are ignored.  The lists of
+    prefectures and areas may each be a single object instead.
+    """
+
+    def listed(value: Column) -> Column:
+        return F.explode(F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)))
+
+    events = accepted.select(
+        js.leaf_text("doc", EVENT_ID).alias("event_id"), js.at("doc", "Body.Intensity.Observation.Pref").alias("prefectures")
+    ).where(F.col("event_id").isNotNull() & F.col("prefectures").isNotNull())
+    prefectures = events.select("event_id", listed(F.col("prefectures")).alias("prefecture"))
+    areas = prefectures.select("event_id", listed(js.at("prefecture", "Area")).alias("area")).select(
+        "event_id",
+        js.leaf_text("area", "Code").alias("area_code"),
+        js.leaf_text("area", "Name").alias("area_name"),
+        js.leaf_text("area", "MaxInt").alias("intensity"),
+    )
+    part = F.when(F.col("intensity").endswith("-"), 0).when(F.col("intensity").endswith("+"), 2).otherwise(1)
+    strength = F.when(F.col("intensity").rlike(r"\A[0-7][+-]?\z"), F.substring("intensity", 1, 1).try_cast("int") * 3 + part)
+    return (
+        areas.where(F.col("area_code").isNotNull())
+        .withColumn("strength", strength)
+        .groupBy("event_id", "area_code")
+        .agg(F.max("area_name").alias("area_name"), F.max_by("intensity", "strength").alias("max_intensity"))
+    )
+
+
 def fetch_delay(accepted: DataFrame) -> DataFrame:
     """Seconds from publication (report time) to landing, truncated toward
     zero; negative when fetched before the stated report time."""

@@ -18,7 +18,8 @@ from railcast import schemas
 from railcast.operators.latest import latest_by
 from railcast.plans import quakes as qk
 from railcast.plans import weather as wp
-from railcast.session import scratch_path, use_utc
+from railcast.plans.stations import ensure_station_file
+from railcast.session import state_path, use_utc
 from railcast.sources import sinks
 from railcast.sources.tables import read_quake_history, read_table, read_weather_history, table_path
 
@@ -57,7 +58,7 @@ def snapshot_sink_job(spark: SparkSession, root: str, target: str | None = None)
     """Write the snapshot table into a run-partitioned folder twice (the
     second write is a rerun) and read the folder back."""
     use_utc(spark)
-    folder = target or scratch_path(spark, f"weather_history/{_digest(root)}")
+    folder = target or state_path(spark, f"weather_history/{_digest(root)}")
     rows = weather_history(spark, root)
     sinks.write_run_partitions(rows, folder)
     return snapshot_sink(rows, folder)
@@ -128,6 +129,16 @@ def summary_by_run(history: DataFrame) -> DataFrame:
     )
 
 
+def lookup_savings(history: DataFrame) -> DataFrame:
+    """Per run: stations (distinct positions), provider lookups (one for each
+    cluster) and how many lookups clustering saved."""
+    counts = history.groupBy("run_id").agg(
+        F.count_distinct("latitude", "longitude").alias("stations"),
+        F.count_distinct("cluster").alias("lookups"),
+    )
+    return counts.withColumn("saved", F.col("stations") - F.col("lookups"))
+
+
 def monthly_station_trend(history: DataFrame) -> DataFrame:
     """Per station position and calendar month (UTC) of the reading time:
     readings (exact repeated rows once), mean temperature and share of
@@ -162,7 +173,8 @@ def snapshot_run(
 ) -> DataFrame:
     """One scheduled run under one shared run stamp.
 
-    Uses the stored station list, clusters it, reads one reading per cluster
+    Uses the stored station list, or builds and stores one where there is none,
+    clusters it, reads one reading per cluster
     as of ``run_ts``, and writes the per-station weather snapshot and the raw
     reports fetched by ``run_ts`` into ``target/weather`` and
     ``target/reports``, both partitioned by ``run_id``.  A rerun of the same
@@ -171,8 +183,8 @@ def snapshot_run(
     use_utc(spark)
     clock = run_ts or default_run_ts(spark, root)
     run_id = run_id_of(clock)
-    folder = target or scratch_path(spark, f"runs/{_digest(root)}")
-    clustered = wp.clustered_stations(spark, root)
+    folder = target or state_path(spark, f"runs/{_digest(root)}")
+    clustered = wp.clustered_stations(spark, root, station_file=ensure_station_file(spark, root))
     responses = read_table(spark, root, "weather_responses")
     readings = wp.cluster_readings(clustered, responses, clock)
     snap = clustered.join(readings, "cluster", "left").select(

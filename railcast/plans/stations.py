@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,9 @@ from railcast.functions import geo
 from railcast.functions import json as js
 from railcast.operators.latest import latest_by
 from railcast.operators.point_in_polygon import area_edges, points_inside
-from railcast.session import scratch_path, use_utc
+from railcast.session import state_path, use_utc
 from railcast.sources import sinks
-from railcast.sources.tables import read_table
+from railcast.sources.tables import read_table, table_path
 
 #: Tags selecting the country area the stations must lie in.
 COUNTRY_AREA_TAGS = {"admin_level": "2", "ISO3166-1": "JP"}
@@ -38,19 +38,6 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     return parsed.where(js.is_array(F.col("doc"), ["elements"]))
 
 
-def response_rejects(responses: DataFrame) -> DataFrame:
-    """Responses that give no elements, with the reason."""
-    parsed = responses.withColumn("doc", js.parse_json_object(F.col("body")))
-    reason = (
-        F.when(~F.col("status").eqNullSafe(200), F.lit("status"))
-        .when(F.col("doc").isNull(), F.lit("parse"))
-        .when(~js.is_array(F.col("doc"), ["elements"]), F.lit("no elements"))
-    )
-    return parsed.select("response_id", "requested_at", "status", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-
-
 def elements(responses: DataFrame) -> DataFrame:
     """One row per element of each counted response (repeats across
     responses kept): ids, type, node coordinates as doubles and as
@@ -60,7 +47,7 @@ def elements(responses: DataFrame) -> DataFrame:
     items = counted.select(
         "response_id",
         "requested_at",
-        F.explode(F.try_variant_get(F.col("doc"), "$.elements", "array<variant>")).alias("e"),
+        F.posexplode(F.try_variant_get(F.col("doc"), "$.elements", "array<variant>")).alias("place", "e"),
     )
     lat = js.at(F.col("e"), ["lat"])
     lon = js.at(F.col("e"), ["lon"])
@@ -72,6 +59,7 @@ def elements(responses: DataFrame) -> DataFrame:
     return items.select(
         "response_id",
         "requested_at",
+        "place",
         F.try_variant_get(F.col("e"), "$.id", "bigint").alias("element_id"),
         kind.alias("type"),
         F.when(lat_ok, F.try_variant_get(lat, "$", "double")).alias("lat"),
@@ -135,6 +123,32 @@ def station_list(responses: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def station_versions(responses: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every version of each station, with the time it was valid.
+
+    A version starts where a station's name or seven-place position differs
+    from that of the sighting before.  A station that is not seen for a while
+    keeps its version, and one that returns to an old state starts a new one.
+    """
+    seen = named(station_tagged(elements(responses))).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    sightings = inside_country(seen, boundaries).select(
+        F.col("element_id").alias("node_id"),
+        "requested_at",
+        "response_id",
+        "place",
+        F.struct(tag("name").alias("name"), F.col("lat_dec").alias("latitude"), F.col("lon_dec").alias("longitude")).alias("state"),
+    )
+    in_order = Window.partitionBy("node_id").orderBy("requested_at", "response_id", "place")
+    starts = sightings.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return starts.select(
+        "node_id",
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        "state.*",
+        F.col("requested_at").alias("valid_from"),
+        F.lead("requested_at").over(in_order).alias("valid_to"),
+    )
+
+
 def load_or_build(spark: SparkSession, path: str, build) -> DataFrame:
     """The stored station list at ``path`` if present; otherwise ``build()``,
     stored once at ``path`` (atomically, by rename) and read back.  Never
@@ -149,10 +163,21 @@ def osm_station_list(spark: SparkSession, root: str) -> DataFrame:
     return station_list(read_table(spark, root, "osm_responses"), read_table(spark, root, "boundaries"))
 
 
+def ensure_station_file(spark: SparkSession, root: str) -> str:
+    """Path of the uploaded station file.  Where none was uploaded, that of a
+    list built once from the map responses, with the same columns."""
+    uploaded = table_path(root, "station_file")
+    if sinks.path_exists(spark, uploaded):
+        return uploaded
+    built = default_station_list_path(spark, root) + "-file"
+    load_or_build(spark, built, lambda: osm_station_list(spark, root).withColumnRenamed("node_id", "station_id"))
+    return built
+
+
 def default_station_list_path(spark: SparkSession, root: str) -> str:
     """A per-source location for the stored list under the shared folder."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return scratch_path(spark, f"station_lists/{digest}")
+    return state_path(spark, f"station_lists/{digest}")
 
 
 def station_list_load_or_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

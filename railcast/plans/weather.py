@@ -26,8 +26,7 @@ from railcast.functions import json as js
 from railcast.functions import weather as wx
 from railcast.operators import clustering
 from railcast.operators.latest import latest_by
-from railcast.operators.radius_join import radius_pairs
-from railcast.session import scratch_path, use_utc
+from railcast.session import state_path, use_utc
 from railcast.sources import sinks
 from railcast.sources.tables import conform, read_station_file, read_table, stations_from_file, table_path
 
@@ -53,9 +52,15 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
     return stations_from_file(read_station_file(spark, root))
 
 
-def clustered_stations(spark: SparkSession, root: str, radius_km: float = clustering.CLUSTER_RADIUS_KM) -> DataFrame:
+def clustered_stations(
+    spark: SparkSession,
+    root: str,
+    radius_km: float = clustering.CLUSTER_RADIUS_KM,
+    station_file: str | None = None,
+) -> DataFrame:
     """Station file rows (stored decimals kept as ``lat_dec``/``lon_dec``)
-    with doubles and the cluster label.
+    with doubles and the cluster label.  ``station_file`` is the path of the
+    list, by default the one uploaded to ``root``.
 
     Labels depend only on the station file and the radius, so they are
     computed once per version of the file and stored under the shared
@@ -63,7 +68,8 @@ def clustered_stations(spark: SparkSession, root: str, radius_km: float = cluste
     times; every job of the run that needs them reads the stored labels.
     """
     use_utc(spark)
-    raw = read_station_file(spark, root)
+    path = station_file or table_path(root, "station_file")
+    raw = spark.read.schema(schemas.STATION_FILE).parquet(path)
     st = raw.select(
         "station_id",
         "name",
@@ -73,10 +79,10 @@ def clustered_stations(spark: SparkSession, root: str, radius_km: float = cluste
         F.col("longitude").alias("lon_dec"),
         "geography",
     )
-    key = sinks.input_fingerprint(spark, table_path(root, "station_file"), float(radius_km))
+    key = sinks.input_fingerprint(spark, path, float(radius_km))
     labels = sinks.store_once(
         spark,
-        scratch_path(spark, f"station_clusters/{key}"),
+        state_path(spark, f"station_clusters/{key}"),
         lambda: clustering.cluster_labels(st, radius_km),
     )
     return st.join(labels, "station_id", "left")
@@ -176,12 +182,29 @@ def weather_requests(clustered: DataFrame, base: str = wx.WEATHER_API_BASE) -> D
 
 # ------------------------------------------------------------------ layers
 
-def append_readings(frames: list[DataFrame]) -> DataFrame:
-    """Bag union of reading batches with the same columns, by name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def reading_batches(responses: DataFrame) -> DataFrame:
+    """A reading for each successful response with a ``current`` object, at
+    the requested position, with its batch: the UTC day it landed on."""
+    ok = accepted_responses(responses).where(wx.has_current(F.col("doc")))
+    return ok.select(
+        "response_id",
+        F.col("req_latitude").alias("latitude"),
+        F.col("req_longitude").alias("longitude"),
+        *wx.current_measures(F.col("doc")),
+        ingest_timestamp("fetched_at").alias("timestamp"),
+        F.to_date("landed_at").alias("landed_on"),
+    )
+
+
+def append_readings(responses: DataFrame, target: str) -> DataFrame:
+    """Add the batches in ``responses`` to the readings stored at ``target``
+    and return all of them.
+
+    Each batch has a partition of its own, so appending it again replaces it
+    and leaves the others as they are.  Pass whole days.
+    """
+    sinks.write_run_partitions(reading_batches(responses), target, "landed_on")
+    return responses.sparkSession.read.parquet(target).drop("landed_on")
 
 
 def weather_raw(clustered: DataFrame, readings: DataFrame) -> DataFrame:
@@ -272,7 +295,3 @@ def station_web_mercator(spark: SparkSession, root: str) -> DataFrame:
 def station_wkt(spark: SparkSession, root: str) -> DataFrame:
     st = read_station_file(spark, root)
     return st.select("station_id", geo.wkt_point("longitude", "latitude").alias("wkt"))
-
-
-def station_pairs(spark: SparkSession, root: str, radius_km: float = clustering.CLUSTER_RADIUS_KM) -> DataFrame:
-    return radius_pairs(stations(spark, root), radius_km)

@@ -12,7 +12,8 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and read JSON objects that repeat a
+    key by its last value, as most JSON readers do.
 
     Timestamps parsed from text without an offset, run stamps and
     millisecond truncation all depend on the session zone; the jobs define
@@ -20,6 +21,7 @@ def use_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -50,7 +52,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate tables under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
+def state_path(spark: SparkSession, name: str) -> str:
+    """A folder for what later sessions continue from: histories, stream
+    checkpoints, station lists and cluster labels.
+
+    It lies under ``spark.railcast.state.dir`` or else under
+    ``spark.checkpoint.dir``, not in the sub-folder that Spark adds to the
+    latter for each session.  Only a session that sets neither keeps its state
+    in its own checkpoint folder.
+    """
+    conf = spark.sparkContext.getConf()
+    base = (
+        spark.conf.get("spark.railcast.state.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or conf.get("spark.checkpoint.dir", None)
+        or checkpoint_dir(spark)
+    )
     return os.path.join(base.rstrip("/"), "railcast", name)

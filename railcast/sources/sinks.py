@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_DATABASE = "railcast"
 
@@ -27,8 +28,9 @@ def materialize_table(
     table; a later call replaces the table.
 
     Each call writes a new version folder and only then points the table
-    name at it, so a failed write never damages the previous version (old
-    version folders are kept, never deleted here).  Later layers read the stored
+    name at it, in one step where the columns are as before, so a failed write
+    never damages the previous version (old version folders are kept, never
+    deleted here).  Later layers read the stored
     table, so a lost executor recomputes from it rather than from the whole
     upstream lineage.
     """
@@ -37,8 +39,13 @@ def materialize_table(
     location = f"{tables_root(spark)}/{database}/{name}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    stored = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.table(qualified).schema == stored:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     return spark.table(qualified)
 
 
@@ -47,11 +54,12 @@ def write_run_partitions(df: DataFrame, root: str, partition_col: str = "run_id"
 
     Dynamic partition overwrite replaces exactly the partitions present in
     ``df`` and leaves every other run untouched, so rewriting a run is
-    idempotent.  There is no shuffle by run: one large run is written by
-    all tasks that hold its rows instead of by a single task.
+    idempotent.  Rows are first rebalanced by run, which gives each run few
+    files and still spreads a large one over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(root)

@@ -45,11 +45,6 @@ def stations_from_file(station_file: DataFrame) -> DataFrame:
     )
 
 
-def read_stations(spark: SparkSession, root: str) -> DataFrame:
-    """The stations table read from the uploaded station list."""
-    return stations_from_file(read_station_file(spark, root))
-
-
 def read_weather_history(spark: SparkSession, path: str) -> DataFrame:
     """Weather snapshots under the fixed twelve-column schema.
 
