@@ -2,7 +2,8 @@
 
 A passage is a line, a paragraph or the whole text, in lower case and without
 punctuation.  It matches a template when their sets of word bigrams have a Dice
-coefficient of at least 0.8.  Two sets whose sizes differ too much cannot reach
+coefficient of at least 0.8 and it has the words that tell the licence from its
+relatives, such as the version.  Only its best template counts.  Two sets whose sizes differ too much cannot reach
 that, so a table from size to templates leaves few comparisons, and for most
 passages none.
 """
@@ -18,6 +19,49 @@ from pyspark.sql import functions as F
 
 SIMILAR = 0.8
 
+#: Names, kinds and versions of the GNU licences.
+GNU = (
+    ("GPL", "General", ("2.0", "3.0")),
+    ("LGPL", "Lesser General", ("2.1", "3.0")),
+    ("LGPL", "Library General", ("2.0",)),
+    ("AGPL", "Affero General", ("3.0",)),
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    program = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    for name, kind, versions in GNU:
+        yield name, f"This work is licensed under the GNU {kind} Public License."
+        for version in versions:
+            own, number = f"{name}-{version}", version.removesuffix(".0")
+            yield own, f"This work is licensed under the GNU {kind} Public License, version {number}."
+            yield own, f"{program} {kind} Public License version {number} as published by the Free Software Foundation."
+            yield own, (
+                f"{program} {kind} Public License as published by the Free Software Foundation, either version {number} "
+                "of the License, or (at your option) any later version."
+            )
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for code, kind in CREATIVE_COMMONS.items():
+        spaced = kind.replace("NonC", "Non-C").replace("ShareA", "Share-A").replace("NoD", "No-D")
+        spellings = {kind, kind.replace("Derivatives", "Derivs"), spaced, spaced.replace("Derivatives", "Derivs")}
+        for version, area in CREATIVE_COMMONS_VERSIONS.items():
+            name = f"CC-{code}-{version}"
+            yield name, f"Licensed under CC {code} {version}."
+            for spelling in sorted(spellings):
+                yield name, f"This work is licensed under a Creative Commons {spelling} {version} {area} License."
+
+
 #: Notices and characteristic paragraphs of common licences.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -35,13 +79,6 @@ TEMPLATES = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -52,10 +89,15 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *_gnu(),
+    *_creative_commons(),
+)
+
+#: Words that set a licence apart from its relatives.  A passage must have those
+#: of its template, and no others.
+TELLING = frozenset(
+    b"mit apache bsd mozilla gnu general lesser affero nc nd sa non noncommercial share sharealike noderivatives noderivs".split()
 )
 
 #: Lower case for A-Z, a space for everything in ASCII that is no letter or digit.
@@ -67,6 +109,18 @@ def bigrams(passage: bytes) -> set[tuple[bytes, bytes]]:
     return set(zip(words, words[1:], strict=False))
 
 
+def needed(pairs: set[tuple[bytes, bytes]]) -> set[bytes]:
+    """Words of a template that a passage must have: telling ones, numbers and
+    the word license."""
+    return {word for pair in pairs for word in pair if word in TELLING or word.isdigit() or word == b"license"}
+
+
+def names_same(pairs: set[tuple[bytes, bytes]], need: set[bytes]) -> bool:
+    """Whether a passage names the licence whose template needs ``need``."""
+    words = {word for pair in pairs for word in pair}
+    return need <= words and words & TELLING <= need
+
+
 class Scanner:
     """Templates by the sizes of passages that can match them."""
 
@@ -78,13 +132,13 @@ class Scanner:
             # 2 * min(a, b) / (a + b) bounds the coefficient of sets of sizes a and b.
             for size in range(1, int(len(own) * (2 - similar) / similar) + 2):
                 if 2 * min(size, len(own)) >= similar * (size + len(own)):
-                    self.by_size[size].append((name, own))
+                    self.by_size[size].append((name, own, needed(own)))
 
     def scores(self, passage: bytes) -> Iterator[tuple[str, float]]:
         found = bigrams(passage)
-        for name, own in self.by_size.get(len(found), ()):
+        for name, own, need in self.by_size.get(len(found), ()):
             score = 2 * len(found & own) / (len(found) + len(own))
-            if score >= self.similar:
+            if score >= self.similar and names_same(found, need):
                 yield name, score
 
     def scan(self, text: bytes) -> dict[str, float]:
@@ -100,7 +154,8 @@ class Scanner:
         passages.append(text)
         best: dict[str, float] = {}
         for passage in passages:
-            for name, score in self.scores(passage):
+            name, score = max(self.scores(passage), key=lambda match: match[::-1], default=(None, 0.0))
+            if name:
                 best[name] = max(score, best.get(name, 0.0))
         return best
 

@@ -1,7 +1,16 @@
 import itertools
 import random
+import re
 
-from railcast.llm.licenses import SIMILAR, TEMPLATES, bigrams, find_licenses
+import pytest
+
+from railcast.llm.licenses import SIMILAR, TELLING, TEMPLATES, Scanner, bigrams, find_licenses
+
+
+def marks(text):
+    """Telling words of a text, and its numbers and the word license."""
+    words = set(re.findall("[a-z0-9]+", text.lower()))
+    return {w for w in words if w.encode() in TELLING}, {w for w in words if w.isdigit() or w == "license"}
 
 
 def test_equals_a_comparison_with_every_template(spark):
@@ -15,15 +24,42 @@ def test_equals_a_comparison_with_every_template(spark):
         cut = draw.choice([" ", "\n"]).join(words)
         rows.append((10 + i, draw.choice(["{}", "Some text.\n{}\nMore of it.", "Title\n\n{}\n\nEnd"]).format(cut)))
     got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS row")).collect()
-    templates = [(name, bigrams(text.encode())) for name, text in TEMPLATES]
+    templates = [(name, bigrams(text.encode()), marks(text)) for name, text in TEMPLATES]
     for (doc, text), row in zip(rows, sorted(got, key=lambda r: r.doc_id), strict=True):
         best = {}
         for passage in [*(text or "").split("\n"), *(text or "").split("\n\n"), text or ""]:
             own = bigrams(passage.encode())
-            for name, other in templates if own else []:
+            found = []
+            for name, other, (telling, rest) in templates if own else []:
                 score = 2 * len(own & other) / (len(own) + len(other))
-                if score >= SIMILAR:
-                    best[name] = max(score, best.get(name, 0))
+                has = marks(passage)
+                if score >= SIMILAR and has[0] == telling and has[1] >= rest:
+                    found.append((score, name))
+            if found:
+                score, name = max(found)
+                best[name] = max(score, best.get(name, 0))
         assert row.licenses == sorted(best), doc
         assert row.best_score == max(best.values(), default=None)
     assert len(set(itertools.chain(*(row.licenses for row in got)))) >= 6
+
+
+@pytest.mark.parametrize(
+    "notice, name",
+    [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License.", "GPL"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("This project is licensed under the terms of the BSD license.", None),
+    ],
+)
+def test_tells_relatives_apart(notice, name):
+    assert list(Scanner(TEMPLATES).scan(notice.encode())) == ([name] if name else [])
+
+
+@pytest.mark.parametrize("name, notice", TEMPLATES)
+def test_every_template_has_its_own_name(name, notice):
+    assert Scanner(TEMPLATES).scan(notice.encode()) == {name: 1.0}
