@@ -1,17 +1,22 @@
 """Licence notices in documents, compared with templates by Dice coefficient.
 
-A passage is a line, a paragraph or the whole text, in lower case and without
-punctuation.  It matches a template when their sets of word bigrams have a Dice
-coefficient of at least 0.8 and it has the words that tell the licence from its
-relatives, such as the version.  Only its best template counts.  Two sets whose sizes differ too much cannot reach
-that, so a table from size to templates leaves few comparisons, and for most
-passages none.
+A passage is any stretch of a text's words, in lower case and without
+punctuation, so a notice may stand within a sentence or be spread over the lines
+of a code comment.  It matches a template when their sets of word bigrams have a
+Dice coefficient of at least 0.8 and it has the words that tell the licence from
+its relatives, such as the version.  Where matches overlap, the one that shares
+most bigrams with its template counts.
+
+A match shares at least two thirds of its template's bigrams.  So it has one of
+any third of them, and a text with none of these for any template, as most are,
+needs no further look.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,9 +109,28 @@ TELLING = frozenset(
 PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def bigrams(passage: bytes) -> set[tuple[bytes, bytes]]:
+def bigrams(passage: bytes) -> list[tuple[bytes, bytes]]:
     words = passage.translate(PLAIN).split()
-    return set(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
+
+
+class Match(NamedTuple):
+    """A stretch of bigrams that matches a template."""
+
+    score: float
+    shared: int
+    name: str
+    start: int
+    end: int
+
+
+def apart(matches: Iterable[Match], size: int, key: Callable) -> Iterator[Match]:
+    """The best matches by ``key`` that do not overlap better ones."""
+    taken = bytearray(size)
+    for match in sorted(matches, key=key, reverse=True):
+        if taken.find(1, match.start, match.end) < 0:
+            taken[match.start : match.end] = b"\1" * (match.end - match.start)
+            yield match
 
 
 def needed(pairs: set[tuple[bytes, bytes]]) -> set[bytes]:
@@ -122,41 +146,61 @@ def names_same(pairs: set[tuple[bytes, bytes]], need: set[bytes]) -> bool:
 
 
 class Scanner:
-    """Templates by the sizes of passages that can match them."""
+    """Templates by bigrams of which every match has at least one."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], similar: float = SIMILAR) -> None:
         self.similar = similar
-        self.by_size = defaultdict(list)
-        for name, text in templates:
-            own = bigrams(text.encode())
-            # 2 * min(a, b) / (a + b) bounds the coefficient of sets of sizes a and b.
-            for size in range(1, int(len(own) * (2 - similar) / similar) + 2):
-                if 2 * min(size, len(own)) >= similar * (size + len(own)):
-                    self.by_size[size].append((name, own, needed(own)))
-
-    def scores(self, passage: bytes) -> Iterator[tuple[str, float]]:
-        found = bigrams(passage)
-        for name, own, need in self.by_size.get(len(found), ()):
-            score = 2 * len(found & own) / (len(found) + len(own))
-            if score >= self.similar and names_same(found, need):
-                yield name, score
+        self.templates = []
+        self.by_pair = defaultdict(set)
+        for number, (name, text) in enumerate(templates):
+            own = set(bigrams(text.encode()))
+            self.templates.append((name, own, needed(own)))
+            # Long words are rare, so few other texts have their bigrams.
+            rare = sorted(own, key=lambda pair: (len(pair[0]) + len(pair[1]), pair), reverse=True)
+            # A match shares at least similar / (2 - similar) of the template.
+            for pair in rare[: int(len(own) * (2 - 2 * similar) / (2 - similar) + 1e-9) + 1]:
+                self.by_pair[pair].add(number)
+
+    def matches(self, pairs: list, starts: list[int], template: tuple[str, set, set]) -> Iterator[Match]:
+        """The best match from each of ``starts``, where the template's bigrams are."""
+        name, own, need = template
+        most = len(own) * (2 - self.similar) / self.similar + 1e-9
+        for start in starts:
+            found, shared, best = set(), 0, None
+            for end in range(start, len(pairs)):
+                pair = pairs[end]
+                if pair in found:
+                    if pair == pairs[start]:
+                        break  # from here on, the next start gives the same sets
+                    continue
+                found.add(pair)
+                if len(found) > most:
+                    break
+                shared += pair in own
+                score = 2 * shared / (len(found) + len(own))
+                if score >= self.similar and (not best or score >= best.score) and names_same(found, need):
+                    best = Match(score, shared, name, start, end + 1)
+            if best:
+                yield best
 
     def scan(self, text: bytes) -> dict[str, float]:
         """Best score of each licence over the passages of a text."""
-        lines = text.split(b"\n")
-        passages = list(lines)
-        start = 0
-        for end in range(len(lines) + 1):
-            if end == len(lines) or not lines[end].strip():
-                if end - start > 1:
-                    passages.append(b"\n".join(lines[start:end]))
-                start = end + 1
-        passages.append(text)
+        pairs = bigrams(text)
+        if self.by_pair.keys().isdisjoint(pairs):
+            return {}
+        places = defaultdict(list)
+        for at, pair in enumerate(pairs):
+            places[pair].append(at)
+        found = []
+        for number in set().union(*(self.by_pair[pair] for pair in self.by_pair.keys() & places.keys())):
+            template = self.templates[number]
+            own = template[1]
+            if len(own & places.keys()) * (2 - self.similar) >= len(own) * self.similar - 1e-9:
+                starts = sorted(at for pair in own & places.keys() for at in places[pair])
+                found += apart(self.matches(pairs, starts, template), len(pairs), lambda m: (m.score, m.shared))
         best: dict[str, float] = {}
-        for passage in passages:
-            name, score = max(self.scores(passage), key=lambda match: match[::-1], default=(None, 0.0))
-            if name:
-                best[name] = max(score, best.get(name, 0.0))
+        for match in apart(found, len(pairs), lambda m: (m.shared, m.score, m.name)):
+            best[match.name] = max(match.score, best.get(match.name, 0.0))
         return best
 
 

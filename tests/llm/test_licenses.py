@@ -13,6 +13,35 @@ def marks(text):
     return {w for w in words if w.encode() in TELLING}, {w for w in words if w.isdigit() or w == "license"}
 
 
+def stretches(text, templates):
+    """Best score of each licence, from every stretch of words and template."""
+    pairs, found = bigrams(text.encode()), []
+    for name, other, (telling, rest) in templates:
+        own = []
+        for start in (at for at, pair in enumerate(pairs) if pair in other):
+            for end in range(start + 1, min(len(pairs), start + 2 * len(other)) + 1):
+                has = set(pairs[start:end])
+                shared = len(has & other)
+                score = 2 * shared / (len(has) + len(other))
+                if score >= SIMILAR:
+                    told, others = marks(b" ".join(itertools.chain(*has)).decode())
+                    if told == telling and others >= rest:
+                        own.append((score, shared, start - end, name, start, end))
+        found += apart(own, lambda m: m[:3])
+    best = {}
+    for score, _, _, name, _, _ in apart(found, lambda m: (m[1], m[0], m[3])):
+        best[name] = max(score, best.get(name, 0))
+    return best
+
+
+def apart(found, key):
+    kept = []
+    for match in sorted(found, key=key, reverse=True):
+        if all(match[5] <= other[4] or other[5] <= match[4] for other in kept):
+            kept.append(match)
+    return kept
+
+
 def test_equals_a_comparison_with_every_template(spark):
     # Made-up texts around licence notices with words changed or left out.
     draw = random.Random(2)
@@ -24,11 +53,11 @@ def test_equals_a_comparison_with_every_template(spark):
         cut = draw.choice([" ", "\n"]).join(words)
         rows.append((10 + i, draw.choice(["{}", "Some text.\n{}\nMore of it.", "Title\n\n{}\n\nEnd"]).format(cut)))
     got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS row")).collect()
-    templates = [(name, bigrams(text.encode()), marks(text)) for name, text in TEMPLATES]
+    templates = [(name, set(bigrams(text.encode())), marks(text)) for name, text in TEMPLATES]
     for (doc, text), row in zip(rows, sorted(got, key=lambda r: r.doc_id), strict=True):
         best = {}
         for passage in [*(text or "").split("\n"), *(text or "").split("\n\n"), text or ""]:
-            own = bigrams(passage.encode())
+            own = set(bigrams(passage.encode()))
             found = []
             for name, other, (telling, rest) in templates if own else []:
                 score = 2 * len(own & other) / (len(own) + len(other))
@@ -38,8 +67,11 @@ def test_equals_a_comparison_with_every_template(spark):
             if found:
                 score, name = max(found)
                 best[name] = max(score, best.get(name, 0))
-        assert row.licenses == sorted(best), doc
-        assert row.best_score == max(best.values(), default=None)
+        # Stretches within these passages may match better, and others match too.
+        assert set(row.licenses) >= set(best), (doc, text, row)
+        assert (row.best_score or 0) >= max(best.values(), default=0)
+        every = stretches(text or "", templates) if doc > 5 else {}
+        assert (row.licenses, row.best_score) == (sorted(every), max(every.values(), default=None)), (doc, text)
     assert len(set(itertools.chain(*(row.licenses for row in got)))) >= 6
 
 
@@ -60,6 +92,18 @@ def test_tells_relatives_apart(notice, name):
     assert list(Scanner(TEMPLATES).scan(notice.encode())) == ([name] if name else [])
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Some words come first. Released under the MIT License. Others follow it.",
+        "/*\n * Tool\n *\n * Released under\n * the MIT License.\n *\n * More about the tool\n */",
+        "// A tool.\n//\n// " + TEMPLATES[2][1].replace(", ", ",\n// ") + "\n//\n// More about the tool",
+    ],
+)
+def test_finds_notices_within_longer_passages(text):
+    assert Scanner(TEMPLATES).scan(text.encode()) == {"MIT": 1.0}
+
+
 @pytest.mark.parametrize("name, notice", TEMPLATES)
 def test_every_template_has_its_own_name(name, notice):
     assert Scanner(TEMPLATES).scan(notice.encode()) == {name: 1.0}
