@@ -62,7 +62,7 @@ CODES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 BLOCK = "part bigint, entries binary, rest binary"
 PLACE = "owner bigint, hash bigint, mark bigint"
 #: Columns of packed entries: spans, suffixes and settled places.
-SPANS = ("u4", "u4", "u2", "i8", "i8", "i4", "u1", "?")
+SPANS = ("u4", "u4", "u2", "i8", "i8", "i4", "u1", "?", "?")
 SUFFIXES = ("u1", "i8", "i8", "i4")
 PLACES = ("i8", "i8", "i8")
 
@@ -155,6 +155,10 @@ def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     rows = _settled(owner[both], key[both], _marks(at[both], size[both], kind), parts)
     is_common = np.zeros(len(order), bool)
     is_common[order[common]] = True
+    # A common gram's one span cannot show the other documents that have it here.
+    several = np.minimum.reduceat(sorted_owner, by_gram) != np.maximum.reduceat(sorted_owner, by_gram)
+    has_several = np.zeros(len(order), bool)
+    has_several[order] = np.repeat(several, grams) & common
     asked = np.sort(order[lead & (~common | stands_in)])  # by text, which packs well
     part = (gram[asked] % np.uint64(parts)).astype(np.int64)
     asked = asked[np.argsort(part, kind="stable")]
@@ -162,7 +166,7 @@ def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     for own in np.split(np.arange(len(part)), _firsts(part)[1:]):
         mine = asked[own]
         names = [gram[mine] >> np.uint64(32), string[mine] >> np.uint64(32), string[mine] & np.uint64(0xFFFF)]
-        columns = [*names, owner[mine], key[mine], at[mine], size[mine], is_common[mine]]
+        columns = [*names, owner[mine], key[mine], at[mine], size[mine], is_common[mine], has_several[mine]]
         rows.append((int(part[own[0]]), _packed(columns, SPANS), b""))
     return _blocks(rows)
 
@@ -191,15 +195,18 @@ def _span_runs(parts: int) -> Callable:
 def _worth_sorting(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
     """Spans whose gram several documents have."""
     columns = zip(*(_unpacked(block["entries"], SPANS) for block in blocks), strict=True)
-    gram, high, low, owner, key, at, size, common = (np.concatenate(column) for column in columns)
+    gram, high, low, owner, key, at, size, common, others = (np.concatenate(column) for column in columns)
     string = high.astype(np.int64) << 16 | low
     order = np.lexsort((owner, string, gram))
-    gram, string, owner, key, at, size, common = (c[order] for c in (gram, string, owner, key, at, size, common))
+    gram, string, owner, key, at, size, common, others = (
+        c[order] for c in (gram, string, owner, key, at, size, common, others)
+    )
     by_gram, same = _firsts(gram), _firsts(gram, string)
     grams, counts = np.diff(by_gram, append=len(gram)), np.diff(same, append=len(gram))
     lead = owner == np.repeat(owner[same], counts)
     once = np.repeat(owner[same] != owner[same + counts - 1], counts)
     several = np.minimum.reduceat(owner, by_gram) != np.maximum.reduceat(owner, by_gram)
+    several |= np.logical_or.reduceat(others, by_gram)
     crowded = np.logical_or.reduceat(common, by_gram) | (grams > CROWD)
     several &= crowded | (string[by_gram] != string[by_gram + grams - 1])
     each = np.repeat(several, grams) & lead

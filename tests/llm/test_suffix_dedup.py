@@ -44,5 +44,22 @@ def test_equals_brute_force(spark, monkeypatch, run_bytes, run_suffixes, common,
     assert sorted(named) == brute(rows)
 
 
+def test_long_document_in_several_runs(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "RUN_BYTES", 60_000)
+    # Made-up texts: the first piece of the long one has each passage of the
+    # short one often, but without its last letter; a later piece has it whole.
+    draw = random.Random(3)
+    passages = ["".join(draw.choices("abcdefgh", k=LENGTH)) for _ in range(10)]
+
+    def spread(parts):
+        return "".join("".join(draw.choices("ijklmnop", k=20)) + part for part in parts)
+
+    first = spread(passage[:-1] for passage in passages for _ in range(80))
+    padding = "".join(draw.choices("ijklmnop", k=62_000 - len(first)))
+    rows = [(1, spread(passages)), (2, first + padding + spread(passages))]
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert sorted((str(r.doc_id), bytes(r.kept), r.n_removed, r.n_spans) for r in got) == brute(rows)
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
