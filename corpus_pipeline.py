@@ -7,6 +7,7 @@ written as Parquet and read again as the next stage's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.llm.contamination import drop_contaminated
 from railcast.llm.line_dedup import drop_shared_lines
@@ -22,8 +23,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without lines that at least two others share."""
-    return drop_shared_lines(docs).select(*docs.columns)
+    """Documents without lines that at least two others share.
+
+    Those that lose all their words, such as further copies of a text, are left
+    out; those that had none before stay.
+    """
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return drop_shared_lines(docs).where((F.col("n_dropped") == 0) | has_words).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
