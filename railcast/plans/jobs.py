@@ -332,11 +332,12 @@ def drop_unstable_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def union_reports(spark: SparkSession, root: str) -> DataFrame:
     """Reports flattened per fetch quarter (each batch with its own leaf
-    columns), then unioned by name with absent columns as NULL."""
+    columns), then unioned by name with absent columns as NULL.  Reports
+    without a fetch time are a batch of their own."""
     acc = _accepted(spark, root).withColumn("_q", F.quarter("fetched_at"))
     frames = []
-    for q in (1, 2, 3, 4):
-        batch = acc.where(F.col("_q") == q)
+    for q in (1, 2, 3, 4, None):
+        batch = acc.where(F.col("_q").eqNullSafe(q))
         frames.append(qk.drop_unstable_columns(qk.wide_reports(batch)))
     return qk.union_reports(frames)
 

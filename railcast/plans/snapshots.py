@@ -24,6 +24,8 @@ from railcast.sources import sinks
 from railcast.sources.tables import read_quake_history, read_table, read_weather_history, table_path
 
 RUN_ID_FORMAT = "yyyyMMdd-HHmmss"
+#: Names the folder of a NULL partition value.
+NO_RUN = "__HIVE_DEFAULT_PARTITION__"
 
 
 def run_stamp(clock) -> F.Column:
@@ -216,17 +218,18 @@ def snapshot_reports_by_quarter(spark: SparkSession, root: str, folder: str) ->
     quarter of fetching, each run with the leaf columns its own reports
     carry (as a run of the daily job would), then read the history back
     with the schemas merged.  A run is named after the start of its quarter,
-    so a rerun replaces it, also when more reports have landed.  Only the
+    so a rerun replaces it, also when more reports have landed.  Reports
+    without a fetch time are a run of their own, whose name is NULL.  Only the
     list of quarters and each run's column names reach the driver."""
     use_utc(spark)
     reports = read_table(spark, root, "quake_reports")
     quarter = run_stamp(F.date_trunc("quarter", "fetched_at"))
-    periods = [r[0] for r in reports.select(quarter).distinct().collect() if r[0] is not None]
-    for period in sorted(periods):
+    periods = [r[0] for r in reports.select(quarter).distinct().collect()]
+    for period in periods:
         # The quarter is chosen before any document is parsed.
-        batch = qk.accepted_reports(reports.where(quarter == period))
+        batch = qk.accepted_reports(reports.where(quarter.eqNullSafe(period)))
         wide = qk.drop_unstable_columns(qk.wide_reports(batch))
-        wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={period}")
+        wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={period or NO_RUN}")
     return quake_history(spark, folder)
 
 

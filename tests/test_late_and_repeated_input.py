@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from railcast.functions.quake import cast_instant
-from railcast.plans import snapshots
+from railcast.plans import jobs, snapshots
 from railcast.plans import weather as wp
 from railcast.sources import sinks
 from railcast.sources.tables import read_table
@@ -39,6 +39,18 @@ def test_report_history_rerun_with_more_reports(spark, scratch_dir):
     assert got == expected
 
 
+def test_reports_without_a_fetch_time_are_kept(spark, scratch_dir):
+    reports = read_table(spark, data_root("sf0.001"), "quake_reports")
+    expected = snapshots.qk.accepted_reports(reports).count()
+    # Every third report loses its fetch time for this test.
+    fetched = F.when(F.crc32(F.col("fetch_id").cast("string")) % 3 > 0, F.col("fetched_at"))
+    reports.withColumn("fetched_at", fetched).write.parquet(f"{scratch_dir}/quake_reports.parquet")
+    history = jobs.quake_history_table(spark, scratch_dir, f"{scratch_dir}/history")
+    assert history.count() == expected
+    assert 0 < history.where("run_id IS NULL").count() < expected
+    assert jobs.union_reports(spark, scratch_dir).count() == expected
+
+
 def test_instants_need_a_full_date(spark):
     texts = ["12:30", "2024-03-01T12:30:00+09:00", "2024-03-01", "2024", "", None, "T12:30"]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
