@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, quality, suffix_dedup, token_counts, toxicity, warc
+from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, periodic_runs as runs, quality, suffix_dedup, token_counts, toxicity, warc
 from railcast.llm.storage import new_folder
 
 
@@ -107,3 +107,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
     cut = suffix_dedup.drop_repeated_passages(documents.withColumn("n_bytes", size))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document of ``doc_id`` and ``text``."""
+    listed = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    best = F.col("strongest")
+    return runs.find_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        _sha256("collapsed").alias("collapsed_sha256"),
+    )
