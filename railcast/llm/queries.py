@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, periodic_runs as runs, quality, suffix_dedup, token_counts, toxicity, warc
+from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, periodic_runs as runs, quality, suffix_dedup, token_alignment, token_counts, toxicity, warc
 from railcast.llm.storage import new_folder
 
 
@@ -123,3 +123,12 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
         _sha256("collapsed").alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies in the folder that TOKENIZER_DIR names
+    lie over each other in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
