@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, periodic_runs as runs, quality, suffix_dedup, token_alignment, token_counts, toxicity, warc
+from railcast.llm import contamination, licenses, line_dedup, mixing, near_dedup, ngram_join, periodic_runs as runs, quality, suffix_dedup, token_alignment, token_counts, toxicity, warc
 from railcast.llm.storage import new_folder
 
 
@@ -132,3 +132,8 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     aligned = token_alignment.align_tokens(_table(spark, root, "documents"), *files)
     digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of similar documents of every document, over shingles of five words."""
+    return ngram_join.similar_groups(_table(spark, root, "documents"))
