@@ -64,7 +64,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     roles = edges.select(
         F.col("hi").alias("x"), F.col("lo").alias("up"), F.lit(0).alias("centre")
     ).unionByName(
-        edges.select(F.col("lo").alias("x"), F.lit(None).cast("bigint").alias("up"), F.lit(1).alias("centre"))
+        edges.select(F.col("lo").alias("x"), F.lit(None).cast(edges.schema["hi"].dataType).alias("up"), F.lit(1).alias("centre"))
     )
     per_vertex = roles.groupBy("x").agg(
         F.min("up").alias("first"), F.max("up").alias("last"), F.max("centre").alias("centre")
