@@ -50,9 +50,14 @@ COMPARED = 1 << 21
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
-    """Sorted distinct shingle hashes; a shorter text is a single shingle."""
+    """Sorted distinct shingle hashes."""
+    return np.unique(_shingles(text, width))
+
+
+def _shingles(text: bytes | None, width: int) -> np.ndarray:
+    """Shingle hashes in the order of the text; a shorter text is a single one."""
     words = word_hashes(text)
-    return np.unique(shingle_hashes(words, min(width, len(words)))) if len(words) else words
+    return shingle_hashes(words, min(width, len(words))) if len(words) else words
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -71,7 +76,7 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def _counted(width: int) -> Callable:
-    """How many documents have a shingle in each slot, in parts."""
+    """How many shingles fall into each slot, in parts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, size = np.zeros(SLOTS, np.uint32), [np.zeros(0, np.uint64)], 0
@@ -81,7 +86,7 @@ def _counted(width: int) -> Callable:
 
         for batch in batches:
             for text in batch.column("text"):
-                waiting.append(_slots(shingle_set(text.as_py(), width)))
+                waiting.append(_slots(_shingles(text.as_py(), width)))
                 size += len(waiting[-1])
                 if size >= SLOTS:
                     add()
@@ -158,6 +163,18 @@ def _wanted(ids: DataFrame) -> bytes:
     return b"".join(found.get(part, bytes(1 << 12)) for part in range(SLOTS >> 15))
 
 
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that sizes and signatures allow to be similar."""
+    for batch in batches:
+        total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        differ = []
+        for a, b in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True):
+            words = min(len(a), len(b)) // 8
+            differ.append(int(np.bitwise_count(folded(a, words) ^ folded(b, words)).sum()))
+        near = (100 + SIMILAR) * np.array(differ, np.int64) <= (100 - SIMILAR) * total
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for batch in batches:
@@ -258,13 +275,13 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     keys = classes.select("member", "size", F.explode("keys").alias("key"))
     buckets = Stored(keys.selectExpr("*", "count(1) OVER (PARTITION BY key) AS n").where("n > 1").drop("n"), "shared-keys").read()
-    wanted = context.broadcast(_wanted(buckets.select(F.col("member").alias("id"))))
-    slotted = texts.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SLOTS)))
-    sets = slotted.where("id IS NOT NULL").mapInArrow(_sets(width, wanted), f"id {kind}, shingles binary")
-    sets = Stored(sets.dropDuplicates(["id"]), "shingle-sets").read()
+    slotted = texts.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SLOTS))).where("id IS NOT NULL")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that are links."""
+        """Those of the possible pairs ``(a, b)`` that are links."""
+        pairs = Stored(pairs, "possible-pairs").read()
+        wanted = context.broadcast(_wanted(pairs.select(F.col("a").alias("id")).union(pairs.select("b"))))
+        sets = Stored(slotted.mapInArrow(_sets(width, wanted), f"id {kind}, shingles binary"), "shingle-sets").read()
         for side in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
         return Stored(pairs.mapInArrow(_similar, f"a {kind}, b {kind}"), "similar-pairs").read()
@@ -277,7 +294,9 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     banded = buckets.withColumn("band", F.floor(F.log("size") / float(np.log(100 / SIMILAR))))
     leads = banded.groupBy("key", "band").agg(F.min_by("member", F.xxhash64("member")).alias("b"))
     stars = banded.join(leads, ["key", "band"]).where("member != b").select(F.col("member").alias("a"), "b").distinct()
-    links = confirmed(stars)
+    for side in ("a", "b"):
+        stars = stars.join(classes.select(F.col("member").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    links = confirmed(stars.mapInArrow(_near, f"a {kind}, b {kind}"))
     labels = grouped(links)
     open_ = buckets.join(labels, "member", "left").join(classes.select("member", "bits"), "member")
     open_ = open_.select("key", "member", "size", "bits", F.coalesce("component", "member").alias("grp"))

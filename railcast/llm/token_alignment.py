@@ -4,7 +4,8 @@ Both tokenizers cut the same bytes of a text.  Merging the ends of their tokens
 in order gives everything: between two neighbouring ends lies one token of each,
 which overlap there, and where both end at once a group of tokens closes.
 
-Texts are laid end to end, so that a batch is one merge of two long sorted lists,
+No token of the vocabularies goes on past a word into white space, so texts are
+encoded by words, each distinct one once.  Texts are then laid end to end, so that a batch is one merge of two long sorted lists,
 however long its texts are.  Diagonals divide it into pieces of equal work: a
 binary search along each finds how many ends of either list lie before it.  The
 pieces are merged independently; an end of both lists that falls on the border of
@@ -19,7 +20,9 @@ construction.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -40,10 +43,18 @@ BATCH_BYTES = 1 << 22
 COMMON = 1 << 20
 #: Links that are counted together.
 COUNTED = 1 << 20
+#: Words whose tokens a task remembers.
+REMEMBERED = 1 << 18
 
 #: How a byte-level BPE vocabulary splits texts before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space as the split pattern has it.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE_BEFORE_SPACE = re.compile(f"[{SPACE}] ")
+_WORD_ENDS = re.compile(f"(?<=[^{SPACE}]) (?!\\Z)")
+_CROSSING = re.compile(f"[^{SPACE}] ")
+
 #: Which list has an end at a place of the merged order.
 FIRST, SECOND, BOTH = 0, 1, 2
 
@@ -85,6 +96,43 @@ class Pieces:
         return self._model.encode(text, num_threads=1)
 
 
+def words_of(text: str) -> list[str]:
+    """A text in pieces that each have a space before them: cut at every space
+    that follows a word.  Further white space stays with the word after it."""
+    if text[0] == " " or text[-1] == " " or _SPACE_BEFORE_SPACE.search(text):
+        return _WORD_ENDS.split(text)
+    return text.split(" ")
+
+
+class Words:
+    """Ids of texts under both vocabularies, encoded word by word."""
+
+    def __init__(self, coders: tuple[ByteLevel, Pieces]) -> None:
+        self._coders = coders
+        # A piece that holds the end of a word would be lost by encoding words alone.
+        self._by_word = not any(_CROSSING.search(piece.decode(errors="replace")) for piece in coders[1].pieces)
+        self._known: tuple[dict[str, list[int]], dict[str, list[int]]] = {}, {}
+        self._changed: set[str] = set()
+
+    def _learn(self, word: str) -> None:
+        whole = (" " + word).encode()
+        for known, coder in zip(self._known, self._coders, strict=True):
+            known[word] = ids = coder.encode(word)
+            if b"".join(map(coder.pieces.__getitem__, ids)) != whole:
+                self._changed.add(word)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids under both vocabularies, or none if either changes the text."""
+        words = (words_of(text) if self._by_word else [text]) if text else []
+        if len(self._known[0]) > REMEMBERED:
+            self._known, self._changed = ({}, {}), set()
+        for word in set(words) - self._known[0].keys():
+            self._learn(word)
+        if self._changed and not self._changed.isdisjoint(words):
+            words = []
+        return tuple(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for known in self._known)
+
+
 def cuts(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Where every ``size``-th diagonal crosses the merge path of two sorted
     lists, as numbers of elements before it; of equal ones ``a``'s come first."""
@@ -148,16 +196,9 @@ def _unpacked(data: bytes, n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray,
 def _tokens(first: bytes, second: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = ByteLevel(first), Pieces(second)
+        words = Words(coders)
         sizes = [np.array([len(piece) for piece in coder.pieces]) for coder in coders]
 
-        def encoded(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-            """Ids under both vocabularies, or none if either changes the text."""
-            ids = [coder.encode(text) if text else [] for coder in coders]
-            whole = text and (" " + text).encode()
-            if text and any(b"".join(map(c.pieces.__getitem__, own)) != whole for c, own in zip(coders, ids, strict=True)):
-                ids = [[], []]
-            return tuple(np.array(own, np.int32) for own in ids)
-
         def aligned(keys: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             a, b = (np.concatenate(column) for column in zip(*found, strict=True))
             steps = merge_ends(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
@@ -175,7 +216,7 @@ def _tokens(first: bytes, second: bytes):
         for batch in batches:
             found, size, start = [], 0, 0
             for i, text in enumerate(batch.column("text")):
-                found.append(encoded(text.as_py()))
+                found.append(words.encode(text.as_py()))
                 size += len(found[-1][0]) * 4
                 if size >= BATCH_BYTES or i + 1 == batch.num_rows:
                     yield aligned(batch.column("id").slice(start, len(found)), found)
@@ -219,18 +260,24 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _notation(a: np.ndarray, b: np.ndarray, steps: np.ndarray, names: tuple[list[str], list[str]]) -> str:
+def _names(n_a: int, n_b: int) -> list[str]:
+    """Each id of either vocabulary with the sign after it: once with more of its
+    list in the group, once as the last."""
+    return [f"{i}{sign}" for count, last in ((n_a, "|"), (n_b, ";")) for i in range(count) for sign in (",", last)]
+
+
+def _notation(a: np.ndarray, b: np.ndarray, steps: np.ndarray, n_a: int, names: list[str]) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``."""
     if not len(steps):
         return ""
     group = np.cumsum(steps == BOTH) - (steps == BOTH)
     of_a, of_b = group[steps != SECOND], group[steps != FIRST]
+    up_to_a, up_to_b = (np.cumsum(np.bincount(own)) for own in (of_a, of_b))
+    # A group has all its tokens of A first, then those of B.
     text = np.empty(len(a) + len(b), np.int64)
-    # A token follows those of its own list before it, and the other list's of earlier groups.
-    text[np.arange(len(a)) + np.searchsorted(of_b, of_a)] = 2 * a + np.append(of_a[1:] != of_a[:-1], True)
-    text[np.arange(len(b)) + np.searchsorted(of_a, of_b, "right")] = -1 - (2 * b + np.append(of_b[1:] != of_b[:-1], True))
-    first, second = names
-    return "".join([first[i] if i >= 0 else second[-1 - i] for i in text.tolist()])[:-1]
+    text[np.arange(len(a)) + np.append(0, up_to_b)[of_a]] = 2 * a + np.append(of_a[1:] != of_a[:-1], True)
+    text[np.arange(len(b)) + up_to_a[of_b]] = 2 * (b + n_a) + np.append(of_b[1:] != of_b[:-1], True)
+    return "".join(map(names.__getitem__, text.tolist()))[:-1]
 
 
 def _places(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,12 +302,12 @@ def _rare(shared):
     return rows
 
 
-def _scored(shared):
+def _scored(shared, n_a: int, n_b: int):
     """Groups of each document, and sums over its links."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, count, best = (np.frombuffer(column, kind) for column, kind in zip(shared.value, ("i8", "i8", "?"), strict=True))
-        names: tuple[list[str], list[str]] = [], []
+        names = _names(n_a, n_b)
 
         def made(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
             groups, n_best, sums = zip(*results, strict=True)
@@ -274,12 +321,10 @@ def _scored(shared):
             results, size, start = [], 0, 0
             more = zip(batch.column("more_best").to_pylist(), batch.column("more_sum").to_pylist(), strict=True)
             for i, ((a, b, steps), (more_best, more_sum)) in enumerate(zip(_links_of(batch), more, strict=True)):
-                for known, ids, ends in zip(names, (a, b), (",|", ",;"), strict=True):
-                    known += [f"{k // 2}{ends[k % 2]}" for k in range(len(known), 2 * (int(ids.max(initial=-1)) + 1))]
                 at, is_common = _places(common, links(a, b, steps))
                 at = at[is_common]
                 sums = int(best[at].sum()) + (more_best or 0), int(count[at].sum()) + (more_sum or 0)
-                results.append((_notation(a, b, steps, names), *sums))
+                results.append((_notation(a, b, steps, n_a, names), *sums))
                 size += len(results[-1][0])
                 if size >= BATCH_BYTES or i + 1 == batch.num_rows:
                     yield made(batch.slice(start, len(results)), results)
@@ -345,5 +390,5 @@ def align_tokens(
     else:
         none = F.lit(None).cast("bigint")
         tokens = tokens.withColumns({"more_best": none, "more_sum": none})
-    scored = tokens.mapInArrow(_scored(shared), f"id {kind}, {sizes}, groups string, n_best bigint, count_sum bigint")
+    scored = tokens.mapInArrow(_scored(shared, len(ByteLevel(files[0]).pieces), len(Pieces(files[1]).pieces)), f"id {kind}, {sizes}, groups string, n_best bigint, count_sum bigint")
     return scored.withColumnRenamed("id", id_col)
