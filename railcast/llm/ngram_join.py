@@ -16,10 +16,11 @@ differ by at most a ninth of their sizes together, which gives three bounds:
 
 What is left is confirmed by intersecting the sorted sets.
 
-Only groups matter, not all pairs.  Equal sets are one class.  Each class is first
-compared with one class of its size in each of its buckets, which already joins
-large groups of copies; tiles then hold only buckets with several groups, and
-compare only classes of different ones.
+Only groups matter, not all pairs.  Equal sets are one class, and buckets of the
+same classes are one bucket.  In a few rounds, each class is compared with one of
+the largest group in each of its buckets, another one each time, which already
+joins large groups of copies.  Tiles then hold only buckets with several groups,
+and compare only classes of different ones.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ PART = 1 << 16
 #: Sets of a bucket that one tile holds, at most, and words of 64 bits that are
 #: compared at once.
 BLOCK = 4096
+#: Rounds in which classes are compared with single ones of the largest groups.
+ROUNDS = 3
 COMPARED = 1 << 21
 
 
@@ -232,6 +235,20 @@ def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(rest)
 
 
+def _stars(buckets: DataFrame, turn: int) -> DataFrame:
+    """Candidate pairs of each class and one of the largest group in its bucket,
+    among those of its size."""
+    pick = F.min_by(F.struct("member", "size", "bits"), F.xxhash64("member", F.when(F.lit(turn > 0), F.col("key")), F.lit(turn)))
+    groups = buckets.groupBy("key", "band", "grp").agg(F.count(F.lit(1)).alias("n"), pick.alias("pick"))
+    leads = groups.groupBy("key", "band").agg(F.max_by(F.struct("grp", "pick"), F.struct("n", "grp")).alias("lead"), F.count(F.lit(1)).alias("groups"))
+    pairs = buckets.join(leads.where("groups > 1"), ["key", "band"]).where("grp != lead.grp")
+    named = pairs.selectExpr(
+        "member AS a", "size AS size_a", "bits AS bits_a", "lead.pick.member AS b", "lead.pick.size AS size_b", "lead.pick.bits AS bits_b"
+    )
+    kind = buckets.schema["member"].dataType.simpleString()
+    return named.dropDuplicates(["a", "b"]).mapInArrow(_near, f"a {kind}, b {kind}")
+
+
 def _tiles(buckets: DataFrame) -> DataFrame:
     """Candidate pairs of the buckets that hold several groups.
 
@@ -274,7 +291,13 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = Stored(with_words.groupBy("print").agg(F.min("id").alias("member"), *picked), "equal-sets").read()
 
     keys = classes.select("member", "size", F.explode("keys").alias("key"))
-    buckets = Stored(keys.selectExpr("*", "count(1) OVER (PARTITION BY key) AS n").where("n > 1").drop("n"), "shared-keys").read()
+    shared = Stored(keys.selectExpr("*", "count(1) OVER (PARTITION BY key) AS n").where("n > 1").drop("n"), "shared-keys").read()
+    contents = [F.bit_xor(F.xxhash64("member", F.lit(seed))).alias(f"content_{seed}") for seed in (1, 2)]
+    distinct = shared.groupBy("key").agg(*contents).groupBy("content_1", "content_2").agg(F.min("key").alias("key"))
+    banded = shared.join(distinct.select("key"), "key").join(classes.select("member", "bits"), "member")
+    # Sizes within a band differ by less than a quarter.
+    band = F.floor(F.log("size") / float(np.log(100 / SIMILAR)))
+    buckets = Stored(banded.withColumn("band", band), "buckets").read()
     slotted = texts.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SLOTS))).where("id IS NOT NULL")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -290,17 +313,14 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         ends = links.select(F.col("a").alias("member")).union(links.select("b"))
         return Stored(connected_components(ends, links, "member", "a", "b"), "similar-groups").read()
 
-    # Sizes within a band differ by less than a quarter.
-    banded = buckets.withColumn("band", F.floor(F.log("size") / float(np.log(100 / SIMILAR))))
-    leads = banded.groupBy("key", "band").agg(F.min_by("member", F.xxhash64("member")).alias("b"))
-    stars = banded.join(leads, ["key", "band"]).where("member != b").select(F.col("member").alias("a"), "b").distinct()
-    for side in ("a", "b"):
-        stars = stars.join(classes.select(F.col("member").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    links = confirmed(stars.mapInArrow(_near, f"a {kind}, b {kind}"))
-    labels = grouped(links)
-    open_ = buckets.join(labels, "member", "left").join(classes.select("member", "bits"), "member")
-    open_ = open_.select("key", "member", "size", "bits", F.coalesce("component", "member").alias("grp"))
-    labels = grouped(links.union(confirmed(_tiles(open_).distinct())))
+    links: DataFrame | None = None
+    rows = buckets.withColumn("grp", F.col("member"))
+    for turn in range(ROUNDS + 1):
+        pairs = _stars(rows, turn) if turn < ROUNDS else _tiles(rows).distinct()
+        fresh = confirmed(pairs)
+        links = links.union(fresh) if links else fresh
+        labels = grouped(links)
+        rows = buckets.join(labels, "member", "left").withColumn("grp", F.coalesce("component", "member")).drop("component")
 
     named = classes.select("print", "member").join(labels, "member", "left")
     named = Stored(named.select("print", F.coalesce("component", "member").alias("component_id")), "named-groups").read()

@@ -126,8 +126,9 @@ class Words:
         words = (words_of(text) if self._by_word else [text]) if text else []
         if len(self._known[0]) > REMEMBERED:
             self._known, self._changed = ({}, {}), set()
-        for word in set(words) - self._known[0].keys():
-            self._learn(word)
+        for word in words:
+            if word not in self._known[0]:
+                self._learn(word)
         if self._changed and not self._changed.isdisjoint(words):
             words = []
         return tuple(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for known in self._known)
