@@ -22,6 +22,7 @@ from railcast.operators import clustering
 from railcast.operators import fetch
 from railcast.operators.numbering import row_positions
 from railcast.operators.radius_join import radius_pairs as _radius_pairs
+from railcast.plans import conditions
 from railcast.plans import quakes as qk
 from railcast.plans import snapshots as sn
 from railcast.plans import stations as osm
@@ -316,6 +317,11 @@ def quakes_near_stations(spark: SparkSession, root: str, radius_km: float = NEAR
     return qk.quakes_near_stations(_accepted(spark, root), wp.stations(spark, root), radius_km)
 
 
+def quake_station_conditions(spark: SparkSession, root: str, radius_km: float = NEAR_QUAKE_RADIUS_KM) -> DataFrame:
+    """Stations near each earthquake, with the weather each had when it struck."""
+    return conditions.quake_station_conditions(spark, root, radius_km)
+
+
 def flatten_reports(spark: SparkSession, root: str) -> DataFrame:
     return qk.flatten_reports(_accepted(spark, root))
 
@@ -467,6 +473,11 @@ def snapshot_run(spark: SparkSession, root: str, run_ts=None, target: str | None
     return sn.snapshot_run(spark, root, run_ts, target)
 
 
+def weather_history_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The weather history of all scheduled runs, rebuilt from landed responses."""
+    return sn.backfill_weather(spark, root, target)
+
+
 def snapshot_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream landed snapshot files (``weather_snapshots*.parquet`` in the
     root) into a run-partitioned history, exactly once."""

@@ -427,3 +427,49 @@ QUAKE_SWARM_ACTIVITY_SQL = f"""WITH {_FACTS}
 SELECT event_id, date_trunc('hour', report_time) AS hour, count(*) AS reports,
        max(CASE WHEN NOT isnan(magnitude) THEN magnitude END) AS max_magnitude
 FROM facts WHERE event_id IS NOT NULL AND report_time IS NOT NULL GROUP BY ALL"""
+
+
+# Every scheduled run's weather, each reading searched for on its own.
+WEATHER_BACKFILL_SQL = f"""WITH RECURSIVE {_CLUSTERED}, bounds AS (
+  SELECT min(timezone('UTC', landed_at)) AS low, max(timezone('UTC', landed_at)) AS high FROM weather_responses
+), runs AS (
+  SELECT run_at FROM (SELECT low, high, unnest(generate_series(date_trunc('day', low) + INTERVAL 2 HOURS,
+                                                     high, INTERVAL 1 DAY)) AS run_at FROM bounds)
+  WHERE run_at BETWEEN low AND high
+), ok AS (
+  SELECT DISTINCT req_latitude, req_longitude, response_id, timezone('UTC', fetched_at) AS fetched_at,
+         timezone('UTC', landed_at) AS landed_at, {_MEASURE_COLS}
+  FROM weather_responses WHERE status = 200 AND {_OBJECT_BODY}
+), seen AS (
+  SELECT * FROM (
+    SELECT r.cluster, runs.run_at, ok.*, row_number() OVER (PARTITION BY r.cluster, runs.run_at
+                                                            ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM rep_rows r JOIN ok ON ok.req_latitude = r.lat_dec AND ok.req_longitude = r.lon_dec
+    JOIN runs ON greatest(ok.fetched_at, ok.landed_at) <= runs.run_at) WHERE rn = 1
+)
+SELECT strftime(runs.run_at, '%Y%m%d-%H%M%S') AS run_id, c.station_id, c.name, c.lat_dec, c.lon_dec, c.geography, c.cluster,
+       s.temperature_2m, s.is_day, s.precipitation, s.wind_speed_10m, s.wind_direction_10m,
+       date_trunc('millisecond', s.fetched_at) AS timestamp
+FROM clustered c CROSS JOIN runs LEFT JOIN seen s ON s.cluster = c.cluster AND s.run_at = runs.run_at"""
+
+QUAKE_STATION_CONDITIONS_SQL = f"""WITH {_FACTS}, events AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY report_time DESC NULLS LAST, fetch_id DESC) AS rn FROM facts
+    WHERE event_id IS NOT NULL AND originTime IS NOT NULL AND depth IS NOT NULL
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) WHERE rn = 1
+), st AS (
+  SELECT station_id, latitude AS lat_dec, longitude AS lon_dec,
+         CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude FROM station_file
+), near AS (
+  SELECT e.event_id, s.station_id, e.originTime, s.lat_dec, s.lon_dec,
+         {haversine_sql('s.latitude', 's.longitude', 'e.latitude', 'e.longitude')} AS km
+  FROM events e JOIN st s ON {haversine_sql('s.latitude', 's.longitude', 'e.latitude', 'e.longitude')} <= 50
+), ok AS (
+  SELECT DISTINCT req_latitude, req_longitude, response_id, timezone('UTC', fetched_at) AS fetched_at, {_MEASURE_COLS}
+  FROM weather_responses WHERE status = 200 AND {_OBJECT_BODY}
+)
+SELECT event_id, station_id, km, originTime, fetched_at, temperature_2m, precipitation, wind_speed_10m FROM (
+  SELECT n.*, ok.*, row_number() OVER (PARTITION BY n.event_id, n.station_id
+                                       ORDER BY ok.fetched_at DESC NULLS LAST, ok.response_id DESC) AS rn
+  FROM near n LEFT JOIN ok ON ok.req_latitude = n.lat_dec AND ok.req_longitude = n.lon_dec AND ok.fetched_at <= n.originTime
+) WHERE rn = 1"""

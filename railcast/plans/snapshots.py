@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast import schemas
+from railcast.operators.asof import latest_before
+from railcast.operators.clustering import representatives
 from railcast.operators.latest import latest_by
 from railcast.plans import quakes as qk
 from railcast.plans import weather as wp
@@ -24,6 +26,8 @@ from railcast.sources import sinks
 from railcast.sources.tables import read_quake_history, read_table, read_weather_history, table_path
 
 RUN_ID_FORMAT = "yyyyMMdd-HHmmss"
+#: Hour of the day, in UTC, at which the daily run starts.
+RUN_HOUR = 2
 #: Names the folder of a NULL partition value.
 NO_RUN = "__HIVE_DEFAULT_PARTITION__"
 
@@ -213,6 +217,50 @@ def snapshot_run(
     )
 
 
+def scheduled_runs(responses: DataFrame, hour: int = RUN_HOUR) -> list[dt.datetime]:
+    """First and last daily run at ``hour`` (UTC) within the time over which
+    ``responses`` landed; empty where none falls into it."""
+    day, start = F.expr("INTERVAL 1 DAY"), F.expr(f"INTERVAL {int(hour)} HOURS")
+    bounds = responses.agg(F.min("landed_at").alias("low"), F.max("landed_at").alias("high"))
+    first, last = (F.date_trunc("day", bound) + start for bound in ("low", "high"))
+    first = F.when(first < F.col("low"), first + day).otherwise(first)
+    last = F.when(last > F.col("high"), last - day).otherwise(last)
+    runs = bounds.select(first.alias("first"), last.alias("last")).where("first <= last")
+    return [dt.datetime.fromisoformat(text) for row in runs.select(F.col("first").cast("string"), F.col("last").cast("string")).collect() for text in row]
+
+
+def backfill_weather(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the weather history of all scheduled runs from landed responses.
+
+    Each daily run records what it would have seen at its instant: for every
+    station the latest reading of its cluster that had been fetched and had
+    landed by then.  The runs are written into the history at ``target``; a rerun
+    replaces its own runs and leaves others as they are.  Returns the history.
+    """
+    use_utc(spark)
+    folder = target or state_path(spark, f"weather_backfill/{_digest(root)}")
+    responses = read_table(spark, root, "weather_responses")
+    clustered = wp.clustered_stations(spark, root)
+    reps = representatives(clustered, ["lat_dec", "lon_dec"])
+    readings = sinks.materialize_table(wp.position_readings(responses, reps), "representative_readings")
+    runs = scheduled_runs(responses)
+    every = F.explode(F.sequence(*(wp.instant(run) for run in runs), F.expr("INTERVAL 1 DAY")) if runs else F.array().cast("array<timestamp>"))
+    seen = latest_before(
+        reps.select("*", every.alias("run_at")), readings, ["lat_dec", "lon_dec"], "run_at",
+        F.greatest("fetched_at", "landed_at"), ["fetched_at", "response_id"], ["fetched_at", *schemas.MEASURES],
+    ).drop("lat_dec", "lon_dec")
+    rows = clustered.select("*", every.alias("run_at")).join(seen, ["cluster", "run_at"], "left")
+    history = rows.select(
+        run_stamp("run_at").alias("run_id"), "station_id", "name", F.col("lat_dec").alias("latitude"),
+        F.col("lon_dec").alias("longitude"), "geography", "cluster", *schemas.MEASURES,
+        wp.ingest_timestamp("fetched_at").alias("timestamp"),
+    )
+    sinks.write_run_partitions(history, folder)
+    names = [field.name for field in history.schema]
+    # A schema of its own keeps run stamps text and lets an empty history be read.
+    return spark.read.schema(history.schema).parquet(folder).select(*names)
+
+
 def snapshot_reports_by_quarter(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Write the accepted reports as one raw snapshot run per calendar
     quarter of fetching, each run with the leaf columns its own reports

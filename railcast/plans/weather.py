@@ -156,12 +156,28 @@ def latest_position_readings(responses: DataFrame, as_of: Instant = None) -> Dat
     )
 
 
+def position_readings(responses: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every accepted response at one of the ``positions`` (``lat_dec`` and
+    ``lon_dec``), decoded.  Others are left out before their bodies are parsed."""
+    at = positions.select(F.col("lat_dec").alias("req_latitude"), F.col("lon_dec").alias("req_longitude"))
+    wanted = responses.join(at, ["req_latitude", "req_longitude"], "left_semi")
+    return accepted_responses(wanted).select(
+        F.col("req_latitude").alias("lat_dec"),
+        F.col("req_longitude").alias("lon_dec"),
+        "response_id",
+        "fetched_at",
+        "landed_at",
+        *wx.current_measures(F.col("doc")),
+    )
+
+
 def cluster_readings(clustered: DataFrame, responses: DataFrame, as_of: Instant = None) -> DataFrame:
     """One reading per cluster, from its representative's position: five
     measures and the millisecond fetch timestamp; NULLs when no response
     qualifies."""
     reps = clustering.representatives(clustered, ["station_id", "lat_dec", "lon_dec"])
-    latest = latest_position_readings(responses, as_of)
+    asked = reps.select(F.col("lat_dec").alias("req_latitude"), F.col("lon_dec").alias("req_longitude"))
+    latest = latest_position_readings(responses.join(asked, ["req_latitude", "req_longitude"], "left_semi"), as_of)
     joined = reps.join(
         latest,
         (reps["lat_dec"] == latest["req_latitude"]) & (reps["lon_dec"] == latest["req_longitude"]),

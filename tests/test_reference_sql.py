@@ -51,6 +51,8 @@ CASES = {
     "named_stations": (jobs.named_stations, R.NAMED_STATIONS_SQL),
     "nodes_in_area": (jobs.nodes_in_area, R.NODES_IN_AREA_SQL),
     "station_weather_trend": (jobs.station_weather_trend, R.STATION_WEATHER_TREND_SQL),
+    "weather_history_backfill": (jobs.weather_history_backfill, R.WEATHER_BACKFILL_SQL),
+    "quake_station_conditions": (jobs.quake_station_conditions, R.QUAKE_STATION_CONDITIONS_SQL),
     "quake_swarm_activity": (jobs.quake_swarm_activity, R.QUAKE_SWARM_ACTIVITY_SQL),
 }
 
