@@ -27,10 +27,18 @@ def _parsed_once(condition: Column, text: Column) -> Column:
     # non-deterministic, keeps the parsed document a column computed once
     # per row; filters on its leaves then run above it.
     #
-    # The parser stops at the end of the first value.  Inside brackets, text
-    # that follows the value is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
-    document = F.try_variant_get(wrapped, "$[0].body", "variant")
+    # The parser stops at the end of the first value, so text that is not one
+    # value must be found out.  A number that depends on all of the text follows
+    # it in a list: the text can neither end the list early nor hold that number.
+    seal = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def sealed(pair: Column) -> Column:
+        whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # The list is an argument here, so that it is parsed once.
+    document = F.get(F.transform(F.array(listed), sealed), F.lit(0))
     return F.when(condition & (F.spark_partition_id() >= 0), document)
 
 

@@ -19,8 +19,8 @@ from railcast.functions import json as js
 from railcast.functions import quake as qf
 from railcast.functions import weather as wx
 from railcast.operators import clustering
-from railcast.operators import fetch
 from railcast.operators.numbering import row_positions
+from railcast.operators.response_cache import cached_lookup as lookup_responses
 from railcast.operators.radius_join import radius_pairs as _radius_pairs
 from railcast.plans import conditions
 from railcast.plans import quakes as qk
@@ -191,7 +191,7 @@ def cached_lookup(spark: SparkSession, root: str, now=None, ttl_seconds: int = 3
     landed = read_table(spark, root, "weather_responses").where(F.col("status").eqNullSafe(200) & recent)
     responses = wp.parsed_responses(landed)
     valid = F.col("doc").isNotNull()
-    return fetch.cached_lookup(requests, responses, clock, ttl_seconds, valid=valid)
+    return lookup_responses(requests, responses, clock, ttl_seconds, valid=valid)
 
 
 def weather_fetch_with_retry(spark: SparkSession, root: str) -> DataFrame:
@@ -331,21 +331,24 @@ def report_leaf_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unstable_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Reports flattened to discovered leaf columns, minus the two unstable
-    headline information columns."""
-    return qk.drop_unstable_columns(qk.wide_reports(_accepted(spark, root)))
+    """Reports flattened to one column for each value they have, minus the two
+    unstable headline information columns."""
+    values = sinks.materialize_table(qk.report_values(_accepted(spark, root)), "flat_reports")
+    return qk.drop_unstable_columns(qk.wide_reports(values))
 
 
 def union_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Reports flattened per fetch quarter (each batch with its own leaf
-    columns), then unioned by name with absent columns as NULL.  Reports
-    without a fetch time are a batch of their own."""
-    acc = _accepted(spark, root).withColumn("_q", F.quarter("fetched_at"))
-    frames = []
-    for q in (1, 2, 3, 4, None):
-        batch = acc.where(F.col("_q").eqNullSafe(q))
-        frames.append(qk.drop_unstable_columns(qk.wide_reports(batch)))
-    return qk.union_reports(frames)
+    """Reports flattened per fetch quarter (each batch with its own columns),
+    then unioned by name with absent columns as NULL.  Reports without a fetch
+    time are a batch of their own."""
+    values = sinks.materialize_table(qk.report_values(_accepted(spark, root)), "report_batches")
+    batches = (values.where(F.quarter("fetched_at").eqNullSafe(q)) for q in (1, 2, 3, 4, None))
+    return qk.union_reports([qk.drop_unstable_columns(qk.wide_reports(batch)) for batch in batches])
+
+
+def wide_report_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every report, read back from one wide table."""
+    return qk.archived_values(qk.archive_reports(_reports(spark, root)))
 
 
 def quake_index_files(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from railcast import schemas
 from railcast.functions import json as js
 from railcast.functions import quake as qf
-from railcast.operators.flatten import ARRAY, OBJECT, document_paths
+from railcast.operators.flatten import ARRAY, OBJECT, column_keys, document_paths, document_values
 from railcast.operators.latest import latest_by
 from railcast.operators.radius_join import radius_join
 from railcast.session import use_utc
@@ -163,30 +163,6 @@ def gold(silver_df: DataFrame) -> DataFrame:
     return silver_df.na.drop(how="any", subset=["latitude", "longitude", "depth"])
 
 
-def fetch_reports(
-    index: DataFrame,
-    base: str = QUAKE_FEED_BASE,
-    transport_factory=None,
-    partitions: int = 8,
-) -> DataFrame:
-    """Fetch every listed report once, without retries, partition-parallel:
-    ``index_id, position, url, status, body, fetched_at``.  Land the result
-    before reusing it (a recomputed partition would fetch again)."""
-    from railcast.operators import fetch
-
-    urls = report_urls(index, base).where(F.col("url").isNotNull())
-    keyed = urls.withColumn("key", F.col("index_id") * F.lit(1000) + F.col("position"))
-    fetched = fetch.fetch_partitioned(
-        keyed.select("key", "url"),
-        transport_factory or fetch.http_transport,
-        partitions=partitions,
-        retries=0,
-    )
-    return keyed.join(fetched.drop("url"), "key").select(
-        "index_id", "position", "url", "status", "body", "fetched_at"
-    )
-
-
 def raw_report_table(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Raw layer: fetch id and time, then one text column per report leaf
     (arrays kept whole as JSON text, objects giving no column)."""
@@ -233,17 +209,44 @@ def leaf_paths(accepted: DataFrame) -> DataFrame:
     return counts.where(F.col("leaf_reports") > 0)
 
 
-def discovered_columns(accepted: DataFrame) -> list[str]:
-    """Leaf paths present in the reports, in first-seen-independent sorted
-    order.  Only the distinct path names (the schema width, not the data)
-    reach the driver."""
-    paths = leaf_paths(accepted).select("path").orderBy("path")
-    return [r["path"] for r in paths.collect()]
+def report_values(accepted: DataFrame) -> DataFrame:
+    """``fetch_id``, ``fetched_at`` and ``leaves`` of each accepted report: its
+    values as text, by a column name that holds all of their keys."""
+    known = [*schemas.REPORT_COLUMNS, *schemas.UNSTABLE_REPORT_COLUMNS]
+    return document_values(accepted.select("fetch_id", "fetched_at", "body"), known=known)
+
+
+def column_names(values: DataFrame) -> list[str]:
+    """Names of all columns that the reports need.  They are as many as the wide
+    table has columns, and reach the driver for that."""
+    names = values.select(F.explode(F.map_keys("leaves")).alias("name")).distinct()
+    return sorted(row.name for row in names.collect())
+
+
+def wide_reports(values: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """A text column for each of ``names``, by default all that ``values`` has."""
+    own = column_names(values) if names is None else names
+    return values.select(
+        *(name for name in values.columns if name != "leaves"), *(F.col("leaves")[name].alias(name) for name in own)
+    )
+
+
+def archive_reports(reports: DataFrame, database: str = sinks.DEFAULT_DATABASE) -> DataFrame:
+    """Write all accepted reports as the wide table ``report_archive``, one row
+    each, without the two unstable headline columns.  Repeated rows of a fetch
+    are one report."""
+    values = report_values(accepted_reports(reports)).drop("fetched_at").dropDuplicates(["fetch_id"])
+    values = sinks.materialize_table(values, "report_values", database)
+    return sinks.materialize_table(drop_unstable_columns(wide_reports(values)), "report_archive", database)
 
 
-def wide_reports(accepted: DataFrame) -> DataFrame:
-    """Reports flattened to one text column per discovered leaf path."""
-    return raw_report_table(accepted, discovered_columns(accepted))
+def archived_values(archive: DataFrame) -> DataFrame:
+    """``fetch_id, keys, value`` for each value that a report archive holds."""
+    names = [name for name in archive.columns if name != "fetch_id"]
+    entry = "struct<keys:array<string>,value:string>"
+    entries = [F.struct(F.array(*map(F.lit, column_keys(name))), F.col(f"`{name}`")).cast(entry) for name in names]
+    values = archive.select("fetch_id", F.explode(F.array(*entries).cast(f"array<{entry}>")).alias("entry"))
+    return values.select("fetch_id", "entry.*").where("value IS NOT NULL")
 
 
 # ------------------------------------------------------------ analytics

@@ -270,13 +270,11 @@ def snapshot_reports_by_quarter(spark: SparkSession, root: str, folder: str) ->
     without a fetch time are a run of their own, whose name is NULL.  Only the
     list of quarters and each run's column names reach the driver."""
     use_utc(spark)
-    reports = read_table(spark, root, "quake_reports")
-    quarter = run_stamp(F.date_trunc("quarter", "fetched_at"))
-    periods = [r[0] for r in reports.select(quarter).distinct().collect()]
-    for period in periods:
-        # The quarter is chosen before any document is parsed.
-        batch = qk.accepted_reports(reports.where(quarter.eqNullSafe(period)))
-        wide = qk.drop_unstable_columns(qk.wide_reports(batch))
+    values = qk.report_values(qk.accepted_reports(read_table(spark, root, "quake_reports")))
+    values = sinks.materialize_table(values.withColumn("quarter", run_stamp(F.date_trunc("quarter", "fetched_at"))), "report_quarters")
+    named = values.select("quarter", F.explode_outer(F.map_keys("leaves")).alias("name"))
+    for period, names in named.groupBy("quarter").agg(F.array_sort(F.collect_set("name"))).collect():
+        wide = qk.drop_unstable_columns(qk.wide_reports(values.where(F.col("quarter").eqNullSafe(period)).drop("quarter"), names))
         wide.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={period or NO_RUN}")
     return quake_history(spark, folder)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from railcast.functions import geo
 from railcast.functions import quake as qf
-from railcast.operators import components, fetch, numbering, point_in_polygon, radius_join
+from railcast.operators import components, numbering, point_in_polygon, radius_join
 from railcast.operators.clustering import cluster_stations
 from railcast.operators.flatten import walk, parse_document
 from railcast.operators.latest import latest_by
+from railcast.operators.response_cache import cached_lookup
 
 
 def haversine(lat1, lon1, lat2, lon2):
@@ -222,42 +223,7 @@ def test_walk_document():
     assert parse_document('{"a": 1') is None
 
 
-# ------------------------------------------------------------ fetching
-
-def test_fetch_with_retry_backs_off():
-    answers = iter([(503, ""), (429, "{}"), (200, '{"ok": 1}')])
-    slept = []
-    status, body, attempts = fetch.fetch_with_retry("u", lambda url: next(answers), retries=10, backoff=1.0, sleep=slept.append)
-    assert (status, body, attempts) == (200, '{"ok": 1}', 3)
-    assert slept == [1.0, 2.0]
-
-
-def test_fetch_gives_up_after_retries():
-    slept = []
-    status, _, attempts = fetch.fetch_with_retry("u", lambda url: (500, ""), retries=3, backoff=0.5, sleep=slept.append)
-    assert (status, attempts) == (500, 4)
-    assert slept == [0.5, 1.0, 2.0]
-
-
-def fake_transport():
-    # Made up for the test: a service that fails every first call per URL.
-    seen = set()
-
-    def get(url):
-        if url in seen:
-            return 200, '{"url": "%s"}' % url
-        seen.add(url)
-        return 503, ""
-
-    return get
-
-
-def test_fetch_partitioned_one_call_set_per_request(spark):
-    reqs = spark.createDataFrame([(i, f"http://example.invalid/{i}") for i in range(20)], "key long, url string")
-    out = fetch.fetch_partitioned(reqs, fake_transport, partitions=4, sleep=lambda s: None).collect()
-    assert len(out) == 20
-    assert all(r.status == 200 and r.attempts == 2 for r in out)
-
+# ------------------------------------------------------------ landed responses
 
 def test_cached_lookup_ttl(spark):
     reqs = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)], "latitude double, longitude double")
@@ -271,5 +237,5 @@ def test_cached_lookup_ttl(spark):
         "response_id long, req_latitude double, req_longitude double, fetched_at string, landed_at string",
     ).select("response_id", "req_latitude", "req_longitude", F.col("fetched_at").cast("timestamp"), F.col("landed_at").cast("timestamp"))
     now = F.lit("2024-01-01 12:00:00").cast("timestamp")
-    got = {(r.latitude): (r.hit, r.response_id) for r in fetch.cached_lookup(reqs, resp, now).collect()}
+    got = {(r.latitude): (r.hit, r.response_id) for r in cached_lookup(reqs, resp, now).collect()}
     assert got == {1.0: (True, 11), 2.0: (False, None), 3.0: (False, None)}
