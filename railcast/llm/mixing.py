@@ -10,9 +10,9 @@ and no document's chances do.
 
 The pairing runs as a reduction tree: blocks of documents are rounded in
 parallel and leave one undecided document each, which meet in the blocks of the
-next level.  The last one of a source goes to the nearer whole number, so a
-source misses its target by at most half a document.  Draws come from hashes of
-ids, so reruns agree.
+next level.  The last one of a source is drawn by its own chance, so a source
+misses its target by less than a document.  Draws come from hashes of ids and
+levels, so reruns agree and no draw decides twice.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, growth: float
 
 def _rounded(rows: pd.DataFrame) -> pd.DataFrame:
     """Round the chances of a block; at most one stays undecided."""
-    rows = rows.sort_values(["size", "draw", "id"], ascending=[False, True, True], kind="stable", ignore_index=True)
+    rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable", ignore_index=True)
     sizes, draws = rows["size"].tolist(), rows["draw"].tolist()
     chances, decided = rows["chance"].tolist(), [True] * len(rows)
     held = None
@@ -94,10 +94,12 @@ def _decide(units: DataFrame, schema: str) -> DataFrame:
         most = counts.agg(F.max("units")).first()[0] or 0
         blocks = -(-most // BLOCK)
         block = F.pmod(F.xxhash64("id", F.lit(len(done))), F.lit(max(1, blocks)))
-        level = units.withColumn("block", block).groupBy("source", "block")
+        draw = F.pmod(F.xxhash64(F.lit("mix"), F.lit(len(done)), "id", "source"), F.lit(1 << 52)) / float(1 << 52)
+        level = units.withColumns({"block": block, "draw": draw}).groupBy("source", "block")
         rounded = Stored(level.applyInPandas(lambda rows: _rounded(rows.drop(columns="block")), schema), "mix-level").read()
         if blocks <= 1:
-            done.append(rounded.withColumn("chance", F.round("chance")))
+            last = F.pmod(F.xxhash64(F.lit("last"), "id", "source"), F.lit(1 << 52)) / float(1 << 52)
+            done.append(rounded.withColumn("chance", F.when(F.col("decided"), F.col("chance")).otherwise((last < F.col("chance")).cast("double"))))
             return reduce(DataFrame.unionByName, done)
         done.append(rounded.where("decided"))
         units = rounded.where("NOT decided")
@@ -137,10 +139,9 @@ def copies(
     units = documents_of.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).where(
         (F.col("size") > 0) & (F.col("chance") > EXACT)
     )
-    draw = F.pmod(F.xxhash64(F.lit("mix"), "id", "source"), F.lit(1 << 52)) / float(1 << 52)
     kind = sizes.schema["id"].dataType.simpleString()
     extra = _decide(
-        units.select("id", "source", "size", "chance", draw.alias("draw"), F.lit(False).alias("decided")),
+        units.select("id", "source", "size", "chance", F.lit(0.0).alias("draw"), F.lit(False).alias("decided")),
         UNITS.format(id=kind),
     )
     chosen = extra.where("chance > 0.5").select(F.col("id").alias("extra_id"), F.col("source").alias("extra_source"))

@@ -51,3 +51,19 @@ def test_sources_meet_their_targets(spark, monkeypatch, block):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert mixing.copies(frame).count() == 0 and mixing.mix(frame).count() == 0
+
+
+@pytest.mark.parametrize("block", [2, 8192])
+def test_documents_are_taken_by_their_chances(spark, monkeypatch, block):
+    monkeypatch.setattr(mixing, "BLOCK", block)
+    chances = {10: 0.5, 9: 0.5, 8: 0.2, 7: 0.8, 3: 0.35}
+    sizes = [10, 9, 9, 9, 8, 7, 3]
+    trials = 900
+    rows = [(trial * 10 + i, f"s{trial}", size, chances[size], 0.0, False) for trial in range(trials) for i, size in enumerate(sizes)]
+    schema = mixing.UNITS.format(id="bigint")
+    taken = defaultdict(float)
+    for row in mixing._decide(spark.createDataFrame(rows, schema), schema).collect():
+        assert row.chance in (0.0, 1.0)
+        taken[row.id % 10] += row.chance / trials
+    for i, size in enumerate(sizes):
+        assert taken[i] == pytest.approx(chances[size], abs=0.07), (i, size)
