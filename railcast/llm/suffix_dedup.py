@@ -32,7 +32,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.llm.storage import Stored
 from railcast.llm.words import mixed
 
 LENGTH = 50
@@ -428,13 +427,12 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
         F.struct(*(F.col(f"`{n}`") for n in names)).alias("row"),
         owner.alias("owner"), F.xxhash64(text).alias("hash"), text.alias("text"),
     )
-    long_ = rows.where(F.length("text") >= LENGTH).select("owner", "hash", "text")
-    size = long_.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = size // PART_BYTES + 1
-    worth = _exchanged(long_, _span_runs(size // SPAN_PART_BYTES + 1), _worth_sorting)
-    tight = long_.mapInArrow(_tight, long_.schema)
-    repeats = _exchanged(tight.join(worth, ["owner", "hash"]), _suffix_runs(parts), _repeats)
-    marked = rows.mapInArrow(_tight, rows.schema).join(Stored(repeats, "repeated-places").read(), ["owner", "hash"], "left").select("row", "text", "marks")
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    worth = _exchanged(rows.where(F.length("text") >= LENGTH), _span_runs(size // SPAN_PART_BYTES + 1), _worth_sorting)
+    # Both joins deal texts out alike, so Spark exchanges them once.
+    tight = rows.mapInArrow(_tight, rows.schema)
+    repeats = _exchanged(tight.join(worth, ["owner", "hash"]), _suffix_runs(size // PART_BYTES + 1), _repeats)
+    marked = tight.join(repeats, ["owner", "hash"], "left").select("row", "text", "marks")
     kind = rows.schema["row"].dataType.simpleString()
     cut = marked.mapInArrow(_cut, f"row {kind}, kept binary, n_removed bigint, n_spans bigint")
     return cut.select("row.*", "kept", "n_removed", "n_spans")
