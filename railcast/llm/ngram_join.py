@@ -64,8 +64,9 @@ def _shingles(text: bytes | None, width: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """A bitmap of about twice as many bits as shingles, each of which flips one."""
-    bits = max(64, 1 << int(len(shingles)).bit_length())
+    """A bitmap of four to eight times as many bits as shingles, each of which
+    flips one.  Few shingles of two sets then meet in a bit and hide each other."""
+    bits = max(64, 4 << int(len(shingles)).bit_length())
     return np.packbits(np.bincount(shingles & np.uint64(bits - 1), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -200,7 +201,7 @@ def possible_pairs(sizes: np.ndarray, bitmaps: list[bytes], groups: np.ndarray)
         stop = int(np.searchsorted(sizes, sizes[start] * 100 // SIMILAR, "right"))
         words = len(bitmaps[start]) // 8
         # The rows of a tile have signatures of one length, which larger ones fold to.
-        last = int(np.searchsorted(sizes, 64 * words))
+        last = int(np.searchsorted(sizes, 16 * words))
         end = min(stop, last, start + max(1, COMPARED // (words * (stop - start))))
         reach = int(np.searchsorted(sizes, sizes[end - 1] * 100 // SIMILAR, "right"))
         tile = np.stack([folded(bitmap, words) for bitmap in bitmaps[start:reach]])
