@@ -4,8 +4,7 @@ Both tokenizers cut the same bytes of a text.  Merging the ends of their tokens
 in order gives everything: between two neighbouring ends lies one token of each,
 which overlap there, and where both end at once a group of tokens closes.
 
-No token of the vocabularies goes on past a word into white space, so texts are
-encoded by words, each distinct one once.  Texts are then laid end to end, so that a batch is one merge of two long sorted lists,
+Texts are laid end to end, so that a batch is one merge of two long sorted lists,
 however long its texts are.  Diagonals divide it into pieces of equal work: a
 binary search along each finds how many ends of either list lie before it.  The
 pieces are merged independently; an end of both lists that falls on the border of
@@ -20,9 +19,7 @@ construction.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -43,24 +40,17 @@ BATCH_BYTES = 1 << 22
 COMMON = 1 << 20
 #: Links that are counted together.
 COUNTED = 1 << 20
-#: Words whose tokens a task remembers.
-REMEMBERED = 1 << 18
 
 #: How a byte-level BPE vocabulary splits texts before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: White space as the split pattern has it.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACE_BEFORE_SPACE = re.compile(f"[{SPACE}] ")
-_WORD_ENDS = re.compile(f"(?<=[^{SPACE}]) (?!\\Z)")
-_CROSSING = re.compile(f"[^{SPACE}] ")
-
 #: Which list has an end at a place of the merged order.
 FIRST, SECOND, BOTH = 0, 1, 2
 
 
 class ByteLevel:
-    """A byte-level BPE vocabulary from a ``tokenizer.json`` file."""
+    """A byte-level BPE vocabulary from a ``tokenizer.json`` file.  It has every
+    single byte, so it never changes a text."""
 
     def __init__(self, file: bytes) -> None:
         content = json.loads(file)
@@ -71,13 +61,15 @@ class ByteLevel:
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         entries = {entry: i for entry, i in content["model"]["vocab"].items() if entry not in special}
         ranks = {bytes(byte[c] for c in entry): i for entry, i in entries.items()}
+        if any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("the byte-level vocabulary lacks single bytes")
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
             self.pieces[i] = piece
         self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(" " + text)
+    def encode(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32)
 
 
 class Pieces:
@@ -96,44 +88,6 @@ class Pieces:
         return self._model.encode(text, num_threads=1)
 
 
-def words_of(text: str) -> list[str]:
-    """A text in pieces that each have a space before them: cut at every space
-    that follows a word.  Further white space stays with the word after it."""
-    if text[0] == " " or text[-1] == " " or _SPACE_BEFORE_SPACE.search(text):
-        return _WORD_ENDS.split(text)
-    return text.split(" ")
-
-
-class Words:
-    """Ids of texts under both vocabularies, encoded word by word."""
-
-    def __init__(self, coders: tuple[ByteLevel, Pieces]) -> None:
-        self._coders = coders
-        # A piece that holds the end of a word would be lost by encoding words alone.
-        self._by_word = not any(_CROSSING.search(piece.decode(errors="replace")) for piece in coders[1].pieces)
-        self._known: tuple[dict[str, list[int]], dict[str, list[int]]] = {}, {}
-        self._changed: set[str] = set()
-
-    def _learn(self, word: str) -> None:
-        whole = (" " + word).encode()
-        for known, coder in zip(self._known, self._coders, strict=True):
-            known[word] = ids = coder.encode(word)
-            if b"".join(map(coder.pieces.__getitem__, ids)) != whole:
-                self._changed.add(word)
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids under both vocabularies, or none if either changes the text."""
-        words = (words_of(text) if self._by_word else [text]) if text else []
-        if len(self._known[0]) > REMEMBERED:
-            self._known, self._changed = ({}, {}), set()
-        for word in words:
-            if word not in self._known[0]:
-                self._learn(word)
-        if self._changed and not self._changed.isdisjoint(words):
-            words = []
-        return tuple(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for known in self._known)
-
-
 def cuts(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Where every ``size``-th diagonal crosses the merge path of two sorted
     lists, as numbers of elements before it; of equal ones ``a``'s come first."""
@@ -196,10 +150,16 @@ def _unpacked(data: bytes, n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray,
 
 def _tokens(first: bytes, second: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coders = ByteLevel(first), Pieces(second)
-        words = Words(coders)
+        coders, none = (ByteLevel(first), Pieces(second)), np.zeros(0, np.int32)
         sizes = [np.array([len(piece) for piece in coder.pieces]) for coder in coders]
 
+        def encoded(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+            """Ids under both vocabularies, or none if either changes the text."""
+            first_ids, second_ids = (coder.encode(text) for coder in coders) if text else (none, [])
+            if text and b"".join(map(coders[1].pieces.__getitem__, second_ids)) != (" " + text).encode():
+                first_ids, second_ids = none, []
+            return first_ids, np.array(second_ids, np.int32)
+
         def aligned(keys: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             a, b = (np.concatenate(column) for column in zip(*found, strict=True))
             steps = merge_ends(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
@@ -217,7 +177,7 @@ def _tokens(first: bytes, second: bytes):
         for batch in batches:
             found, size, start = [], 0, 0
             for i, text in enumerate(batch.column("text")):
-                found.append(words.encode(text.as_py()))
+                found.append(encoded(text.as_py()))
                 size += len(found[-1][0]) * 4
                 if size >= BATCH_BYTES or i + 1 == batch.num_rows:
                     yield aligned(batch.column("id").slice(start, len(found)), found)

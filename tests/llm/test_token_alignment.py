@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railcast.llm import token_alignment
-from railcast.llm.token_alignment import BOTH, FIRST, SECOND, ByteLevel, Pieces, Words, align_tokens, cuts, merge_ends
+from railcast.llm.token_alignment import BOTH, FIRST, SECOND, ByteLevel, align_tokens, cuts, merge_ends
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -85,23 +85,7 @@ def test_byte_level_ids(text):
         ours = _byte_level = ByteLevel(open(path(BYTE_LEVEL), "rb").read())
         other = _other = tokenizers.Tokenizer.from_file(path(BYTE_LEVEL))
     if "<|endoftext|>" not in text:
-        assert ours.encode(text) == other.encode(" " + text).ids
-
-
-@settings(deadline=None, max_examples=400)
-@given(st.text(st.sampled_from("aé.1▁ \n\t\u3000\x1c\x85's"), max_size=12))
-def test_word_by_word(text):
-    global _coders
-    try:
-        coders = _coders
-    except NameError:
-        coders = _coders = ByteLevel(open(path(BYTE_LEVEL), "rb").read()), Pieces(open(path(PIECES), "rb").read())
-    whole = [coder.encode(text) if text else [] for coder in coders]
-    if any(b"".join(c.pieces[i] for i in own) != (" " + text).encode() for c, own in zip(coders, whole)):
-        whole = [[], []]
-    words = Words(coders)
-    assert words._by_word
-    assert [ids.tolist() for ids in words.encode(text)] == whole
+        assert ours.encode(text).tolist() == other.encode(" " + text).ids
 
 
 @settings(deadline=None)
