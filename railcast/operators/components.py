@@ -15,9 +15,9 @@ rounds; long chains (stations along a railway) need no round per hop.
 Each round's edges are checkpointed to the session's reliable checkpoint
 folder, which cuts the lineage and lets a lost executor recompute one round
 only.  Only a convergence flag reaches the driver.  Neighbourhood minima
-are aggregated map-side first; the join that fans a hub's minimum out to
-its many neighbours is a many-to-one equi-join whose hot key AQE's
-skew-join handling splits.
+are aggregated map-side first; the join that brings a hub's minimum to its
+many neighbours is not split, so all edges of one hub meet in one task
+unless Spark broadcasts the minima.
 """
 
 from __future__ import annotations

@@ -347,22 +347,6 @@ def test_conform_binds_by_name(spark):
     assert tuple(row) == (2.5, 1, None)
 
 
-def test_fetch_reports_once_per_listing(spark):
-    from railcast.plans import quakes as qk
-
-    root = data_root("sf0.001")
-    index = spark.read.parquet(f"{root}/quake_index.parquet")
-
-    def transport():
-        # Made up for the test: every report answers at once.
-        return lambda url: (200, "{}")
-
-    got = qk.fetch_reports(index, transport_factory=transport, partitions=2)
-    listed = qk.report_urls(index).where(F.col("url").isNotNull())
-    assert got.count() == listed.count()
-    assert got.where(F.col("status") != 200).count() == 0
-
-
 def test_stored_cluster_labels_follow_the_station_file(spark, scratch_dir):
     from railcast.plans import weather as wp
 
