@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.geo import haversine_km
-from railcast.operators.components import connected_components
-from railcast.operators.numbering import dense_number
-from railcast.operators.radius_join import radius_pairs
+from railcast.operators.keyed_values import with_values
+from railcast.operators.numbering import row_positions
+from railcast.operators.radius_components import cube, cube_components
 
 #: Linking radius of the station clusters, in km.
 CLUSTER_RADIUS_KM = 6.0
@@ -31,25 +31,19 @@ def cluster_labels(
 ) -> DataFrame:
     """``(id_col, cluster)`` for stations with both coordinates.
 
-    Stations at the same position are always linked (0 km), so the graph
-    is built over distinct positions, each named by its smallest station
-    id: a stack of co-located stations costs one vertex and no pairs.  The
-    smallest id of a position component is then the smallest station id of
-    the cluster.
+    Links are sought between cubes of stations, not between stations, so a
+    dense area costs no more than its number of positions.
     """
     located = stations.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(id_col), F.col(lat).cast("double").alias(lat), F.col(lon).cast("double").alias(lon)
     )
-    positions = located.groupBy(lat, lon).agg(F.min(id_col).alias(id_col))
-    pairs = radius_pairs(positions, radius_km, id_col, lat, lon)
-    comps = connected_components(positions.select(F.col(id_col).alias("id")), pairs)
-    numbers = dense_number(comps, "component", "cluster")
-    position_cluster = (
-        positions.join(comps.withColumnRenamed("id", id_col), id_col)
-        .join(numbers, "component")
-        .select(lat, lon, "cluster")
-    )
-    return located.join(position_cluster, [lat, lon]).select(id_col, "cluster")
+    in_cube = located.select(id_col, cube(lat, lon, radius_km).alias("cube"))
+    components = cube_components(located.select(lat, lon).distinct(), radius_km, lat, lon)
+    smallest = in_cube.groupBy("cube").agg(F.min(id_col).alias("first"))
+    joined = smallest.join(components.withColumnRenamed("id", "cube"), "cube").checkpoint()
+    clusters = joined.groupBy("component").agg(F.min("first").alias("first"))
+    numbers = row_positions(clusters, [F.col("first").asc()], "cluster")
+    return in_cube.join(joined.join(numbers, "component").select("cube", "cluster"), "cube").select(id_col, "cluster")
 
 
 def cluster_stations(
@@ -96,7 +90,7 @@ def cluster_reach(clustered: DataFrame, id_col: str = "station_id", lat: str = "
     )
     members = clustered.where(F.col("cluster").isNotNull())
     return (
-        members.join(reps, "cluster")
+        with_values(members.select("cluster", id_col, lat, lon), reps, "cluster", id_col)
         .groupBy("cluster")
         .agg(
             F.count(F.lit(1)).alias("stations"),

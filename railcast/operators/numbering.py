@@ -1,10 +1,8 @@
 """Distributed global numbering without a single-partition window.
 
-Rows are split into balanced ranges by approximate quantiles of a numeric
-range key (only a handful of boundary values reach the driver), each range
-numbers its rows locally, and a per-range offset (one row per range) turns
-local numbers into global ones.  The range key must be monotone in the sort
-order, so the result equals a global ``row_number() - 1``.
+Rows are sorted by range partitions, so a row's position is its place within
+its partition plus the number of rows in the partitions before it.  Only that
+prefix sum, over one count per partition, runs in one task.
 """
 
 from __future__ import annotations
@@ -14,61 +12,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railcast.session import checkpoint_dir
 
-def _ranges(spark) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+#: ``monotonically_increasing_id`` keeps the partition above this many bits and
+#: the place within it below them.
+_PLACE_BITS = 33
 
 
-def row_positions(
-    df: DataFrame,
-    range_key: Column,
-    order: Sequence[Column],
-    out: str,
-    ranges: int | None = None,
-    sample: DataFrame | None = None,
-) -> DataFrame:
+def row_positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """``df`` plus ``out``: the 0-based position of each row in ``order``.
 
-    ``range_key`` is a non-NULL numeric expression that never decreases
-    along ``order``; it only decides how rows are split into ranges.
-    Range boundaries are approximate quantiles of ``_rk`` in ``sample``
-    (default: ``df`` with the key added); any monotone split is exact, the
-    sample only affects balance.
+    Rows that ``order`` does not tell apart share a partition, so it should end
+    with a key that is nearly unique.  The sorted rows are checkpointed: counts
+    and places have to come from the same partitions.
     """
-    spark = df.sparkSession
-    n = ranges or _ranges(spark)
-    keyed = df.withColumn("_rk", range_key.cast("double"))
-    probs = [i / n for i in range(1, n)]
-    source = sample if sample is not None else keyed
-    bounds = sorted(set(source.approxQuantile("_rk", probs, 0.001))) if probs else []
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col("_rk")))
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    checkpoint_dir(df.sparkSession)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ordered.withColumn("_id", F.monotonically_increasing_id()).checkpoint().select(
+        *df.columns,
+        F.shiftright("_id", _PLACE_BITS).alias("_part"),
+        F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("_place"),
     )
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    # One row for each partition, however large the table.
+    return placed.join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + F.col("_place")).alias(out)
     )
-    return local.join(offsets, "_bucket").withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_rk", "_bucket", "_local", "_offset")
 
 
-def dense_number(df: DataFrame, key: str, out: str, ranges: int | None = None) -> DataFrame:
-    """``(key, out)`` for each distinct non-NULL ``key`` (numeric): ``out`` is
-    the key's 0-based position in ascending order."""
-    present = df.select(F.col(key)).where(F.col(key).isNotNull())
-    keys = present.distinct()
-    # Quantiles of the raw column avoid a separate pass over the distinct
-    # keys; they are weighted by repeats, which only shifts the balance.
-    sample = present.select(F.col(key).cast("double").alias("_rk"))
-    return row_positions(keys, F.col(key), [F.col(key)], out, ranges, sample)
+def dense_number(df: DataFrame, key: str, out: str) -> DataFrame:
+    """``(key, out)`` for each distinct non-NULL ``key``: ``out`` is the key's
+    0-based position in ascending order."""
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return row_positions(keys, [F.col(key).asc()], out)

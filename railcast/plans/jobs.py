@@ -85,29 +85,10 @@ def cluster_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_by_cluster(spark: SparkSession, root: str) -> DataFrame:
-    """Stations numbered in order of (cluster, station_id), NULL clusters last.
-
-    Positions come from the distributed numbering, not a single-partition
-    window.  Its range key orders rows like (cluster, station_id): the
-    cluster label plus the station id scaled into [0, 1), so one large
-    cluster is still split over several ranges.
-    """
+    """Stations numbered in order of (cluster, station_id), NULL clusters last."""
     c = wp.clustered_stations(spark, root).select("station_id", "cluster")
-    bounds = c.agg(
-        F.min("station_id").alias("lo"),
-        F.max("station_id").alias("hi"),
-        F.max("cluster").alias("top"),
-    ).first()
-    lo, hi, top = bounds["lo"] or 0, bounds["hi"] or 0, bounds["top"] or 0
-    within = (F.col("station_id") - F.lit(lo)).cast("double") / F.lit(float(hi - lo + 1))
-    label = F.coalesce(F.col("cluster"), F.lit(top + 1)).cast("double")
-    ranked = row_positions(
-        c,
-        label + within,
-        [F.col("cluster").asc_nulls_last(), F.col("station_id").asc()],
-        "position",
-    )
-    return ranked.select("station_id", "cluster", "position")
+    order = [F.col("cluster").asc_nulls_last(), F.col("station_id").asc()]
+    return row_positions(c, order, "position")
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:

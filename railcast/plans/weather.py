@@ -25,6 +25,7 @@ from railcast.functions import geo
 from railcast.functions import json as js
 from railcast.functions import weather as wx
 from railcast.operators import clustering
+from railcast.operators.keyed_values import with_values
 from railcast.operators.latest import latest_by
 from railcast.session import state_path, use_utc
 from railcast.sources import sinks
@@ -226,15 +227,14 @@ def append_readings(responses: DataFrame, target: str) -> DataFrame:
 def weather_raw(clustered: DataFrame, readings: DataFrame) -> DataFrame:
     """Every station with its cluster and its cluster's shared reading,
     bound to the declared weather schema."""
-    return conform(clustered.join(readings, "cluster", "left"), schemas.WEATHER)
+    return conform(with_values(clustered, readings, "cluster", "station_id"), schemas.WEATHER)
 
 
 def weather_silver(raw: DataFrame) -> DataFrame:
     """Raw weather plus the mean latitude/longitude of each station's cluster
-    (NULL for a NULL cluster).  The means are pre-aggregated per cluster and
-    joined back, so one large cluster never lands in one task."""
+    (NULL for a NULL cluster)."""
     cents = clustering.centroids(raw)
-    return raw.join(cents, "cluster", "left").select(
+    return with_values(raw, cents, "cluster", "station_id").select(
         *[f.name for f in schemas.WEATHER.fields], "clusterLatitude", "clusterLongitude"
     )
 

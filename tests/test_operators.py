@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions import geo
 from railcast.functions import quake as qf
-from railcast.operators import components, numbering, point_in_polygon, radius_join
+from railcast.operators import components, numbering, point_in_polygon, radius_components, radius_join
 from railcast.operators.clustering import cluster_stations
 from railcast.operators.flatten import walk, parse_document
 from railcast.operators.latest import latest_by
@@ -61,6 +61,39 @@ def test_cluster_edge_cases(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 1, 4: 0, 5: 2, 6: 2, 7: 3, 8: 3, 9: None}
 
 
+@pytest.mark.parametrize("comparisons", [0, 32])
+def test_clusters_match_brute_force(spark, monkeypatch, comparisons):
+    monkeypatch.setattr(radius_components, "COMPARISONS_PER_POINT", comparisons)
+    rng = random.Random(13)
+    centres = [(35.0, 139.0), (0.0, 179.98), (89.97, 0.0), (-33.0, -70.0)]
+    pts = []
+    for i in range(500):
+        lat, lon = centres[i % 4]
+        pts.append((i, min(90.0, lat + rng.uniform(-0.3, 0.3)), (lon + rng.uniform(-0.4, 0.4) + 180) % 360 - 180))
+    # Two rows of stations whose ends are just within, or just beyond, the radius.
+    for n, gap in enumerate((5.9999, 6.0001)):
+        for i in range(20):
+            pts.append((1000 + 100 * n + i, 10.0 * n, 0.001 * i))
+            pts.append((1050 + 100 * n + i, 10.0 * n + math.degrees(gap / 6371.0088), 0.001 * i))
+    edges = [(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and haversine(*a[1:], *b[1:]) <= 6.0]
+    roots = union_find([p[0] for p in pts], edges)
+    number = {root: n for n, root in enumerate(sorted(set(roots.values())))}
+    df = spark.createDataFrame(pts, "station_id long, latitude double, longitude double")
+    got = {r.station_id: r.cluster for r in cluster_stations(df).collect()}
+    assert got == {i: number[root] for i, root in roots.items()}
+
+
+def test_dense_city_is_clustered_without_its_pairs(spark):
+    # 100,000 stations within 0.3 degrees, and as many beyond a gap of 6.7 km:
+    # about a billion pairs are within the radius.
+    place = F.when(F.col("id") % 2 == 0, F.rand(1) * 0.3).otherwise(0.36 + F.rand(2) * 0.3)
+    df = spark.range(200_000).select(
+        F.col("id").alias("station_id"), (F.lit(35) + place).alias("latitude"), (F.lit(139) + F.rand(3) * 0.3).alias("longitude")
+    )
+    sides = cluster_stations(df).groupBy("cluster").agg(F.count("*").alias("n"), F.countDistinct(F.col("station_id") % 2).alias("s"))
+    assert sorted(map(tuple, sides.collect())) == [(0, 100_000, 1), (1, 100_000, 1)]
+
+
 def test_radius_pairs_brute_force(spark):
     rng = random.Random(7)
     pts = []
@@ -115,7 +148,7 @@ def test_components_fail_clearly(spark):
 def test_dense_number_matches_rank(spark):
     keys = [random.Random(5).randrange(10**12) for _ in range(300)] + [None, 17, 17]
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = {r.k: r.n for r in numbering.dense_number(df, "k", "n", ranges=7).collect()}
+    got = {r.k: r.n for r in numbering.dense_number(df.repartition(7), "k", "n").collect()}
     distinct = sorted({k for k in keys if k is not None})
     assert got == {k: i for i, k in enumerate(distinct)}
 
