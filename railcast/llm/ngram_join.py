@@ -236,21 +236,22 @@ def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(rest)
 
 
-def _stars(buckets: DataFrame, turn: int) -> DataFrame:
+def _stars(buckets: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
     """Candidate pairs of each class and one of the largest group in its bucket,
     among those of its size."""
-    pick = F.min_by(F.struct("member", "size", "bits"), F.xxhash64("member", F.when(F.lit(turn > 0), F.col("key")), F.lit(turn)))
+    pick = F.min_by("member", F.xxhash64("member", F.when(F.lit(turn > 0), F.col("key")), F.lit(turn)))
     groups = buckets.groupBy("key", "band", "grp").agg(F.count(F.lit(1)).alias("n"), pick.alias("pick"))
     leads = groups.groupBy("key", "band").agg(F.max_by(F.struct("grp", "pick"), F.struct("n", "grp")).alias("lead"), F.count(F.lit(1)).alias("groups"))
     pairs = buckets.join(leads.where("groups > 1"), ["key", "band"]).where("grp != lead.grp")
-    named = pairs.selectExpr(
-        "member AS a", "size AS size_a", "bits AS bits_a", "lead.pick.member AS b", "lead.pick.size AS size_b", "lead.pick.bits AS bits_b"
-    )
+    # Classes meet in many buckets, so their signatures join the distinct pairs only.
+    named = pairs.selectExpr("member AS a", "lead.pick AS b").distinct()
+    for side in ("a", "b"):
+        named = named.join(signatures.selectExpr(f"member AS {side}", f"size AS size_{side}", f"bits AS bits_{side}"), side)
     kind = buckets.schema["member"].dataType.simpleString()
-    return named.dropDuplicates(["a", "b"]).mapInArrow(_near, f"a {kind}, b {kind}")
+    return named.mapInArrow(_near, f"a {kind}, b {kind}")
 
 
-def _tiles(buckets: DataFrame) -> DataFrame:
+def _tiles(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
     """Candidate pairs of the buckets that hold several groups.
 
     A bucket of more than :data:`BLOCK` classes is dealt out to blocks, and each
@@ -261,8 +262,8 @@ def _tiles(buckets: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("member"), F.col("blocks"))
     dealt = buckets.join(several, "key").select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tiles = dealt.select(
-        "key", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "member", "size", "grp", "bits"
-    )
+        "key", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "member", "grp"
+    ).join(signatures, "member")
     order = ["key", "left", "right"]
     kind = buckets.schema["member"].dataType.simpleString()
     return tiles.repartition(*order).sortWithinPartitions(*order, "size").mapInArrow(_tiled, f"a {kind}, b {kind}")
@@ -287,28 +288,36 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     levels = context.broadcast(frequencies(texts, width))
     schema = f"id {kind}, print binary, n_shingles bigint, keys array<bigint>, bits binary"
     index = Stored(texts.mapInArrow(_indexed(width, levels), schema), "shingle-index").read()
+    levels.destroy()
     picked = (F.any_value(name).alias(to) for name, to in (("n_shingles", "size"), ("keys", "keys"), ("bits", "bits")))
     with_words = index.where("id IS NOT NULL AND n_shingles > 0")
     classes = Stored(with_words.groupBy("print").agg(F.min("id").alias("member"), *picked), "equal-sets").read()
 
     keys = classes.select("member", "size", F.explode("keys").alias("key"))
-    shared = Stored(keys.selectExpr("*", "count(1) OVER (PARTITION BY key) AS n").where("n > 1").drop("n"), "shared-keys").read()
+    in_several = Stored(keys.selectExpr("*", "count(1) OVER (PARTITION BY key) AS n").where("n > 1").drop("n"), "shared-keys")
+    shared = in_several.read()
     contents = [F.bit_xor(F.xxhash64("member", F.lit(seed))).alias(f"content_{seed}") for seed in (1, 2)]
     distinct = shared.groupBy("key").agg(*contents).groupBy("content_1", "content_2").agg(F.min("key").alias("key"))
-    banded = shared.join(distinct.select("key"), "key").join(classes.select("member", "bits"), "member")
+    signatures = classes.select("member", "size", "bits")
     # Sizes within a band differ by less than a quarter.
     band = F.floor(F.log("size") / float(np.log(100 / SIMILAR)))
-    buckets = Stored(banded.withColumn("band", band), "buckets").read()
+    buckets = Stored(shared.join(distinct.select("key"), "key").withColumn("band", band), "buckets").read()
+    in_several.drop()
     slotted = texts.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SLOTS))).where("id IS NOT NULL")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the possible pairs ``(a, b)`` that are links."""
-        pairs = Stored(pairs, "possible-pairs").read()
+        possible = Stored(pairs, "possible-pairs")
+        pairs = possible.read()
         wanted = context.broadcast(_wanted(pairs.select(F.col("a").alias("id")).union(pairs.select("b"))))
-        sets = Stored(slotted.mapInArrow(_sets(width, wanted), f"id {kind}, shingles binary"), "shingle-sets").read()
+        sets = Stored(slotted.mapInArrow(_sets(width, wanted), f"id {kind}, shingles binary"), "shingle-sets")
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        return Stored(pairs.mapInArrow(_similar, f"a {kind}, b {kind}"), "similar-pairs").read()
+            pairs = pairs.join(sets.read().select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        similar = Stored(pairs.mapInArrow(_similar, f"a {kind}, b {kind}"), "similar-pairs").read()
+        wanted.destroy()
+        sets.drop()
+        possible.drop()
+        return similar
 
     def grouped(links: DataFrame) -> DataFrame:
         ends = links.select(F.col("a").alias("member")).union(links.select("b"))
@@ -317,7 +326,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     links: DataFrame | None = None
     rows = buckets.withColumn("grp", F.col("member"))
     for turn in range(ROUNDS + 1):
-        pairs = _stars(rows, turn) if turn < ROUNDS else _tiles(rows).distinct()
+        pairs = _stars(rows, signatures, turn) if turn < ROUNDS else _tiles(rows, signatures).distinct()
         fresh = confirmed(pairs)
         links = links.union(fresh) if links else fresh
         labels = grouped(links)
