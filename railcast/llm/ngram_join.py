@@ -323,12 +323,13 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         ends = links.select(F.col("a").alias("member")).union(links.select("b"))
         return Stored(connected_components(ends, links, "member", "a", "b"), "similar-groups").read()
 
-    links: DataFrame | None = None
+    labels: DataFrame | None = None
     rows = buckets.withColumn("grp", F.col("member"))
     for turn in range(ROUNDS + 1):
         pairs = _stars(rows, signatures, turn) if turn < ROUNDS else _tiles(rows, signatures).distinct()
-        fresh = confirmed(pairs)
-        links = links.union(fresh) if links else fresh
+        links = confirmed(pairs)
+        if labels is not None:  # the groups so far stand for their links
+            links = links.union(labels.where("member != component").select("member", "component"))
         labels = grouped(links)
         rows = buckets.join(labels, "member", "left").withColumn("grp", F.coalesce("component", "member")).drop("component")
 
