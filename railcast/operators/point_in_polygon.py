@@ -46,12 +46,11 @@ def _band(y) -> F.Column:
     return F.floor(y / F.lit(BAND_DEGREES)).cast("bigint")
 
 
-def points_inside(
-    points: DataFrame, edges: DataFrame, lat: str = "lat", lon: str = "lon"
-) -> DataFrame:
-    """Distinct ``(lat, lon)`` positions of ``points`` inside the area whose
-    ring edges are ``edges`` (even-odd rule)."""
+def areas_around(points: DataFrame, edges: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """``lat``, ``lon`` and ``area_id`` for each distinct position of ``points`` and
+    each area that it is inside of (even-odd rule over the area's ring edges)."""
     banded_edges = edges.where(F.col("y1") != F.col("y2")).select(
+        "area_id",
         "y1",
         "x1",
         "y2",
@@ -73,9 +72,13 @@ def points_inside(
     crossings = (
         banded_pts.join(banded_edges, "band")
         .where(straddles & (F.col("px") < x_cross))
-        .groupBy("py", "px")
+        .groupBy("py", "px", "area_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return crossings.where(F.col("n") % 2 == 1).select(
-        F.col("py").alias(lat), F.col("px").alias(lon)
-    )
+    return crossings.where(F.col("n") % 2 == 1).select(F.col("py").alias(lat), F.col("px").alias(lon), "area_id")
+
+
+def points_inside(points: DataFrame, edges: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Distinct ``(lat, lon)`` positions of ``points`` inside the area whose
+    ring edges are ``edges`` (even-odd rule)."""
+    return areas_around(points, edges.withColumn("area_id", F.lit(0)), lat, lon).drop("area_id")

@@ -26,7 +26,7 @@ def located_events(accepted: DataFrame) -> DataFrame:
         & F.col("longitude").between(-180, 180)
         & F.col("depth").isNotNull()
     )
-    return latest_by(facts, ["event_id"], ["report_time", "fetch_id"], ["latitude", "longitude", "originTime"])
+    return latest_by(facts, ["event_id"], ["report_time", "fetch_id"], ["latitude", "longitude", "originTime", "magnitude"])
 
 
 def quake_station_conditions(spark: SparkSession, root: str, radius_km: float) -> DataFrame:

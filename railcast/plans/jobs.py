@@ -20,11 +20,14 @@ from railcast.functions import quake as qf
 from railcast.functions import weather as wx
 from railcast.operators import clustering
 from railcast.operators.numbering import row_positions
+from railcast.operators.lookup_points import lookup_plan
 from railcast.operators.response_cache import cached_lookup as lookup_responses
 from railcast.operators.radius_join import radius_pairs as _radius_pairs
 from railcast.plans import conditions
 from railcast.plans import quakes as qk
+from railcast.plans import seismicity
 from railcast.plans import snapshots as sn
+from railcast.plans import station_series
 from railcast.plans import stations as osm
 from railcast.plans import weather as wp
 from railcast.session import state_path, use_utc
@@ -34,6 +37,10 @@ from railcast.streaming import jobs as stream_jobs
 
 #: Default search radius around an epicentre, in km.
 NEAR_QUAKE_RADIUS_KM = 50.0
+#: Earthquakes at most this far apart, in km and days, belong to one sequence.
+SEQUENCE_RADIUS_KM, SEQUENCE_DAYS = 30.0, 7
+#: How far, in km, a reading tells the temperature around its station.
+TEMPERATURE_RADIUS_KM = 50.0
 
 
 def _digest(root: str) -> str:
@@ -103,6 +110,12 @@ def weather_requests(spark: SparkSession, root: str, base: str = wx.WEATHER_API_
     return wp.weather_requests(wp.clustered_stations(spark, root), base)
 
 
+def weather_lookup_plan(spark: SparkSession, root: str, radius_km: float = clustering.CLUSTER_RADIUS_KM) -> DataFrame:
+    """The station whose lookup serves each station, never over ``radius_km``
+    away, also on long chains of stations."""
+    return lookup_plan(wp.stations(spark, root), radius_km, "station_id")
+
+
 def project_readings(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     c = wp.clustered_stations(spark, root)
     responses = read_table(spark, root, "weather_responses")
@@ -303,6 +316,24 @@ def quake_station_conditions(spark: SparkSession, root: str, radius_km: float =
     return conditions.quake_station_conditions(spark, root, radius_km)
 
 
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    """Each located earthquake once, as a stored table."""
+    return sinks.materialize_table(conditions.located_events(_accepted(spark, root)), "located_events")
+
+
+def aftershock_sequences(
+    spark: SparkSession, root: str, radius_km: float = SEQUENCE_RADIUS_KM, days: float = SEQUENCE_DAYS
+) -> DataFrame:
+    """Earthquakes grouped into sequences, with the main shock of each."""
+    return seismicity.aftershock_sequences(_events(spark, root), radius_km, days)
+
+
+def regional_bulletin(spark: SparkSession, root: str) -> DataFrame:
+    """Weather and earthquakes of each region, day by day."""
+    events = _events(spark, root)
+    return seismicity.regional_bulletin(read_table(spark, root, "boundaries"), sn.weather_history(spark, root), events)
+
+
 def flatten_reports(spark: SparkSession, root: str) -> DataFrame:
     return qk.flatten_reports(_accepted(spark, root))
 
@@ -445,6 +476,22 @@ def station_weather_trend(spark: SparkSession, root: str) -> DataFrame:
     return sn.monthly_station_trend(sn.weather_history(spark, root))
 
 
+def repaired_weather_history(spark: SparkSession, root: str, database: str = sinks.DEFAULT_DATABASE) -> DataFrame:
+    """The snapshot history with lost measures restored, written as the table
+    ``repaired_weather``.  The snapshots stay as they are."""
+    return sinks.materialize_table(station_series.repaired_history(sn.weather_history(spark, root)), "repaired_weather", database)
+
+
+def daily_station_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperatures of each station, with the gaps between runs filled."""
+    return station_series.daily_temperature(sn.weather_history(spark, root))
+
+
+def temperature_map(spark: SparkSession, root: str, radius_km: float = TEMPERATURE_RADIUS_KM) -> DataFrame:
+    """Temperatures between the stations, on a grid, for each run."""
+    return station_series.temperature_map(sn.weather_history(spark, root), radius_km)
+
+
 def cluster_lookup_savings(spark: SparkSession, root: str) -> DataFrame:
     return sn.lookup_savings(sn.weather_history(spark, root))
 

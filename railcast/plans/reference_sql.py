@@ -473,3 +473,94 @@ SELECT event_id, station_id, km, originTime, fetched_at, temperature_2m, precipi
                                        ORDER BY ok.fetched_at DESC NULLS LAST, ok.response_id DESC) AS rn
   FROM near n LEFT JOIN ok ON ok.req_latitude = n.lat_dec AND ok.req_longitude = n.lon_dec AND ok.fetched_at <= n.originTime
 ) WHERE rn = 1"""
+
+# Each earthquake by its latest report with a place and a time.
+_EVENTS = f"""{_FACTS}, events AS (
+  SELECT event_id, latitude, longitude, originTime, CASE WHEN NOT isnan(magnitude) THEN magnitude END AS magnitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY report_time DESC NULLS LAST, fetch_id DESC) AS rn FROM facts
+    WHERE event_id IS NOT NULL AND originTime IS NOT NULL AND depth IS NOT NULL
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) WHERE rn = 1
+)"""
+
+AFTERSHOCK_SEQUENCES_SQL = f"""WITH RECURSIVE {_EVENTS}, linked AS (
+  SELECT a.event_id AS src, b.event_id AS dst FROM events a JOIN events b
+  ON abs(epoch_us(a.originTime) - epoch_us(b.originTime)) <= 7 * 86400000000
+  AND {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 30
+), reach(src, dst) AS (
+  SELECT src, dst FROM linked
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN linked l ON l.src = r.dst
+)
+SELECT e.event_id, e.originTime, count(*) AS events,
+       first(m.event_id ORDER BY m.magnitude DESC NULLS LAST, m.originTime, m.event_id) AS main_event_id
+FROM events e JOIN reach r ON r.src = e.event_id JOIN events m ON m.event_id = r.dst GROUP BY e.event_id, e.originTime"""
+
+REGIONAL_BULLETIN_SQL = f"""WITH {_EVENTS}, regions AS (
+  SELECT area_id, tags['name'] AS name, unnest(rings) AS ring FROM boundaries WHERE tags['admin_level'] = '4'
+), edges AS (
+  SELECT area_id, ring.points[i].lat AS y1, ring.points[i].lon AS x1, ring.points[i + 1].lat AS y2, ring.points[i + 1].lon AS x2
+  FROM regions, range(1, len(ring.points)) t(i)
+), readings AS (
+  SELECT CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon, CAST(timezone('UTC', timestamp) AS DATE) AS day, temperature_2m
+  FROM weather_snapshots WHERE temperature_2m IS NOT NULL AND NOT {isnan_sql('temperature_2m')}
+), places AS (
+  SELECT DISTINCT lat, lon FROM readings UNION SELECT DISTINCT latitude, longitude FROM events
+), inside AS (
+  SELECT area_id, lat, lon FROM places, edges
+  WHERE (y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)
+  GROUP BY ALL HAVING count(*) % 2 = 1
+), found AS (
+  SELECT area_id, day, lat, lon, temperature_2m, NULL AS event_id, NULL AS magnitude FROM inside JOIN readings USING (lat, lon)
+  UNION ALL
+  SELECT area_id, CAST(originTime AS DATE), NULL, NULL, NULL, event_id, magnitude
+  FROM inside JOIN events ON latitude = lat AND longitude = lon
+)
+SELECT area_id, day, (SELECT any_value(name) FROM regions r WHERE r.area_id = found.area_id) AS name,
+       count(DISTINCT CASE WHEN lat IS NOT NULL THEN (lat, lon) END) AS stations, min(temperature_2m), max(temperature_2m),
+       count(event_id) AS quakes, max(magnitude) FROM found GROUP BY area_id, day"""
+
+_LARGEST = "max(CASE WHEN NOT " + isnan_sql("{0}") + " THEN {0} END)"
+_ALL_MEASURES = ["temperature_2m", "is_day", "precipitation", "wind_speed_10m", "wind_direction_10m"]
+
+REPAIRED_HISTORY_SQL = f"""WITH shared AS (
+  SELECT run_id, cluster, {", ".join(f"{_LARGEST.format(m)} AS {m}" for m in _ALL_MEASURES)} FROM weather_snapshots GROUP BY ALL
+), own AS (
+  SELECT run_id, name, latitude, longitude, cluster, {", ".join(f"{_LARGEST.format(m)} AS {m}" for m in _ALL_MEASURES)},
+         max(timezone('UTC', timestamp)) AS timestamp FROM weather_snapshots GROUP BY run_id, name, latitude, longitude, cluster
+)
+SELECT o.run_id, o.name, o.latitude, o.longitude, o.cluster, {", ".join(f"coalesce(o.{m}, s.{m})" for m in _ALL_MEASURES)}, o.timestamp
+FROM own o LEFT JOIN shared s ON s.run_id = o.run_id AND s.cluster = o.cluster"""
+
+_FINITE_TEMPERATURE = f"temperature_2m IS NOT NULL AND NOT {isnan_sql('temperature_2m')} AND abs(temperature_2m) < CAST('inf' AS DOUBLE)"
+
+# Every calendar day looks for the measured days around it.
+DAILY_TEMPERATURE_SQL = f"""WITH measured AS (
+  SELECT latitude, longitude, CAST(read_at AS DATE) AS day, avg(temperature_2m) AS t FROM (
+    SELECT DISTINCT latitude, longitude, timezone('UTC', timestamp) AS read_at, temperature_2m FROM weather_snapshots
+    WHERE {_FINITE_TEMPERATURE} AND timestamp IS NOT NULL) GROUP BY ALL
+), calendar AS (
+  SELECT latitude, longitude, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM measured GROUP BY latitude, longitude
+), around AS (
+  SELECT c.latitude, c.longitude, c.day, max(m.day) FILTER (m.day <= c.day) AS low, min(m.day) FILTER (m.day >= c.day) AS high
+  FROM calendar c JOIN measured m USING (latitude, longitude) GROUP BY ALL
+)
+SELECT a.latitude, a.longitude, a.day, a.low = a.high AS measured,
+       CASE WHEN a.low = a.high THEN b.t ELSE b.t + (e.t - b.t) * (a.day - a.low) / (a.high - a.low) END AS temperature
+FROM around a JOIN measured b ON b.latitude = a.latitude AND b.longitude = a.longitude AND b.day = a.low
+JOIN measured e ON e.latitude = a.latitude AND e.longitude = a.longitude AND e.day = a.high"""
+
+_TO_GRID_POINT = haversine_sql("p.lat", "p.lon", "(r / 10.0::DOUBLE)", "(c / 10.0::DOUBLE)")
+
+# Distances to all grid points in a wide box around each position.
+TEMPERATURE_MAP_SQL = f"""WITH readings AS (
+  SELECT DISTINCT run_id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon, temperature_2m AS t
+  FROM weather_snapshots WHERE {_FINITE_TEMPERATURE}
+), near AS (
+  SELECT lat, lon, r, c, {_TO_GRID_POINT} AS km
+  FROM (SELECT DISTINCT lat, lon FROM readings) p,
+       LATERAL (SELECT unnest(range(CAST(floor(p.lat * 10) AS BIGINT) - 6, CAST(floor(p.lat * 10) AS BIGINT) + 8)) AS r) rows,
+       LATERAL (SELECT unnest(range(CAST(floor(p.lon * 10) AS BIGINT) - 15, CAST(floor(p.lon * 10) AS BIGINT) + 17)) AS c) cols
+)
+SELECT run_id, r, c, count(*), coalesce(avg(t) FILTER (km <= 0.001), sum(t / (km * km)) / sum(1 / (km * km)))
+FROM readings JOIN near USING (lat, lon) WHERE km <= 50 GROUP BY run_id, r, c"""

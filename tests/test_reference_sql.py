@@ -54,6 +54,11 @@ CASES = {
     "weather_history_backfill": (jobs.weather_history_backfill, R.WEATHER_BACKFILL_SQL),
     "quake_station_conditions": (jobs.quake_station_conditions, R.QUAKE_STATION_CONDITIONS_SQL),
     "quake_swarm_activity": (jobs.quake_swarm_activity, R.QUAKE_SWARM_ACTIVITY_SQL),
+    "aftershock_sequences": (jobs.aftershock_sequences, R.AFTERSHOCK_SEQUENCES_SQL),
+    "regional_bulletin": (jobs.regional_bulletin, R.REGIONAL_BULLETIN_SQL),
+    "repaired_weather_history": (jobs.repaired_weather_history, R.REPAIRED_HISTORY_SQL),
+    "daily_station_temperature": (jobs.daily_station_temperature, R.DAILY_TEMPERATURE_SQL),
+    "temperature_map": (jobs.temperature_map, R.TEMPERATURE_MAP_SQL),
 }
 
 
