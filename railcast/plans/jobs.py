@@ -526,7 +526,7 @@ def quake_silver_stream(spark: SparkSession, root: str, work: str | None = None)
 
 
 def reading_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    folder = work or state_path(spark, f"reading_upsert/{_digest(root)}")
+    folder = work or state_path(spark, f"latest_readings/{_digest(root)}")
     return stream_jobs.upsert_readings_stream(
         spark, f"{root.rstrip('/')}/weather_responses*.parquet", f"{folder}/readings", f"{folder}/checkpoint"
     )

@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what ``path`` holds; none where it does not exist."""
+    p, fs = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def input_fingerprint(spark: SparkSession, path: str, *params) -> str:
     """Identity of the files under ``path`` (names, sizes, modification
     times) and of ``params``: a result stored under this key is valid as

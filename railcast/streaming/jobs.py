@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,7 @@ from railcast.plans import quakes as qk
 from railcast.functions import weather as wx
 from railcast.plans import weather as wp
 from railcast.session import use_utc
+from railcast.sources import sinks
 from railcast.sources.tables import read_weather_history
 
 QUAKE_REPORTS = T.StructType(
@@ -36,6 +39,9 @@ WEATHER_RESPONSES = T.StructType(
     ]
 )
 
+#: Parts of a table of readings.  A batch rewrites only those that it changes.
+READING_BUCKETS = 64
+
 READING_COLUMNS = [
     "req_latitude",
     "req_longitude",
@@ -108,9 +114,10 @@ def upsert_readings_stream(spark: SparkSession, source: str, target: str, checkp
 
     The latest row per position (greatest fetch time, then response id) is
     kept in the streaming aggregation state, so a late older row never
-    replaces a newer one.  Each micro-batch writes the merged state as a new
-    version folder ``target/version=<batch id>``; a replayed batch after a
-    restart rewrites only its own version, and readers take the newest.
+    replaces a newer one.  Positions are dealt over buckets, and a micro-batch
+    writes only the buckets of the positions it touches.  It becomes visible in one
+    step, by a list of all buckets' folders.  A batch that is replayed after a
+    restart finds its list and does nothing.
     """
     use_utc(spark)
     stream = _landed(spark, source, WEATHER_RESPONSES)
@@ -130,10 +137,10 @@ def upsert_readings_stream(spark: SparkSession, source: str, target: str, checkp
     flat = merged.select("req_latitude", "req_longitude", *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS[2:]])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/version={batch_id:012d}")
+        merge_readings(batch, target, batch_id)
 
     writer = (
-        flat.writeStream.outputMode("complete")
+        flat.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
@@ -141,17 +148,48 @@ def upsert_readings_stream(spark: SparkSession, source: str, target: str, checkp
     return latest_readings(spark, target)
 
 
+def _versions(target: str) -> str:
+    return f"{target.rstrip('/')}/versions"
+
+
+def _bucket_folders(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of each bucket in the newest complete version."""
+    names = sinks.folder_names(spark, _versions(target))
+    complete = [name for name in names if name.isdigit()]
+    if not complete:
+        return {}
+    rows = spark.read.parquet(f"{_versions(target)}/{max(complete)}").collect()
+    return {row.bucket: row.folder for row in rows}
+
+
+def merge_readings(changed: DataFrame, target: str, batch_id: int) -> None:
+    """Put the rows of ``changed`` in the place of those at the same positions in
+    ``target``, as version ``batch_id``; nothing happens where that exists."""
+    spark = changed.sparkSession
+    version = f"{_versions(target)}/{batch_id:012d}"
+    if sinks.path_exists(spark, version):
+        return
+    keys = READING_COLUMNS[:2]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(READING_BUCKETS)).cast("int")
+    changed = changed.select(*READING_COLUMNS, bucket.alias("bucket")).persist()
+    touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
+    folders = _bucket_folders(spark, target)
+    rows = changed
+    before = [folders[b] for b in touched if b in folders]
+    if before:
+        old = spark.read.schema(changed.drop("bucket").schema).parquet(*before).withColumn("bucket", bucket)
+        same = [old[key].eqNullSafe(changed[key]) for key in keys]
+        rows = old.join(changed, same, "left_anti").unionByName(changed)
+    written = f"{target.rstrip('/')}/buckets/{batch_id:012d}-{uuid.uuid4().hex}"
+    rows.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(written)
+    changed.unpersist()
+    folders |= {b: f"{written}/bucket={b}" for b in touched}
+    sinks.store_once(spark, version, lambda: spark.createDataFrame(list(folders.items()), "bucket int, folder string").coalesce(1))
+
+
 def latest_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version written by :func:`upsert_readings_stream`."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(conf)
-    versions = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-    )
-    if not versions:
-        raise FileNotFoundError(f"no reading version under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{versions[-1]}").select(*READING_COLUMNS)
+    """The newest complete version written by :func:`upsert_readings_stream`."""
+    folders = _bucket_folders(spark, target).values()
+    fields = [WEATHER_RESPONSES[name] for name in READING_COLUMNS[:4]]
+    schema = T.StructType(fields + [T.StructField(measure, T.DoubleType()) for measure in schemas.MEASURES])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

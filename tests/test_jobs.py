@@ -316,6 +316,29 @@ def test_reading_upsert_keeps_latest_even_when_late(spark, scratch_dir):
     assert as_bag(got.select(*cols).collect()) == as_bag(want.select(*cols).collect())
 
 
+def test_small_batch_of_readings_rewrites_few_buckets(spark, scratch_dir):
+    def readings(ids, response):
+        return spark.createDataFrame([(i,) for i in ids], "i int").selectExpr(
+            "CAST(i / 10 AS DECIMAL(9,7)) AS req_latitude", "CAST(139 AS DECIMAL(10,7)) AS req_longitude", f"CAST({response} AS BIGINT) AS response_id",
+            "timestamp '2024-01-01' AS fetched_at", *(f"CAST(i AS DOUBLE) AS {m}" for m in schemas.MEASURES),
+        )
+
+    target = os.path.join(scratch_dir, "readings")
+    assert stream_jobs.latest_readings(spark, target).count() == 0
+    stream_jobs.merge_readings(readings(range(300), 1), target, 0)
+    first = stream_jobs.latest_readings(spark, target)
+    stream_jobs.merge_readings(readings([7, 300], 2), target, 1)
+    stream_jobs.merge_readings(readings([9], 3), target, 1)  # a replayed batch changes nothing
+    newest = {int(r.temperature_2m): r.response_id for r in stream_jobs.latest_readings(spark, target).collect()}
+    assert newest == dict.fromkeys(range(300), 1) | {7: 2, 300: 2}
+    folders = sorted(os.listdir(os.path.join(target, "buckets")))
+    assert len(folders) == 2
+    rewritten = [name for name in os.listdir(os.path.join(target, "buckets", folders[1])) if name.startswith("bucket=")]
+    assert len(rewritten) <= 2
+    # Who reads the version before still finds it whole.
+    assert {r.response_id for r in first.collect()} == {1} and first.count() == 300
+
+
 def test_weather_fetch_replay_one_request_per_cluster(spark):
     root = data_root("sf0.01")
     out = jobs.weather_fetch_with_retry(spark, root)
