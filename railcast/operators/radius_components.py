@@ -92,7 +92,7 @@ def _decided(pairs: DataFrame, chord: float, sides: dict[str, float]) -> DataFra
         near = sum((p[x] - q[x]) * (p[x] - q[x]) for x in _AXES) <= chord**2 * (1 - _SLACK)
         return near & (F.abs(p["t"] - q["t"]) <= sides["t"]) if "t" in sides else near
 
-    possible = sum(gap(x) * gap(x) for x in _AXES) <= chord**2 * (1 + _SLACK)
+    possible = sum(F.pow(gap(x), F.lit(2)) for x in _AXES) <= chord**2 * (1 + _SLACK)
     if "t" in sides:
         possible &= gap("t") <= sides["t"]
     linked = F.exists("a.outer", lambda p: F.exists("b.outer", lambda q: close(p, q)))
