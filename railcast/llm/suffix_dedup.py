@@ -3,17 +3,16 @@ suffixes.
 
 Most suffixes of a corpus are unlike all others, so a first exchange finds the
 few that are worth sorting.  It cuts each text into spans: neighbouring places
-whose 50-byte strings have the same least gram, a gram being 16 bytes and the
-order that of their hashes.  Equal strings have equal least grams, so only spans
-whose gram another document has too can hold a repeat.
+whose 50-byte strings have the same least gram, a gram being 24 bytes and the
+order that of their hashes.  (Shorter grams make fewer spans, but as a corpus
+grows, common phrases make ever more documents share them.)  Equal strings have
+equal least grams, so only spans whose gram another document has too can hold a
+repeat.
 
 The suffixes at those spans, which end with their span's last string, are sorted
-into runs.  A run is exchanged front-coded: of each suffix only the length of the prefix that
-it shares with the one before, and the rest.  Equal suffixes meet in one part,
-which merges its runs with a loser tree.  The tree keeps, for each waiting
-suffix, how many bytes it is known to share with the suffix that beat it.  The
-longer shared prefix wins without a look at the bytes; only on a tie are they
-compared, and from that length on.  Spans that differ but have the same gram meet
+into runs.  A run is exchanged front-coded: of each suffix only the length of the
+prefix that it shares with the one before, and the rest.  Equal suffixes meet in
+one part, which merges its runs.  Spans that differ but have the same gram meet
 too, and are then compared string by string.  Where a gram is so common that its
 spans could overwhelm a part, each of their strings is sent as a suffix instead.
 
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from railcast.llm.words import mixed
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 #: Places in a span, at most: as many as there are grams in a string.
 SPAN = LENGTH - GRAM + 1
 #: A suffix with its span's kind and size before it and zeros after it.
@@ -44,11 +43,11 @@ WIDTH = -(-(SPAN + LENGTH) // 8) * 8
 #: and string by string with others of its gram.
 WHOLE, EACH, BOTH = 0, 1, 2
 #: Bytes of text whose spans are sorted together, and suffixes in a run.
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 23
 RUN_SUFFIXES = 1 << 19
 #: Bytes of text for each part of the exchanges.
 SPAN_PART_BYTES = 1 << 24
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 24
 #: Spans of one gram in a run beyond which all their suffixes are sorted
 #: without asking whether other runs have the gram, and spans of one gram in
 #: all runs beyond which their strings are sent one by one.
@@ -62,7 +61,7 @@ BLOCK = "part bigint, entries binary, rest binary"
 PLACE = "owner bigint, hash bigint, mark bigint"
 #: Columns of packed entries: spans, suffixes and settled places.
 SPANS = ("u4", "u4", "u2", "i8", "i8", "i4", "u1", "?", "?")
-SUFFIXES = ("u1", "i8", "i8", "i4")
+SUFFIXES = ("u1", "u1", "i8", "i8", "i4")
 PLACES = ("i8", "i8", "i8")
 
 
@@ -109,8 +108,8 @@ def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while size < 32:
         hashes = mixed(hashes[..., :-size] * FACTOR + hashes[..., size:])
         size *= 2
-        if size == GRAM:
-            least = hashes
+        if size == 16:
+            least = mixed(hashes[..., : 16 - GRAM] * FACTOR + hashes[..., GRAM - 16 :])
     strings = mixed(hashes[..., : 32 - LENGTH] * FACTOR + hashes[..., LENGTH - 32 :])
     size = 1
     while size < SPAN:
@@ -172,16 +171,16 @@ def _span_run(found: list[tuple], parts: int) -> pa.RecordBatch:
 
 def _span_runs(parts: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = [], 0
+        found, total, piece = [], 0, RUN_BYTES // 2
         for batch in batches:
             for owner, key, text in zip(*(batch.column(n) for n in ("owner", "hash", "text")), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 # A long text is cut into pieces that overlap by a string less one byte.
-                for start in range(0, len(data) - LENGTH + 1, RUN_BYTES):
-                    at, *columns = spans(data[start : start + RUN_BYTES + LENGTH - 1])
+                for start in range(0, len(data) - LENGTH + 1, piece):
+                    at, *columns = spans(data[start : start + piece + LENGTH - 1])
                     ids = (np.full(len(at), value.as_py(), np.int64) for value in (owner, key))
                     found.append((*ids, at + start, *columns))
-                    total += min(RUN_BYTES, len(data) - start)
+                    total += min(piece, len(data) - start)
                     if total >= RUN_BYTES:
                         yield _span_run(found, parts)
                         found, total = [], 0
@@ -213,6 +212,11 @@ def _worth_sorting(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
     yield owner[each], key[each], _marks(at[each], size[each], np.repeat(np.where(crowded, EACH, BOTH), grams)[each])
 
 
+def _lengths(head: np.ndarray) -> np.ndarray:
+    """Lengths of suffixes by their first byte, which they include."""
+    return (head >> 2).astype(np.int64) + LENGTH
+
+
 def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     """Front-coded blocks of sorted suffixes, and of repeats seen here."""
     owner, key, at, rows = (np.concatenate(column) for column in zip(*found, strict=True))
@@ -225,7 +229,7 @@ def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     order = np.lexsort((owner, rows.view(f"S{WIDTH}")[:, 0], part))
     owner, key, at, rows, part = (c[order] for c in (owner, key, at, rows, part))
     differs = rows[1:] != rows[:-1]
-    length = (rows[:, 0] >> 2).astype(np.int64) + LENGTH
+    length = _lengths(rows[:, 0])
     shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length[1:]))
     shared[_firsts(part)] = 0
     same = np.flatnonzero(shared < length)
@@ -235,7 +239,7 @@ def _suffix_run(found: list[tuple], parts: int) -> pa.RecordBatch:
     for own in np.split(sent, _firsts(part[sent])[1:]):
         places = np.arange(WIDTH)
         rest = rows[own][(places >= shared[own, None]) & (places < length[own, None])]
-        columns = [shared[own], owner[own], key[own], at[own]]
+        columns = [shared[own], rows[own, 0], owner[own], key[own], at[own]]
         blocks.append((int(part[own[0]]), _packed(columns, SUFFIXES), zstandard.ZstdCompressor(level=1).compress(rest.tobytes())))
     return _blocks(blocks)
 
@@ -270,84 +274,44 @@ def _suffix_runs(parts: int) -> Callable:
     return rows
 
 
-def _suffixes(block: dict) -> Iterator[tuple[int, bytes, int, int, int]]:
-    """Decode a block: shared length, suffix, owner, hash of its text, place."""
-    suffix, start, rest = b"", 0, zstandard.ZstdDecompressor().decompress(block["rest"])
-    for shared, owner, key, at in zip(*(c.tolist() for c in _unpacked(block["entries"], SUFFIXES)), strict=True):
-        end = start + LENGTH + ((suffix[0] if shared else rest[start]) >> 2) - shared
-        suffix = suffix[:shared] + rest[start:end]
-        start = end
-        yield shared, suffix, owner, key, at
-
-
-def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, bytes, int, int, int]]:
-    """Merge sorted runs with a loser tree; each suffix comes with the length
-    that it shares with the one before it.  Equal ones come by owner."""
-    count = len(runs)
-    heads = [next(run, None) for run in runs]
-    shared = [head[0] if head else -1 for head in heads]
-
-    def play(a: int, b: int) -> tuple[int, int]:
-        """Winner and loser; the loser learns what it shares with the winner."""
-        if shared[a] != shared[b]:
-            return (a, b) if shared[a] > shared[b] else (b, a)
-        if shared[a] < 0:
-            return a, b
-        x, y, k = heads[a][1], heads[b][1], shared[a]
-        end = min(len(x), len(y))  # the first byte tells the length
-        while k < end and x[k] == y[k]:
-            k += 1
-        a_first = x[k] < y[k] if k < end else heads[a][2] <= heads[b][2]
-        winner, loser = (a, b) if a_first else (b, a)
-        shared[loser] = k
-        return winner, loser
-
-    losers = [0] * count
-
-    def seed(node: int) -> int:
-        if node >= count:
-            return node - count
-        winner, losers[node] = play(seed(2 * node), seed(2 * node + 1))
-        return winner
-
-    best = seed(1) if count > 1 else 0
-    while heads[best] is not None:
-        yield (shared[best], *heads[best][1:])
-        heads[best] = next(runs[best], None)
-        shared[best] = heads[best][0] if heads[best] else -1
-        node = (best + count) // 2
-        while node:
-            best, losers[node] = play(best, losers[node])
-            node //= 2
+def _suffixes(block: dict) -> tuple[np.ndarray, ...]:
+    """Decode a block: suffixes as rows, owners, hashes of their texts, places."""
+    shared, head, *known = _unpacked(block["entries"], SUFFIXES)
+    places, shared = np.arange(WIDTH), shared[:, None]
+    own = places >= shared
+    rows = np.zeros(own.shape, np.uint8)
+    rows[own & (places < _lengths(head)[:, None])] = np.frombuffer(zstandard.ZstdDecompressor().decompress(block["rest"]), np.uint8)
+    # A shared byte stands in the last row that did not share it.
+    last = np.maximum.accumulate(np.where(own, np.arange(len(rows), dtype=np.int32)[:, None], 0), axis=0)
+    return rows[last, places], *known
 
 
 def _repeats(blocks: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
     """Suffixes, and strings of spans of one gram, that a smaller owner has too."""
-    repeats, left, suffixes, first = [], [], [], 0
-    for shared, suffix, owner, key, at in merged([_suffixes(block) for block in blocks]):
-        if shared < len(suffix):
-            first = owner
-        if owner > first:
-            repeats.append((owner, key, at << 8 | suffix[0] & 252))
-        elif suffix[0] & 3 == BOTH:
-            left.append((owner, key, at))
-            suffixes.append(suffix)
-    yield tuple(np.array(repeats, np.int64).reshape(-1, 3).T)
-    if left:
-        yield _repeated_strings(np.array(left, np.int64), suffixes)
-
-
-def _repeated_strings(spans_: np.ndarray, suffixes: list[bytes]) -> tuple[np.ndarray, ...]:
-    sizes = np.array([suffix[0] >> 2 for suffix in suffixes])
-    starts = np.cumsum(sizes + LENGTH) - sizes - LENGTH + 1
-    skip = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    view = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(suffixes), np.uint8), LENGTH)
-    strings = view[np.repeat(starts, sizes) + skip].view(f"S{LENGTH}")[:, 0]
-    owner, key, at = np.repeat(spans_, sizes, axis=0).T
-    order = np.lexsort((owner, strings))
+    rows, owner, key, at = (np.concatenate(column) for column in zip(*map(_suffixes, blocks), strict=True))
+    names = rows.view(f"S{WIDTH}")[:, 0]
+    order = np.argsort(names, kind="stable")  # merges the runs, which are sorted
+    same = _firsts(names[order])
+    least = np.minimum.reduceat(owner[order], same)
+    repeated = owner[order] > np.repeat(least, np.diff(same, append=len(order)))
+    repeat, left = order[repeated], order[~repeated]
+    yield owner[repeat], key[repeat], _marks(at[repeat], rows[repeat, 0] >> 2)
+    left = left[rows[left, 0] & 3 == BOTH]
+    if len(left):
+        yield _repeated_strings(owner[left], key[left], at[left], rows[left])
+
+
+def _repeated_strings(owner: np.ndarray, key: np.ndarray, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    sizes = (rows[:, 0] >> 2).astype(np.int64)
+    span = np.repeat(np.arange(len(rows)), sizes)
+    skip = np.arange(len(span)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    strings = np.lib.stride_tricks.sliding_window_view(rows, LENGTH, axis=1)[span, skip + 1].view(f"S{LENGTH}")[:, 0]
+    order = np.argsort(strings, kind="stable")
     same = _firsts(strings[order])
-    repeat = order[owner[order] > np.repeat(owner[order][same], np.diff(same, append=len(order)))]
-    return owner[repeat], key[repeat], _marks((at + skip)[repeat], np.ones(len(repeat)))
+    least = np.minimum.reduceat(owner[span[order]], same)
+    repeat = order[owner[span[order]] > np.repeat(least, np.diff(same, append=len(order)))]
+    own = span[repeat]
+    return owner[own], key[own], _marks(at[own] + skip[repeat], np.ones(len(repeat)))
 
 
 def _by_part(places: Callable) -> Callable:
@@ -423,11 +387,14 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     owner = F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1))
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     names = [n for n in documents.columns if n not in (text_col, "kept", "n_removed", "n_spans")]
+    sizes = documents.groupBy(owner.alias("owner")).agg(F.sum(F.length(text)).alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    size, most = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.max("rows")).first()
+    # Hashes tell the texts of one id apart; they pack badly, so are left out where ids differ.
+    key = F.xxhash64(text) if most and most > 1 else F.lit(0).cast("bigint")
     rows = documents.select(
         F.struct(*(F.col(f"`{n}`") for n in names)).alias("row"),
-        owner.alias("owner"), F.xxhash64(text).alias("hash"), text.alias("text"),
+        owner.alias("owner"), key.alias("hash"), text.alias("text"),
     )
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     worth = _exchanged(rows.where(F.length("text") >= LENGTH), _span_runs(size // SPAN_PART_BYTES + 1), _worth_sorting)
     # Both joins deal texts out alike, so Spark exchanges them once.
     tight = rows.mapInArrow(_tight, rows.schema)

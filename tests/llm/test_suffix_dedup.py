@@ -1,5 +1,7 @@
 import random
+import string
 
+import numpy as np
 import pytest
 
 from railcast.llm import suffix_dedup
@@ -63,3 +65,25 @@ def test_long_document_in_several_runs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_common_phrases_are_not_worth_sorting():
+    # Made-up texts that share nothing but a phrase of 18 letters.
+    draw = random.Random(5)
+
+    def own():
+        return "".join(draw.choices(string.ascii_lowercase, k=60))
+
+    texts = [f"{own()}the weather at sea{own()}".encode() for _ in range(200)]
+    grams = [set(suffix_dedup.spans(np.frombuffer(text, np.uint8))[2].tolist()) for text in texts]
+    assert sum(map(len, grams)) == len(set().union(*grams))
+
+
+def test_ids_that_differ_and_ids_that_repeat(spark):
+    # Made-up texts; with a second text of one id, hashes tell its texts apart.
+    draw = random.Random(9)
+    passage = "".join(draw.choices("abcdefgh", k=90))
+    rows = [(i, "".join(draw.choices("ijklmnop", k=40 + i)) + passage) for i in range(1, 5)]
+    for more in ([], [(3, "".join(draw.choices("ijklmnop", k=70))), (3, passage[5:70])]):
+        got = drop_repeated_passages(spark.createDataFrame(rows + more, "doc_id bigint, text string")).collect()
+        assert sorted((str(r.doc_id), bytes(r.kept), r.n_removed, r.n_spans) for r in got) == brute(rows + more)
