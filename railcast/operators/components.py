@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railcast.operators.keyed_values import unbroadcast
 from railcast.session import checkpoint_dir
 
 
@@ -45,14 +46,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     mins = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("m"))
     larger = both.where(F.col("u") > F.col("v"))
-    linked = larger.join(mins, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
+    linked = larger.join(unbroadcast(mins, "v"), "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
     # Repeated edges are harmless to the small-star step, which removes them.
     return _canonical(linked, "a", "b", distinct=False)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    members = edges.join(mins, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    members = edges.join(unbroadcast(mins, "hi"), "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centres = mins.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(members.unionByName(centres), "a", "b")
 
@@ -102,6 +103,6 @@ def connected_components(
         )
     ids = vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     centre = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return ids.join(centre, "id", "left").select(
+    return ids.join(unbroadcast(centre, "id"), "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "id").alias("component")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 #: A key with more rows than this, and more than one in ``HOT_SHARE`` of all
 #: rows, is split.  So at most ``HOT_SHARE`` keys are, and their list is small.
@@ -14,6 +15,16 @@ HOT_SHARE = 1000
 PARTS = 64
 
 
+def unbroadcast(table: DataFrame, key: str) -> DataFrame:
+    """``table``, to be sorted and merged when it is joined by ``key``, unless that is
+    a whole number.
+
+    Spark sets aside 64 MB of the driver's memory for each table that it broadcasts
+    by any other key, however small.  Jobs of many rounds would add these up.
+    """
+    return table if isinstance(table.schema[key].dataType, (IntegerType, LongType)) else table.hint("merge")
+
+
 def with_values(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFrame:
     """``rows`` left-joined with ``values``, which has at most one row per ``key``.
 
@@ -23,7 +34,7 @@ def with_values(rows: DataFrame, values: DataFrame, key: str, spread: str) -> Da
     """
     total = rows.count()
     if total <= HOT_ROWS:
-        return rows.join(values, key, "left")
+        return rows.join(unbroadcast(values, key), key, "left")
     hot = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.geo import chord_for_km, haversine_km, unit_vector
 from railcast.operators.components import connected_components
+from railcast.operators.keyed_values import unbroadcast
 from railcast.session import checkpoint_dir
 
 #: Open pairs of cubes are split while they would need more comparisons of
@@ -109,15 +110,17 @@ def _neighbours(boxes: DataFrame, sides: dict[str, float]) -> DataFrame:
     first = boxes.select(F.col("box").alias("a"), F.explode(steps).alias("step")).select(
         "a", F.struct(*[(F.col(f"a.cube.{x}") + F.col(f"step.{x}")).alias(x) for x in sides]).alias("cube")
     )
-    return first.join(boxes.select(F.col("box").alias("b"), F.col("box.cube").alias("cube")), "cube")
+    second = boxes.select(F.col("box").alias("b"), F.col("box.cube").alias("cube"))
+    return first.join(unbroadcast(second, "cube"), "cube")
 
 
 def _split(pairs: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each pair as the pairs of the smaller boxes within it."""
     cubes = pairs.select(F.col("a.cube").alias("in_a"), F.col("b.cube").alias("in_b"))
-    return cubes.join(boxes.select(F.col("above").alias("in_a"), F.col("box").alias("a")), "in_a").join(
-        boxes.select(F.col("above").alias("in_b"), F.col("box").alias("b")), "in_b"
-    )
+    for end in ("a", "b"):
+        smaller = boxes.select(F.col("above").alias(f"in_{end}"), F.col("box").alias(end))
+        cubes = cubes.join(unbroadcast(smaller, f"in_{end}"), f"in_{end}")
+    return cubes
 
 
 def _compared(pairs: DataFrame, points: DataFrame, sides: dict[str, float], level: int, radius_km: float) -> DataFrame:
@@ -132,7 +135,7 @@ def _compared(pairs: DataFrame, points: DataFrame, sides: dict[str, float], leve
     near = haversine_km("lat_src", "lon_src", "lat_dst", "lon_dst") <= float(radius_km)
     if "t" in sides:
         near &= F.abs(F.col("t_src") - F.col("t_dst")) <= sides["t"]
-    return cubes.join(left, "in_src").join(right, "in_dst").where(near).select("src", "dst").distinct()
+    return cubes.join(unbroadcast(left, "in_src"), "in_src").join(unbroadcast(right, "in_dst"), "in_dst").where(near).select("src", "dst").distinct()
 
 
 def _links(pairs: DataFrame) -> DataFrame:
@@ -143,7 +146,9 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs whose cubes no link connects yet."""
     ends = [labels.select(F.col("id").alias(f"home_{s}"), F.col("component").alias(f"of_{s}")) for s in ("a", "b")]
     named = pairs.select("*", F.col("a.home").alias("home_a"), F.col("b.home").alias("home_b"))
-    return named.join(ends[0], "home_a").join(ends[1], "home_b").where("of_a != of_b").select(*pairs.columns)
+    for end, key in zip(ends, ("home_a", "home_b")):
+        named = named.join(unbroadcast(end, key), key)
+    return named.where("of_a != of_b").select(*pairs.columns)
 
 
 def cube_components(

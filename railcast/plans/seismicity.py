@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.keyed_values import with_values
+from railcast.operators.keyed_values import unbroadcast, with_values
 from railcast.operators.point_in_polygon import area_edges, areas_around
 from railcast.operators.radius_components import cube, cube_components
 
@@ -33,7 +33,7 @@ def aftershock_sequences(events: DataFrame, radius_km: float, days: float) -> Da
     rank = F.struct(_magnitude().isNull().alias("unknown"), (-_magnitude()).alias("weakness"), "originTime", "event_id")
     cubes = members.groupBy("cube").agg(F.count(F.lit(1)).alias("events"), F.min(rank).alias("main"))
     linked = cube_components(events, radius_km, **near).withColumnRenamed("id", "cube")
-    parts = cubes.join(linked, "cube").checkpoint()
+    parts = cubes.join(unbroadcast(linked, "cube"), "cube").checkpoint()
     sequences = parts.groupBy("component").agg(F.sum("events").alias("events"), F.min("main").alias("main"))
     found = with_values(parts.select("cube", "component"), sequences, "component", "cube")
     found = found.select("cube", "events", F.col("main.event_id").alias("main_event_id"))

@@ -79,3 +79,14 @@ def test_sequences_match_brute_force(spark):
     rows = spark.createDataFrame(events, "event_id string, latitude double, longitude double, originTime timestamp, magnitude double")
     got = seismicity.aftershock_sequences(rows, 30.0, 7).collect()
     assert {r.event_id: (r.events, r.main_event_id) for r in got} == want and len(got) == len(want)
+
+
+def test_sequences_take_no_broadcasts_by_cube(spark):
+    # Earthquakes made up for the test: two close ones and one far away.
+    rows = spark.createDataFrame(
+        [("a", 35.0, 139.0, 4.0), ("b", 35.1, 139.1, 5.0), ("c", 40.0, 141.0, 3.0)],
+        "event_id string, latitude double, longitude double, magnitude double",
+    ).withColumn("originTime", F.lit("2024-01-01").cast("timestamp"))
+    found = seismicity.aftershock_sequences(rows, 30.0, 7)
+    assert {r.event_id: (r.events, r.main_event_id) for r in found.collect()} == {"a": (2, "b"), "b": (2, "b"), "c": (1, "c")}
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
